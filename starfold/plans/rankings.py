@@ -151,7 +151,7 @@ RANKINGS_ALLTIME_SQL = snapshot_sql(PERIOD_ALLTIME)
 
 
 def all_slices_sql(end_dates=DEFAULT_END_DATES, limit: int = 1000, epoch=DEFAULT_EPOCH,
-                   periods=(1, 2, 3, 4)) -> str:
+                   periods=(1, 2, 3, 4), ratings: str = "ratings", repos: str = "repos") -> str:
     """Every snapshot in plain SQL: a union of per-slice counts, cut and ranked per slice."""
     bounds = ", ".join(
         f"({p}, DATE '{period_start(p, e, epoch).isoformat()}', DATE '{as_date(e).isoformat()}')"
@@ -160,14 +160,14 @@ def all_slices_sql(end_dates=DEFAULT_END_DATES, limit: int = 1000, epoch=DEFAULT
 WITH bounds(period, start_date, end_date) AS (VALUES {bounds}),
 windowed AS (
   SELECT r.repo_id, b.period, b.start_date, b.end_date, count(*) AS num_events
-  FROM ratings r JOIN bounds b
+  FROM {ratings} r JOIN bounds b
     ON r.created_at >= CAST(b.start_date AS TIMESTAMPTZ) AND r.created_at < CAST(b.end_date AS TIMESTAMPTZ)
   GROUP BY ALL
 ),
 sliced AS (
-  SELECT 'All' AS language, w.* FROM windowed w JOIN repos p USING (repo_id)
+  SELECT 'All' AS language, w.* FROM windowed w JOIN {repos} p USING (repo_id)
   UNION ALL
-  SELECT p.language, w.* FROM windowed w JOIN repos p USING (repo_id) WHERE p.language <> ''
+  SELECT p.language, w.* FROM windowed w JOIN {repos} p USING (repo_id) WHERE p.language <> ''
 ),
 cut AS (
   SELECT *, row_number() OVER (PARTITION BY language, period, end_date
