@@ -93,13 +93,17 @@ def media_manifest(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
 
     full = image("fs", "png")
     none = F.lit(None).cast("int")
+
+    def step(n, action, source, destination, width, height):
+        return F.struct(F.lit(n).alias("step"), F.lit(action).alias("action"),
+                        source.alias("source"), destination.alias("destination"),
+                        width.cast("int").alias("width"), height.cast("int").alias("height"))
+
     steps = F.array(
-        F.struct(F.lit(1).alias("step"), F.lit("capture").alias("action"),
-                 F.col("p.url").alias("source"), full.alias("destination"),
-                 none.alias("width"), none.alias("height")),
-        F.struct(F.lit(2), F.lit("resize"), full, image("ts", "jpg"), F.lit(150), F.lit(225)),
-        F.struct(F.lit(3), F.lit("resize"), full, image("md", "jpg"), F.lit(400), F.lit(600)),
-        F.struct(F.lit(4), F.lit("optimize"), full, full, none, none),
+        step(1, "capture", F.col("p.url"), full, none, none),
+        step(2, "resize", full, image("ts", "jpg"), F.lit(150), F.lit(225)),
+        step(3, "resize", full, image("md", "jpg"), F.lit(400), F.lit(600)),
+        step(4, "optimize", full, full, none, none),
     )
     return (per_page.select("repo_id", F.col("p.page").alias("page"), F.explode(steps).alias("s"))
             .select("repo_id", "page", F.col("s.step").cast("int").alias("step"),

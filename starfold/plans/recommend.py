@@ -100,6 +100,47 @@ def recommend_cohort(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return co.recommendations(edges, None, co.llr_scorer, k, min_count, ["model_id"])
 
 
+def external_item_recommender(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                              k: int = 100) -> DataFrame:
+    """Models 1-3 as an item-based recommender computes them from the cohort exports.
+
+    Item-to-item log-likelihood similarity within each cohort, every item
+    co-rated by at least one user being a candidate (no overlap floor), and
+    the ``k`` most similar items kept per item.
+    """
+    edges = cohort_edges(read_table(spark, tables_dir, "ratings"), as_of)
+    return co.recommendations(edges, None, co.llr_scorer, k, 1, ["model_id"])
+
+
+def load_recommendations(spark: SparkSession, path: str, stored: DataFrame,
+                         model_id: int) -> DataFrame:
+    """Stored recommendations with one model's rows replaced by a headerless output file.
+
+    Rows of other models in the file are ignored; a pair listed twice keeps
+    its best score.
+    """
+    from starfold.sources.csv import scan_recommendations_csv
+    from starfold.sources.sinks import replace_slice
+    loaded = (scan_recommendations_csv(spark, path)
+              .filter(F.col("model_id") == F.lit(model_id))
+              .groupBy("model_id", "repo_id", "recommended_repo_id")
+              .agg(F.max("score").alias("score")))
+    return replace_slice(stored, loaded, F.col("model_id") == F.lit(model_id))
+
+
+def store_model(stored: DataFrame, fresh: DataFrame, model_id: int) -> DataFrame:
+    """Replace one model's stored rows by a fresh result."""
+    from starfold.sources.sinks import replace_slice
+    return replace_slice(stored, fresh, F.col("model_id") == F.lit(model_id))
+
+
+def export_model(df: DataFrame, path: str) -> str:
+    """Write recommendation rows as headerless gzip CSV."""
+    from starfold.sources.sinks import export_csv
+    return export_csv(df.select("model_id", "repo_id", "recommended_repo_id", "score"), path,
+                      header=False, compression="gzip")
+
+
 def project_neighbours(spark: SparkSession, tables_dir: str, model_id: int = MODEL_120D,
                        repo_id: int = 1, limit: int | None = 100,
                        recommendations: DataFrame | None = None) -> DataFrame:
