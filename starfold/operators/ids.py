@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.session import ensure_checkpoint_dir
+from starfold.session import materialize
 
 _PARTITION_SHIFT = 33
 
@@ -25,12 +25,10 @@ def assign_ids(new: DataFrame, order: Sequence[str], id_col: str, base: Column)
     ``base`` is a scalar column such as the largest existing id.
     """
     spark = new.sparkSession
-    ensure_checkpoint_dir(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    placed = (new.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    placed = materialize(new.repartitionByRange(partitions, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "ids")
     placed = placed.select(
         "*",
         F.shiftright("_mid", _PARTITION_SHIFT).alias("_part"),

@@ -13,6 +13,7 @@ from starfold.operators import ingest, merges, ranking
 from starfold.plans.rankings import all_slices_sql
 from starfold.sources import archive
 from starfold.sources.sinks import export_csv
+from starfold.session import materialize
 from starfold.sources.tables import read_table, write_table
 
 DEFAULT_AS_OF = dt.date(2016, 3, 31)
@@ -126,11 +127,17 @@ def rename_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh_rankings(spark: SparkSession, tables_dir: str,
                            end_dates=(dt.date(2016, 3, 15), dt.date(2016, 3, 31)),
                            limit: int = 1000) -> DataFrame:
-    """Ingest the archive, then recompute every ranking snapshot from the new state."""
+    """Ingest the archive, then recompute every ranking snapshot from the new state.
+
+    The updated ratings are written once to the shared folder and ranked
+    from there; rankings need only each project's id and language, which
+    the catalog has before its event counts are raised.
+    """
     repos, logins, ratings, redirects = _state(spark, tables_dir)
     result = ingest.ingest_batch(archive_events(spark, tables_dir), repos, logins, ratings,
                                  redirects)
-    return ranking.rank_all_slices(result.ratings, result.repos, end_dates, limit)
+    updated = materialize(result.ratings, "daily-ratings")
+    return ranking.rank_all_slices(updated, result.catalog, end_dates, limit)
 
 
 def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir: str) -> str:
@@ -141,7 +148,8 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
     ordered by time and project.
     """
     repos, logins, ratings, redirects = _state(spark, state_dir)
-    result = ingest.ingest_batch(events, repos, logins, ratings, redirects)
+    result = ingest.ingest_batch(events, repos, logins, ratings, redirects,
+                                 materialize_batch=True)
     write_table(result.logins, out_dir, "logins")
     write_table(result.repos, out_dir, "repos")
     write_table(ingest.sort_ratings(result.ratings), out_dir, "ratings")

@@ -90,3 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage of an intermediate that several branches read, so it
+    is computed once; a retried task reads the written rows instead of
+    recomputing them, which keeps nondeterministic steps fixed.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

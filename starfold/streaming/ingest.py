@@ -56,7 +56,7 @@ def apply_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_
         events = ev.normalize_archive(raw).withColumn("batch", F.to_date("created_at"))
         tables = [read_table(spark, state_dir, name) for name in
                   ("repos", "logins", "ratings", "repo_redirects")]
-        result = ingest.ingest_batches(events, *tables)
+        result = ingest.ingest_batches(events, *tables, materialize_batch=True)
         out = f"{state_root}/batch-{batch_id:010d}"
         write_table(result.logins, out, "logins")
         write_table(result.repos, out, "repos")
