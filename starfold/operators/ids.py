@@ -47,6 +47,17 @@ def assign_ids(new: DataFrame, order: Sequence[str], id_col: str, base: Column)
     ).drop("_mid", "_part", "_place", "_offset")
 
 
+def number_rows(df: DataFrame, order: Sequence, col: str = "position", start: int = 1) -> DataFrame:
+    """Number rows start, start + 1, ... in ``order`` (columns or sort expressions).
+
+    The same distributed numbering as :func:`assign_ids`, for listings that
+    may be as large as a third of a table: no single task holds them all.
+    ``order`` must be a total order for the numbering to be repeatable.
+    """
+    return assign_ids(df, order, col, F.lit(start - 1).cast("long")).withColumn(
+        col, F.col(col).cast("int"))
+
+
 def next_id_base(dim: DataFrame, id_col: str) -> Column:
     """The largest existing id, or 0 for an empty table, as a scalar column."""
     return dim.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()

@@ -34,12 +34,7 @@ def owner_projects(spark: SparkSession, tables_dir: str, owner: str | None = Non
     """An owner's projects by popularity; by default the owner of project 1."""
     repos = read_table(spark, tables_dir, "repos")
     if owner is None:
-        owner_col = text.owner_part(_name_of(repos, 1))
-        rows = repos.filter(F.col("owner") == owner_col)
-        from pyspark.sql import Window
-        w = Window.orderBy(F.desc("num_events"), F.asc("repo_id"))
-        return rows.select(F.row_number().over(w).cast("int").alias("position"),
-                           "repo_id", "name", "num_events")
+        return lookups.owner_projects(repos, text.owner_part(_name_of(repos, 1)))
     return lookups.owner_projects(repos, owner)
 
 
