@@ -86,6 +86,13 @@ def whole_second(c) -> Column:
 def parse_archive_time(c) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SSZ' as UTC; anything else is null."""
     c = F.col(c) if isinstance(c, str) else c
-    plain = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-    iso = F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    # Both forms are read with an explicit zero offset, so the session zone never applies.
+    plain = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    iso = F.when(c.endswith("Z"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     return F.coalesce(plain, iso)
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

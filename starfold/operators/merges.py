@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions import text
+from starfold.functions.time import utc_day
 
 
 def lowest_id_by_name(dim: DataFrame, name_col: str, id_col: str) -> DataFrame:
@@ -64,7 +65,7 @@ def increment_event_counts(repos: DataFrame, batch: DataFrame) -> DataFrame:
 def new_login_rows(named: DataFrame) -> DataFrame:
     """Dictionary rows for new logins: created on the UTC date first seen."""
     return named.select("login_id", F.col("name").alias("login"),
-                        F.to_date("first_seen").alias("created_at"))
+                        utc_day("first_seen").alias("created_at"))
 
 
 def new_repo_rows(named: DataFrame) -> DataFrame:

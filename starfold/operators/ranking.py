@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from starfold.functions.time import (
     DEFAULT_EPOCH, PERIOD_ALLTIME, PERIOD_MONTH, PERIOD_RECENT, PERIOD_WEEK,
-    as_date, midnight, minus_years, period_start)
+    as_date, midnight, minus_years, period_start, utc_day)
 from starfold.operators.topk import top_k_per_group
 
 ALL_LANGUAGES = "All"
@@ -113,7 +113,7 @@ def rank_all_slices(ratings: DataFrame, repos: DataFrame, end_dates: Iterable,
     lo = min(period_start(p, e, epoch) for p in periods for e in end_dates)
     hi = max(end_dates)
     daily = (filter_window(ratings.select("repo_id", "created_at"), lo, hi)
-             .groupBy("repo_id", F.to_date("created_at").alias("day"))
+             .groupBy("repo_id", utc_day("created_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("n")))
     windowed = (daily.join(F.broadcast(bounds),
                            (daily.day >= bounds.start_date) & (daily.day < bounds.end_date))

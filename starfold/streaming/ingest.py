@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold import schemas
+from starfold.functions.time import utc_day
 from starfold.sources.files import stream_location
 from starfold.operators import events as ev
 from starfold.operators import ingest
@@ -53,7 +54,7 @@ def apply_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_
         return
     raw = raw.persist()
     try:
-        events = ev.normalize_archive(raw).withColumn("batch", F.to_date("created_at"))
+        events = ev.normalize_archive(raw).withColumn("batch", utc_day("created_at"))
         tables = [read_table(spark, state_dir, name) for name in
                   ("repos", "logins", "ratings", "repo_redirects")]
         result = ingest.ingest_batches(events, *tables, materialize_batch=True)

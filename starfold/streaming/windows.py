@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold import schemas
+from starfold.functions.time import utc_day
 from starfold.sources.files import stream_location
 from starfold.operators import events as ev
 
@@ -27,7 +28,7 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     """Distinct events per (UTC day, project name), split into stars and forks."""
     rows = (stream.filter(ev.is_star_or_fork() & F.col("repo.name").isNotNull())
             .dropDuplicates(["id"])
-            .select(F.to_date("created_at").alias("day"), F.col("repo.name").alias("repo"),
+            .select(utc_day("created_at").alias("day"), F.col("repo.name").alias("repo"),
                     ev.event_code("type").alias("code")))
     return rows.groupBy("day", "repo").agg(
         F.count(F.lit(1)).alias("num_events"),

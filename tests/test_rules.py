@@ -164,3 +164,24 @@ def test_thumbnail_geometry():
     padded = np.frombuffer(images.thumbnail(small, 10, 40, 3, 400, 600), dtype=np.uint8)
     padded = padded.reshape(600, 400, 3)
     assert padded[:100].max() == 0 and padded[100:].min() == 255
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from starfold.plans import ingest, rankings
+    from starfold.streaming import windows
+    from starfold.sources.tables import read_table
+
+    def snapshot():
+        return (sorted(map(tuple, rankings.rankings_all_slices(spark, sf0001).collect())),
+                sorted(map(tuple, ingest.normalize_legacy_archive(spark, sf0001).collect()), key=repr),
+                sorted(map(tuple, ingest.ingest_new_logins(spark, sf0001).collect())),
+                sorted(map(tuple, windows.daily_counts(
+                    read_table(spark, sf0001, "archive_events")).collect()), key=repr))
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
