@@ -22,12 +22,14 @@ def stream_ingest_archive(spark: SparkSession, tables_dir: str, work_dir: str |
     with the same folder resumes where the last run stopped.
     """
     work = work_dir or new_work_dir(spark, "stream-ingest")
+    initial = initial_dir or tables_dir
     query = stream_ingest_mod.stream_ingest(
-        spark, table_path(tables_dir, "archive_events"), initial_dir or tables_dir,
-        f"{work}/state", f"{work}/checkpoint")
+        spark, table_path(tables_dir, "archive_events"), initial, f"{work}/state",
+        f"{work}/checkpoint")
     query.awaitTermination()
-    return stream_ingest_mod.final_tables(spark, f"{work}/state",
-                                          initial_dir or tables_dir)["ratings"]
+    # The input is fully read: the days still open are applied too.
+    stream_ingest_mod.flush(spark, f"{work}/state", initial)
+    return stream_ingest_mod.final_tables(spark, f"{work}/state", initial)["ratings"]
 
 
 def stream_new_pairs(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,26 @@
-"""Ingest the archive as a stream: each micro-batch is applied once, days ascending.
+"""Ingest the archive as a stream: every UTC day is applied once, days ascending.
 
-State lives in plain tables: every applied micro-batch writes the new users,
+Each micro-batch appends its star and fork events to a staging table
+partitioned by UTC day. Days are applied once they are closed: when the
+newest event seen is more than ``lateness`` past the day's end. Closed days
+are applied together, in ascending order, in one job (equal to applying
+them one by one), and a run that reaches the end of its input applies the
+remaining days too.
+
+State lives in plain tables: every application writes the new users,
 catalog and ratings to a folder of its own, then appends a row to the
-``_applied`` table, last. A restart reads the newest applied state; a
-micro-batch Spark replays after a failure finds its row and is skipped, so
-no batch is applied twice and none is lost.
+``_applied`` table, last. A restart reads the newest applied state. A
+replayed micro-batch only stages its events again, which changes nothing,
+because implicit ratings OR the event codes and keep the earliest time.
+An event that arrives after its day was applied is applied with the next
+closed days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,74 +28,120 @@ from pyspark.sql import types as T
 
 from starfold import schemas
 from starfold.functions.time import utc_day
-from starfold.sources.files import stream_location
 from starfold.operators import events as ev
 from starfold.operators import ingest
+from starfold.sources.files import stream_location
 from starfold.sources.tables import read_table, write_table
 
 STATE_TABLES = ("logins", "repos", "ratings", "repo_redirects")
 APPLIED_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("state_dir", T.StringType()),
-    T.StructField("rows", T.LongType())])
+    T.StructField("seq", T.LongType()), T.StructField("state_dir", T.StringType()),
+    T.StructField("through_day", T.DateType()), T.StructField("covered_batch", T.LongType())])
+STAGED_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("type", T.IntegerType()),
+    T.StructField("repo", T.StringType()), T.StructField("login", T.StringType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("day", T.DateType())])
+DEFAULT_LATENESS = dt.timedelta(days=10)
 
 
-def applied_batches(spark: SparkSession, state_root: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        return spark.read.schema(APPLIED_SCHEMA).parquet(f"{state_root}/_applied")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def current_state(spark: SparkSession, state_root: str, initial_dir: str) -> tuple[str, set[int]]:
-    """The folder of the newest applied state and the ids of applied micro-batches."""
+def applied_batches(spark: SparkSession, state_root: str) -> DataFrame | None:
+    return _read(spark, f"{state_root}/_applied", APPLIED_SCHEMA)
+
+
+def current_state(spark: SparkSession, state_root: str, initial_dir: str):
+    """(state folder, last applied day, last covered micro-batch, sequence number)."""
     applied = applied_batches(spark, state_root)
-    if applied is None:
-        return initial_dir, set()
-    rows = applied.select("batch_id", "state_dir").collect()  # one row per micro-batch
-    if not rows:
-        return initial_dir, set()
-    newest = max(rows, key=lambda r: r.batch_id)
-    return newest.state_dir, {r.batch_id for r in rows}
+    newest = applied.orderBy(F.desc("seq")).first() if applied is not None else None
+    if newest is None:
+        return initial_dir, None, -1, 0
+    return newest.state_dir, newest.through_day, newest.covered_batch, newest.seq
+
+
+def stage_micro_batch(raw: DataFrame, batch_id: int, state_root: str) -> None:
+    """Append a micro-batch's usable star and fork events to the staging table."""
+    events = ev.usable(ev.normalize_archive(raw))
+    (events.select(F.lit(batch_id).cast("long").alias("batch_id"), "type", "repo", "login",
+                   "created_at", utc_day("created_at").alias("day"))
+     .write.mode("append").partitionBy("day").parquet(f"{state_root}/staged"))
+
+
+def apply_closed_days(spark: SparkSession, state_root: str, initial_dir: str, batch_id: int,
+                      lateness: dt.timedelta = DEFAULT_LATENESS, flush: bool = False) -> bool:
+    """Apply staged days that are closed (all of them with ``flush``); True if any were."""
+    staged = _read(spark, f"{state_root}/staged", STAGED_SCHEMA)
+    if staged is None:
+        return False
+    state_dir, through, covered, seq = current_state(spark, state_root, initial_dir)
+    fresh = F.lit(True) if through is None else (F.col("day") > F.lit(through))
+    late = F.lit(False) if through is None else (
+        (F.col("day") <= F.lit(through)) & (F.col("batch_id") > F.lit(covered)))
+    if not flush:
+        newest = staged.agg(F.max("created_at")).first()[0]
+        if newest is None:
+            return False
+        cutoff = (newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest) - lateness
+        fresh = fresh & (F.col("day") < F.lit(cutoff.date()))
+    todo = staged.filter(fresh | late)
+    last_day = todo.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return False
+    tables = [read_table(spark, state_dir, name) for name in
+              ("repos", "logins", "ratings", "repo_redirects")]
+    result = ingest.ingest_batches(todo.withColumnRenamed("day", "batch"), *tables,
+                                   materialize_batch=True)
+    out = f"{state_root}/state-{seq + 1:08d}-{uuid.uuid4().hex[:8]}"
+    write_table(result.logins, out, "logins")
+    write_table(result.repos, out, "repos")
+    write_table(ingest.sort_ratings(result.ratings), out, "ratings")
+    write_table(tables[3], out, "repo_redirects")
+    through = last_day if through is None else max(through, last_day)
+    marker = spark.createDataFrame([(seq + 1, out, through, int(batch_id))], APPLIED_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
+    return True
 
 
 def apply_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str,
-                      initial_dir: str) -> None:
-    """Apply one micro-batch of raw archive rows, its UTC days in ascending order."""
-    state_dir, done = current_state(spark, state_root, initial_dir)
-    if batch_id in done:
-        return
-    raw = raw.persist()
-    try:
-        events = ev.normalize_archive(raw).withColumn("batch", utc_day("created_at"))
-        tables = [read_table(spark, state_dir, name) for name in
-                  ("repos", "logins", "ratings", "repo_redirects")]
-        result = ingest.ingest_batches(events, *tables, materialize_batch=True)
-        out = f"{state_root}/batch-{batch_id:010d}"
-        write_table(result.logins, out, "logins")
-        write_table(result.repos, out, "repos")
-        write_table(ingest.sort_ratings(result.ratings), out, "ratings")
-        write_table(tables[3], out, "repo_redirects")
-        marker = spark.createDataFrame([(int(batch_id), out, raw.count())], APPLIED_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
-    finally:
-        raw.unpersist()
+                      initial_dir: str, lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
+    """Stage one micro-batch, then apply the days it closed."""
+    stage_micro_batch(raw, batch_id, state_root)
+    apply_closed_days(spark, state_root, initial_dir, batch_id, lateness)
+
+
+def flush(spark: SparkSession, state_root: str, initial_dir: str) -> bool:
+    """Apply every staged day not applied yet, as at the end of the input."""
+    _, _, covered, _ = current_state(spark, state_root, initial_dir)
+    staged = _read(spark, f"{state_root}/staged", STAGED_SCHEMA)
+    newest_batch = staged.agg(F.max("batch_id")).first()[0] if staged is not None else None
+    return apply_closed_days(spark, state_root, initial_dir,
+                             max(covered, newest_batch if newest_batch is not None else -1),
+                             flush=True)
 
 
 def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root: str,
                   checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet",
-                  schema=schemas.ARCHIVE_EVENTS, available_now: bool = True):
-    """Start the stream: new archive files become micro-batches applied as above.
+                  schema=schemas.ARCHIVE_EVENTS, available_now: bool = True,
+                  lateness: dt.timedelta = DEFAULT_LATENESS):
+    """Start the stream: new archive files become micro-batches, staged and applied as above.
 
     ``initial_dir`` holds the starting logins, repos, ratings and
-    repo_redirects; ``state_root`` receives every applied state. Returns the
-    running query.
+    repo_redirects; ``state_root`` receives the staging table and every
+    applied state. Returns the running query; call :func:`flush` after it
+    ends to apply the days still open.
     """
+    folder, options = stream_location(source)
     stream = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .options(**stream_location(source)[1]).load(stream_location(source)[0]))
+              .options(**options).load(folder))
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_micro_batch(
-                  spark, df, batch_id, state_root, initial_dir))
+                  spark, df, batch_id, state_root, initial_dir, lateness))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -91,5 +149,5 @@ def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root
 
 
 def final_tables(spark: SparkSession, state_root: str, initial_dir: str) -> dict[str, DataFrame]:
-    state_dir, _ = current_state(spark, state_root, initial_dir)
+    state_dir = current_state(spark, state_root, initial_dir)[0]
     return {name: read_table(spark, state_dir, name) for name in STATE_TABLES}

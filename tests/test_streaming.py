@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, also across a stop and restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -25,33 +26,55 @@ def all_days(spark, tables_dir):
     return sorted(r[0] for r in raw.select(F.to_date("created_at")).distinct().collect())
 
 
+def expected_days(spark, tables_dir, days):
+    raw = read_table(spark, tables_dir, "archive_events").filter(
+        F.to_date("created_at").isin(days))
+    return ingest.ingest_batches(
+        ev.normalize_archive(raw).withColumn("batch", F.to_date("created_at")),
+        *(read_table(spark, tables_dir, n) for n in ("repos", "logins", "ratings", "repo_redirects")))
+
+
+def same_tables(spark, got, want):
+    for name in ("ratings", "logins", "repos"):
+        assert sorted(rows_of_spark(got[name]), key=repr) == \
+            sorted(rows_of_spark(getattr(want, name)), key=repr)
+
+
 def test_stream_ingest_survives_restart_and_replay(spark, sf0001, scratch):
     days = all_days(spark, sf0001)[:6]
     source = os.path.join(scratch, "incoming")
     os.makedirs(source)
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     split_by_day(spark, sf0001, source, days[:3])
-    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1)
+    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1,
+                                    lateness=dt.timedelta(0))
     q.awaitTermination()
     split_by_day(spark, sf0001, source, days[3:])
-    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1)
+    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1,
+                                    lateness=dt.timedelta(0))
     q.awaitTermination()
-    applied = stream_ingest.applied_batches(spark, state).count()
-    assert applied == len(days)
-    # A replayed micro-batch is skipped.
-    newest, _ = stream_ingest.current_state(spark, state, sf0001)
-    stream_ingest.apply_micro_batch(spark, read_table(spark, sf0001, "archive_events"), 0, state,
-                                    sf0001)
-    assert stream_ingest.current_state(spark, state, sf0001)[0] == newest
-    got = stream_ingest.final_tables(spark, state, sf0001)
-    raw = read_table(spark, sf0001, "archive_events").filter(
-        F.to_date("created_at").isin(days))
-    want = ingest.ingest_batches(
-        ev.normalize_archive(raw).withColumn("batch", F.to_date("created_at")),
-        *(read_table(spark, sf0001, n) for n in ("repos", "logins", "ratings", "repo_redirects")))
-    for name in ("ratings", "logins", "repos"):
-        assert sorted(rows_of_spark(got[name]), key=repr) == \
-            sorted(rows_of_spark(getattr(want, name)), key=repr)
+    # A replayed micro-batch changes nothing.
+    stream_ingest.apply_micro_batch(
+        spark, read_table(spark, sf0001, "archive_events").filter(F.to_date("created_at") == days[0]),
+        0, state, sf0001, lateness=dt.timedelta(0))
+    stream_ingest.flush(spark, state, sf0001)
+    same_tables(spark, stream_ingest.final_tables(spark, state, sf0001),
+                expected_days(spark, sf0001, days))
+
+
+def test_stream_ingest_holds_days_open_for_late_events(spark, sf0001, scratch):
+    days = all_days(spark, sf0001)[:6]
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    # Files arrive out of order: later days first, then the earlier ones.
+    split_by_day(spark, sf0001, source, days[3:])
+    stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1).awaitTermination()
+    split_by_day(spark, sf0001, source, days[:3])
+    stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1).awaitTermination()
+    stream_ingest.flush(spark, state, sf0001)
+    same_tables(spark, stream_ingest.final_tables(spark, state, sf0001),
+                expected_days(spark, sf0001, days))
 
 
 def test_new_pairs_once_across_restart(spark, sf0001, scratch):
