@@ -115,6 +115,33 @@ def media_manifest(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
 
 # ---------------------------------------------------------------- reference SQL
 
+MEDIA_MANIFEST_SQL = f"""
+WITH cand AS ({catalog.SCREENSHOT_CANDIDATES_SQL}),
+proj AS (SELECT p.repo_id, p.name, p.homepage, substr(md5(p.name), 1, 12) AS h
+         FROM cand c JOIN repos p USING (repo_id)),
+pages AS (
+  SELECT name, nullif(regexp_extract(html,
+           'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?readme(?:\\.[^"]*)?)"', 1, 'i'), '') AS readme_path,
+         row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC, html DESC) AS pos
+  FROM repo_pages WHERE name IN (SELECT name FROM proj)),
+urls AS (
+  SELECT repo_id, h, 'hp' AS page, homepage AS url FROM proj WHERE homepage <> ''
+  UNION ALL
+  SELECT p.repo_id, p.h, 'readme',
+         coalesce('https://github.com' || g.readme_path, 'https://github.com/' || p.name)
+  FROM proj p LEFT JOIN pages g ON g.name = p.name AND g.pos = 1),
+steps(step, action, folder, ext, width, height) AS (VALUES
+  (1, 'capture', NULL, NULL, NULL, NULL), (2, 'resize', 'ts', 'jpg', 150, 225),
+  (3, 'resize', 'md', 'jpg', 400, 600), (4, 'optimize', NULL, NULL, NULL, NULL))
+SELECT u.repo_id, u.page, s.step, s.action,
+       CASE WHEN s.step = 1 THEN u.url ELSE 'static/github/fs/' || u.h || '.' || u.page || '.png' END
+         AS source,
+       CASE WHEN s.folder IS NULL THEN 'static/github/fs/' || u.h || '.' || u.page || '.png'
+            ELSE 'static/github/' || s.folder || '/' || u.h || '.' || u.page || '.' || s.ext END
+         AS destination,
+       CAST(s.width AS INTEGER) AS width, CAST(s.height AS INTEGER) AS height
+FROM urls u CROSS JOIN steps s"""
+
 LIST_IMAGE_FILES_SQL = """
 SELECT path, CAST(octet_length(image.data) AS BIGINT) AS num_bytes FROM screenshots
 WHERE contains(path, '.hp.') AND octet_length(image.data) >= 1"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starfold.functions import text
 from starfold.functions.time import (
@@ -117,6 +116,31 @@ def current_project_rankings(spark: SparkSession, tables_dir: str, repo_id: int
     return ranking.current_rankings(snapshots, repo_id, as_of)
 
 
+def store_snapshots(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored ranking table with every (language, period, end_date) slice in ``fresh`` replaced.
+
+    A slice that ``fresh`` lacks keeps its stored rows; an empty result for a
+    slice therefore removes nothing, so callers pass every slice they computed.
+    """
+    from starfold.sources.sinks import replace_slices
+    return replace_slices(stored, fresh, ["language", "period", "end_date"])
+
+
+def run_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_path: str,
+                 end_dates=DEFAULT_END_DATES, limit: int = 1000) -> str:
+    """Compute every snapshot and write the stored ranking table's new version to ``out_path``."""
+    from pyspark.errors import AnalysisException
+
+    from starfold import schemas
+    fresh = rankings_all_slices(spark, tables_dir, end_dates, limit)
+    try:
+        stored = spark.read.schema(schemas.RANKINGS).parquet(stored_path)
+    except AnalysisException:
+        stored = spark.createDataFrame([], schemas.RANKINGS)
+    store_snapshots(stored, fresh).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _ts(day: dt.date) -> str:

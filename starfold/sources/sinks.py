@@ -64,7 +64,8 @@ def replace_slices(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(new.select(*target.columns))
 
 
-def write_new_version(df: DataFrame, path: str) -> str:
-    """Write a table's new state to a fresh path; stored versions are never rewritten in place."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def query_to_table(spark, sql: str, table: str) -> str:
+    """Run a SQL query and replace ``table`` with its result; an absent table is not an error."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(sql).write.mode("overwrite").saveAsTable(table)
+    return table

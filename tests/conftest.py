@@ -20,6 +20,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starfold-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

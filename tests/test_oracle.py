@@ -62,6 +62,7 @@ CASES = {
     "find_project": (pages.find_project, pages.FIND_PROJECT_SQL),
     "readme_urls": (pages.readme_urls, pages.README_URLS_SQL),
     "list_image_files": (media.list_image_files, media.LIST_IMAGE_FILES_SQL),
+    "media_manifest": (media.media_manifest, media.MEDIA_MANIFEST_SQL),
 }
 
 NONEMPTY = {"rankings_recent", "rankings_all_slices", "cooccurrence_counts", "recommend_llr",

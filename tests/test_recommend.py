@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from starfold.operators import cooccurrence as co
 from starfold.operators import sampling

@@ -117,3 +117,50 @@ def test_image_folder_and_listing(spark, scratch):
     hp = by_name["aaaa.hp.png"]
     assert (hp.width, hp.height, hp.nChannels) == (4, 3, 3)
     assert bytes(hp.data[:3]) == bytes((30, 20, 10))
+
+
+def test_table_csv_defaults_and_header_order(spark, scratch):
+    path = os.path.join(scratch, "repos.csv")
+    with open(path, "w") as fh:
+        fh.write("name,repo_id\no/p,5\nq/r,6\n")
+    got = csv.scan_table_csv(spark, path, schemas.REPOS,
+                             {"status": F.lit(1), "homepage": F.lit("")}).collect()
+    assert [(r.repo_id, r.name, r.status, r.homepage, r.language) for r in got] == [
+        (5, "o/p", 1, "", None), (6, "q/r", 1, "", None)]
+
+
+def test_query_to_table_replaces(spark):
+    sinks.query_to_table(spark, "SELECT 1 AS x", "starfold_probe")
+    sinks.query_to_table(spark, "SELECT 2 AS x UNION ALL SELECT 3", "starfold_probe")
+    assert sorted(r.x for r in spark.table("starfold_probe").collect()) == [2, 3]
+
+
+def test_snapshot_slices_are_replaced(spark):
+    from starfold import schemas as s
+    from starfold.plans.rankings import store_snapshots
+    day = dt.date(2016, 3, 1)
+    stored = spark.createDataFrame([("All", 4, 1, day, day, 1, 5), ("Go", 4, 2, day, day, 1, 3),
+                                    ("All", 3, 1, day, day, 1, 2)], s.RANKINGS)
+    fresh = spark.createDataFrame([("All", 4, 9, day, day, 1, 7)], s.RANKINGS)
+    got = sorted((r.language, r.period, r.repo_id) for r in store_snapshots(stored, fresh).collect())
+    assert got == [("All", 3, 1), ("All", 4, 9), ("Go", 4, 2)]
+
+
+def test_overrides_and_lookup_file(spark, scratch, sf0001):
+    from starfold.operators import catalog
+    from starfold.plans import pages
+    from starfold.sources.lookup import scan_lookup_csv
+    repos = read_table(spark, sf0001, "repos")
+    first = repos.orderBy("repo_id").first()
+    overrides = spark.createDataFrame([(first.name, "https://example.org/", None)],
+                                      "name string, homepage string, language string")
+    got = catalog.apply_overrides(repos, overrides).filter(F.col("name") == first.name).first()
+    assert got.homepage == "https://example.org/" and got.language == first.language
+    lookup = os.path.join(scratch, "emoji.csv")
+    with open(lookup, "w") as fh:
+        fh.write("fire,img/fire.png\nzap,img/zap.png\n")
+    out = pages.expand_shortcodes(spark, sf0001, scan_lookup_csv(spark, lookup))
+    changed = out.filter(F.col("description") != F.col("description_html")).collect()
+    for r in changed:
+        assert 'src="/static/img/' in r.description_html
+    assert all(":fire:" not in r.description_html for r in out.collect())
