@@ -164,3 +164,23 @@ def test_overrides_and_lookup_file(spark, scratch, sf0001):
     for r in changed:
         assert 'src="/static/img/' in r.description_html
     assert all(":fire:" not in r.description_html for r in out.collect())
+
+
+def test_flat_and_nested_layouts_normalize_alike(spark, sf0001):
+    nested = read_table(spark, sf0001, "archive_events")
+    flat = nested.select("type", F.col("org.id").alias("org_id"), F.col("repo.id").alias("repo_id"),
+                         F.col("repo.name").alias("repo_name"),
+                         F.col("actor.login").alias("actor_login"),
+                         F.col("actor.id").alias("actor_id"), "created_at")
+    a = ev.normalize_archive(nested).collect()
+    b = ev.normalize_archive(flat).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_archive_reads_json_slices(spark, sf0001, scratch):
+    out = os.path.join(scratch, "archive-json")
+    (read_table(spark, sf0001, "archive_events").write
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out))
+    day = archive.scan_archive(spark, out, 2016, 3, 10, as_of=dt.date(2016, 3, 31), fmt="json")
+    want = archive.slice_period(read_table(spark, sf0001, "archive_events"), 2016, 3, 10)
+    assert sorted(map(tuple, day.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
