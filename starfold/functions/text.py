@@ -26,6 +26,22 @@ def hashid(name) -> Column:
     return F.substring(F.md5(_col(name)), 1, 12)
 
 
+def project_url(name, site: str = "https://github.com") -> Column:
+    """The project's page on the code host."""
+    return F.concat(F.lit(site.rstrip("/") + "/"), _col(name))
+
+
+def asset_path(folder: str, hashid, page, ext: str) -> Column:
+    """Path of a screenshot asset: static/github/<folder>/<hashid>.<page>.<ext>."""
+    return F.concat(F.lit(f"static/github/{folder}/"), _col(hashid), F.lit("."), _col(page),
+                    F.lit(f".{ext}"))
+
+
+def iso_date(c) -> Column:
+    """A date or timestamp as 'YYYY-MM-DD' text, as reports show it."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
 def screenshot_page(homepage) -> Column:
     """The page a project's thumbnail shows: its homepage if it has one, else its README."""
     return F.when(_col(homepage) != F.lit(""), F.lit("hp")).otherwise(F.lit("readme"))

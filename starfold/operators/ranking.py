@@ -163,11 +163,17 @@ def featured_languages(ranks: DataFrame, limit: int = 25,
 
 
 def latest_ranks(snapshots: DataFrame, repos: DataFrame) -> DataFrame:
-    """Each project's rank in the 'All' snapshot and in its own language's snapshot."""
-    overall = (snapshots.filter(F.col("language") == F.lit(ALL_LANGUAGES))
-               .select("repo_id", F.col("rank").alias("rank_all")))
-    own = (snapshots.filter(F.col("language") != F.lit(ALL_LANGUAGES))
-           .select("repo_id", "language", F.col("rank").alias("rank_language")))
+    """Each project's newest 90-day rank overall and in its own language's snapshot.
+
+    When the stored table holds several end dates, the snapshot with the
+    latest start date counts.
+    """
+    recent = snapshots.filter(F.col("period") == F.lit(PERIOD_RECENT))
+    overall = (recent.filter(F.col("language") == F.lit(ALL_LANGUAGES))
+               .groupBy("repo_id").agg(F.max_by("rank", "start_date").alias("rank_all")))
+    own = (recent.filter(F.col("language") != F.lit(ALL_LANGUAGES))
+           .groupBy("repo_id", "language")
+           .agg(F.max_by("rank", "start_date").alias("rank_language")))
     base = repos.select("repo_id", "language")
     return (base.join(overall, "repo_id", "left")
             .join(own, ["repo_id", "language"], "left")

@@ -79,7 +79,7 @@ def media_manifest(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
     latest = pages.groupBy("name").agg(F.max_by("readme_path", "_order").alias("readme_path"))
     with_links = projects.join(latest, "name", "left")
     readme = F.coalesce(F.concat(F.lit(site), F.col("readme_path")),
-                        F.concat(F.lit(site + "/"), F.col("name")))
+                        text.project_url("name", site))
     page_rows = F.filter(F.array(
         F.struct(F.lit("hp").alias("page"), F.col("homepage").alias("url")),
         F.struct(F.lit("readme").alias("page"), readme.alias("url"))),
@@ -88,8 +88,7 @@ def media_manifest(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
                                  F.explode(page_rows).alias("p"))
 
     def image(folder, ext):
-        return F.concat(F.lit(f"static/github/{folder}/"), F.col("hashid"), F.lit("."),
-                        F.col("p.page"), F.lit(f".{ext}"))
+        return text.asset_path(folder, "hashid", F.col("p.page"), ext)
 
     full = image("fs", "png")
     none = F.lit(None).cast("int")

@@ -185,3 +185,23 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_paths_urls_dates_and_descriptions(spark):
+    df = spark.createDataFrame([("o/p", "37be0d5d4911", "hp", dt.date(2016, 3, 1), "word " * 40)],
+                               "name string, h string, page string, d date, text string")
+    r = df.select(text.project_url("name"), text.asset_path("md", "h", "page", "jpg"),
+                  text.iso_date("d"), text.short_description("text")).first()
+    assert r[0] == "https://github.com/o/p"
+    assert r[1] == "static/github/md/37be0d5d4911.hp.jpg"
+    assert r[2] == "2016-03-01"
+    assert r[3].endswith("...") and len(r[3]) <= 173 and not r[3][:-3].endswith(" ")
+
+
+def test_plain_column_scorer(spark):
+    from starfold.operators import cooccurrence as co
+    rows = [(u, i) for u in range(6) for i in (1, 2)] + [(9, 3)]
+    edges = spark.createDataFrame(rows, "login_id long, repo_id long")
+    recs = co.recommendations(edges, 7, lambda ab, a, b, n: ab / n, k=5, min_count=1).collect()
+    got = sorted((r.repo_id, r.recommended_repo_id, round(r.score, 6)) for r in recs)
+    assert got == [(1, 2, round(6 / 7, 6)), (2, 1, round(6 / 7, 6))]
