@@ -185,7 +185,8 @@ WITH bounds(period, start_date, end_date) AS (VALUES {bounds}),
 windowed AS (
   SELECT r.repo_id, b.period, b.start_date, b.end_date, count(*) AS num_events
   FROM {ratings} r JOIN bounds b
-    ON r.created_at >= CAST(b.start_date AS TIMESTAMPTZ) AND r.created_at < CAST(b.end_date AS TIMESTAMPTZ)
+    ON r.created_at >= timezone('UTC', CAST(b.start_date AS TIMESTAMP))
+   AND r.created_at < timezone('UTC', CAST(b.end_date AS TIMESTAMP))
   GROUP BY ALL
 ),
 sliced AS (
