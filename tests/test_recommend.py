@@ -1,6 +1,7 @@
 """Co-occurrence against brute force, including the chunked path for heavy users."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -73,3 +74,43 @@ def test_smallest_digest_sample_matches_sorting(spark):
     assert sorted(r.login_id for r in got) == sorted(want)
     everyone = sampling.smallest_by_digest(users, "login_id", 900, seed=4).count()
     assert everyone == 500
+
+
+def brute_llr(rows, k, min_count):
+    by_user = {}
+    for u, i in rows:
+        by_user.setdefault(u, set()).add(i)
+    n_users = len(by_user)
+    totals = Counter(i for _, i in rows)
+    shared = Counter()
+    for items in by_user.values():
+        for a, b in itertools.permutations(sorted(items), 2):
+            shared[(a, b)] += 1
+
+    def xlogx(x):
+        return 0.0 if x == 0 else x * math.log(x)
+
+    def ent(*xs):
+        return xlogx(sum(xs)) - sum(xlogx(x) for x in xs)
+
+    best = {}
+    for (a, b), n_ab in shared.items():
+        if n_ab < min_count:
+            continue
+        k11, k12, k21 = n_ab, totals[a] - n_ab, totals[b] - n_ab
+        k22 = n_users - totals[a] - totals[b] + n_ab
+        g = max(0.0, 2 * (ent(k11 + k12, k21 + k22) + ent(k11 + k21, k12 + k22)
+                          - ent(k11, k12, k21, k22)))
+        best.setdefault(a, []).append((-round(g, 6), b, 1 - 1 / (1 + g)))
+    return {(a, b): s for a, lst in best.items() for _, b, s in sorted(lst)[:k]}
+
+
+@pytest.mark.parametrize("min_count,k", [(1, 3), (2, 100)])
+def test_llr_neighbours_match_brute_force(spark, min_count, k):
+    rows = edge_rows(seed=11)
+    edges = spark.createDataFrame(rows, "login_id long, repo_id long")
+    got = co.recommendations(edges, 1, co.llr_scorer, k=k, min_count=min_count).collect()
+    want = brute_llr(rows, k, min_count)
+    assert {(r.repo_id, r.recommended_repo_id) for r in got} == set(want)
+    for r in got:
+        assert r.score == pytest.approx(want[(r.repo_id, r.recommended_repo_id)], abs=1e-9)
