@@ -48,10 +48,15 @@ def apply_redirects(batch: DataFrame, id_map: DataFrame) -> DataFrame:
                  F.min("created_at").alias("created_at")))
 
 
+def unseen_pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rating rows whose (login_id, repo_id) is not stored yet."""
+    unseen = batch.join(stored.select("login_id", "repo_id"), ["login_id", "repo_id"], "left_anti")
+    return unseen.select(*stored.columns)
+
+
 def merge_ratings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored ratings plus batch pairs not stored yet; stored pairs never change."""
-    unseen = batch.join(stored.select("login_id", "repo_id"), ["login_id", "repo_id"], "left_anti")
-    return stored.unionByName(unseen.select(*stored.columns))
+    return stored.unionByName(unseen_pairs(stored, batch))
 
 
 def increment_event_counts(repos: DataFrame, batch: DataFrame) -> DataFrame:

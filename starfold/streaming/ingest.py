@@ -1,17 +1,20 @@
 """Ingest the archive as a stream: every UTC day is applied once, days ascending.
 
-Each micro-batch appends its star and fork events to a staging table
-partitioned by UTC day. Days are applied once they are closed: when the
-newest event seen is more than ``lateness`` past the day's end. Closed days
-are applied together, in ascending order, in one job (equal to applying
-them one by one), and a run that reaches the end of its input applies the
-remaining days too.
-
-State lives in plain tables: every application writes the new users,
-catalog and ratings to a folder of its own, then appends a row to the
-``_applied`` table, last. A restart reads the newest applied state. A
-replayed micro-batch only stages its events again, which changes nothing,
-because implicit ratings OR the event codes and keep the earliest time.
+Each micro-batch writes its star and fork events to a staging table, under
+its own batch id and partitioned by UTC day, and records its newest event
+time. Days are applied once they are closed: when the newest event seen is
+more than ``lateness`` past the day's end. Closed days are applied together,
+in ascending order, in one job (equal to applying them one by one), and a
+run that reaches the end of its input applies the remaining days too.
+
+State is kept as plain tables so each application writes only what
+changed. Stored rating pairs never change and users are only added, so the
+ratings and users tables grow by one partition of new rows per application
+(``seq=N``); the catalog, whose event counts change, is written whole. An
+application writes its partitions, then appends its row to ``_applied``,
+last. Readers take partitions up to the newest applied ``seq``, so a
+partly written application is invisible and is overwritten by the retry.
+A replayed micro-batch rewrites its own staging folder with the same rows.
 An event that arrives after its day was applied is applied with the next
 closed days.
 """
@@ -19,7 +22,6 @@ closed days.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +33,21 @@ from starfold.functions.time import utc_day
 from starfold.operators import events as ev
 from starfold.operators import ingest
 from starfold.sources.files import stream_location
-from starfold.sources.tables import read_table, write_table
+from starfold.sources.tables import read_table
 
-STATE_TABLES = ("logins", "repos", "ratings", "repo_redirects")
 APPLIED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("state_dir", T.StringType()),
-    T.StructField("through_day", T.DateType()), T.StructField("covered_batch", T.LongType())])
-STAGED_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("type", T.IntegerType()),
-    T.StructField("repo", T.StringType()), T.StructField("login", T.StringType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("day", T.DateType())])
+    T.StructField("seq", T.LongType()), T.StructField("through_day", T.DateType()),
+    T.StructField("covered_batch", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("newest", T.TimestampType())])
 DEFAULT_LATENESS = dt.timedelta(days=10)
+GROWING = {"ratings": schemas.RATINGS, "logins": schemas.LOGINS}
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -55,54 +56,87 @@ def applied_batches(spark: SparkSession, state_root: str) -> DataFrame | None:
     return _read(spark, f"{state_root}/_applied", APPLIED_SCHEMA)
 
 
-def current_state(spark: SparkSession, state_root: str, initial_dir: str):
-    """(state folder, last applied day, last covered micro-batch, sequence number)."""
+def current_state(spark: SparkSession, state_root: str):
+    """(applied sequence number, last applied day, last covered micro-batch)."""
     applied = applied_batches(spark, state_root)
     newest = applied.orderBy(F.desc("seq")).first() if applied is not None else None
     if newest is None:
-        return initial_dir, None, -1, 0
-    return newest.state_dir, newest.through_day, newest.covered_batch, newest.seq
-
-
-def stage_micro_batch(raw: DataFrame, batch_id: int, state_root: str) -> None:
-    """Append a micro-batch's usable star and fork events to the staging table."""
-    events = ev.usable(ev.normalize_archive(raw))
-    (events.select(F.lit(batch_id).cast("long").alias("batch_id"), "type", "repo", "login",
-                   "created_at", utc_day("created_at").alias("day"))
-     .write.mode("append").partitionBy("day").parquet(f"{state_root}/staged"))
+        return 0, None, -1
+    return newest.seq, newest.through_day, newest.covered_batch
+
+
+def state_tables(spark: SparkSession, state_root: str, initial_dir: str,
+                 seq: int | None = None) -> dict[str, DataFrame]:
+    """The tables as of application ``seq`` (the newest by default)."""
+    if seq is None:
+        seq = current_state(spark, state_root)[0]
+    out = {}
+    for name, schema in GROWING.items():
+        base = read_table(spark, initial_dir, name)
+        grown = _read(spark, f"{state_root}/{name}")
+        if grown is not None and seq > 0:
+            delta = grown.filter(F.col("seq") <= F.lit(seq)).select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            base = base.unionByName(delta)
+        out[name] = base
+    out["repos"] = _catalog(spark, state_root, initial_dir, seq)
+    out["repo_redirects"] = read_table(spark, initial_dir, "repo_redirects")
+    return out
+
+
+def _catalog(spark, state_root, initial_dir, seq):
+    if seq == 0:
+        return read_table(spark, initial_dir, "repos")
+    return spark.read.schema(schemas.REPOS).parquet(f"{state_root}/repos/seq={seq}")
+
+
+def stage_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str) -> None:
+    """Write a micro-batch's usable star and fork events under its batch id, by UTC day."""
+    events = ev.usable(ev.normalize_archive(raw)).select(
+        "type", "repo", "login", "created_at", utc_day("created_at").alias("day")).persist()
+    try:
+        (events.write.mode("overwrite").partitionBy("day")
+         .parquet(f"{state_root}/staged/batch_id={int(batch_id)}"))
+        newest = events.agg(F.max("created_at")).first()[0]
+    finally:
+        events.unpersist()
+    if newest is not None:
+        spark.createDataFrame([(int(batch_id), newest)], PROGRESS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{state_root}/_progress")
 
 
 def apply_closed_days(spark: SparkSession, state_root: str, initial_dir: str, batch_id: int,
                       lateness: dt.timedelta = DEFAULT_LATENESS, flush: bool = False) -> bool:
     """Apply staged days that are closed (all of them with ``flush``); True if any were."""
-    staged = _read(spark, f"{state_root}/staged", STAGED_SCHEMA)
+    staged = _read(spark, f"{state_root}/staged")
     if staged is None:
         return False
-    state_dir, through, covered, seq = current_state(spark, state_root, initial_dir)
+    seq, through, covered = current_state(spark, state_root)
     fresh = F.lit(True) if through is None else (F.col("day") > F.lit(through))
     late = F.lit(False) if through is None else (
-        (F.col("day") <= F.lit(through)) & (F.col("batch_id") > F.lit(covered)))
+        (F.col("batch_id") > F.lit(covered)) & (F.col("day") <= F.lit(through)))
     if not flush:
-        newest = staged.agg(F.max("created_at")).first()[0]
+        progress = _read(spark, f"{state_root}/_progress", PROGRESS_SCHEMA)
+        newest = progress.agg(F.max("newest")).first()[0] if progress is not None else None
         if newest is None:
             return False
-        cutoff = (newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest) - lateness
-        fresh = fresh & (F.col("day") < F.lit(cutoff.date()))
-    todo = staged.filter(fresh | late)
+        newest = newest if newest.tzinfo else newest.replace(tzinfo=dt.timezone.utc)
+        fresh = fresh & (F.col("day") < F.lit((newest - lateness).date()))
+    todo = staged.filter((fresh | late) & (F.col("batch_id") <= F.lit(int(batch_id))))
     last_day = todo.agg(F.max("day")).first()[0]
     if last_day is None:
         return False
-    tables = [read_table(spark, state_dir, name) for name in
-              ("repos", "logins", "ratings", "repo_redirects")]
-    result = ingest.ingest_batches(todo.withColumnRenamed("day", "batch"), *tables,
-                                   materialize_batch=True)
-    out = f"{state_root}/state-{seq + 1:08d}-{uuid.uuid4().hex[:8]}"
-    write_table(result.logins, out, "logins")
-    write_table(result.repos, out, "repos")
-    write_table(ingest.sort_ratings(result.ratings), out, "ratings")
-    write_table(tables[3], out, "repo_redirects")
+    tables = state_tables(spark, state_root, initial_dir, seq)
+    events = todo.select(F.col("day").alias("batch"), "type", "repo", "login", "created_at")
+    result = ingest.ingest_batches(events, tables["repos"], tables["logins"], tables["ratings"],
+                                   tables["repo_redirects"], materialize_batch=True)
+    nxt = seq + 1
+    (ingest.sort_ratings(result.inserted).write.mode("overwrite")
+     .parquet(f"{state_root}/ratings/seq={nxt}"))
+    result.new_logins.write.mode("overwrite").parquet(f"{state_root}/logins/seq={nxt}")
+    result.repos.write.mode("overwrite").parquet(f"{state_root}/repos/seq={nxt}")
     through = last_day if through is None else max(through, last_day)
-    marker = spark.createDataFrame([(seq + 1, out, through, int(batch_id))], APPLIED_SCHEMA)
+    marker = spark.createDataFrame([(nxt, through, int(batch_id))], APPLIED_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
     return True
 
@@ -110,18 +144,17 @@ def apply_closed_days(spark: SparkSession, state_root: str, initial_dir: str, ba
 def apply_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str,
                       initial_dir: str, lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
     """Stage one micro-batch, then apply the days it closed."""
-    stage_micro_batch(raw, batch_id, state_root)
+    stage_micro_batch(spark, raw, batch_id, state_root)
     apply_closed_days(spark, state_root, initial_dir, batch_id, lateness)
 
 
 def flush(spark: SparkSession, state_root: str, initial_dir: str) -> bool:
     """Apply every staged day not applied yet, as at the end of the input."""
-    _, _, covered, _ = current_state(spark, state_root, initial_dir)
-    staged = _read(spark, f"{state_root}/staged", STAGED_SCHEMA)
-    newest_batch = staged.agg(F.max("batch_id")).first()[0] if staged is not None else None
-    return apply_closed_days(spark, state_root, initial_dir,
-                             max(covered, newest_batch if newest_batch is not None else -1),
-                             flush=True)
+    progress = _read(spark, f"{state_root}/_progress", PROGRESS_SCHEMA)
+    newest_batch = progress.agg(F.max("batch_id")).first()[0] if progress is not None else None
+    if newest_batch is None:
+        return False
+    return apply_closed_days(spark, state_root, initial_dir, newest_batch, flush=True)
 
 
 def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root: str,
@@ -132,7 +165,7 @@ def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root
 
     ``initial_dir`` holds the starting logins, repos, ratings and
     repo_redirects; ``state_root`` receives the staging table and every
-    applied state. Returns the running query; call :func:`flush` after it
+    application. Returns the running query; call :func:`flush` after it
     ends to apply the days still open.
     """
     folder, options = stream_location(source)
@@ -149,5 +182,4 @@ def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root
 
 
 def final_tables(spark: SparkSession, state_root: str, initial_dir: str) -> dict[str, DataFrame]:
-    state_dir = current_state(spark, state_root, initial_dir)[0]
-    return {name: read_table(spark, state_dir, name) for name in STATE_TABLES}
+    return state_tables(spark, state_root, initial_dir)
