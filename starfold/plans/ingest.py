@@ -157,7 +157,7 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
     return out_dir
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 NESTED_EVENTS_SQL = """
 SELECT CASE type WHEN 'WatchEvent' THEN 1 ELSE 2 END AS type, repo.name AS repo,

@@ -112,7 +112,7 @@ def media_manifest(spark: SparkSession, tables_dir: str, site: str = DEFAULT_SIT
                     F.col("s.height").cast("int").alias("height")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 MEDIA_MANIFEST_SQL = f"""
 WITH cand AS ({catalog.SCREENSHOT_CANDIDATES_SQL}),

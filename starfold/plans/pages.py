@@ -91,7 +91,7 @@ def expand_shortcodes(spark: SparkSession, tables_dir: str,
                            .alias("description_html"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 RELEASE_FEED_SQL = """
 SELECT position, release_id, repo_id, project, label, tag, created_at FROM (

@@ -141,7 +141,7 @@ def run_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_pat
     return out_path
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 def _ts(day: dt.date) -> str:
     return f"TIMESTAMPTZ '{day.isoformat()} 00:00:00+00'"

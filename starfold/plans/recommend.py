@@ -152,7 +152,7 @@ def project_neighbours(spark: SparkSession, tables_dir: str, model_id: int = MOD
     return find_recommendations(recommendations, repos, model_id, repo_id, limit)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 def _cohort_sql(since: str | None, min_project: int, min_user: int, max_user: int | None) -> str:
     where = f"WHERE created_at >= TIMESTAMPTZ '{since}'" if since else ""

@@ -51,7 +51,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str, days: int = 7,
     return windows.window_counts(windows.latest_daily(spark, f"{work}/daily"), days)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 STREAM_WINDOW_COUNTS_SQL = """
 WITH e AS (
