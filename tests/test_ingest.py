@@ -102,3 +102,14 @@ def test_batches_in_one_job_equal_batches_in_turn(spark):
                       for t in (r.repos, r.logins, r.ratings))
     for got, want in zip((together.repos, together.logins, together.ratings), state):
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_grouped_numbering_across_shared_partitions(spark):
+    from starfold.operators.ids import assign_ids_by_group
+    rows = [("login" if i % 3 else "repo", f"n{i:04d}", ts(1, i % 50)) for i in range(400)]
+    new = spark.createDataFrame(rows, "kind string, name string, first_seen timestamp")
+    bases = spark.createDataFrame([("login", 10), ("repo", 500)], "kind string, base long")
+    got = assign_ids_by_group(new, "kind", ["first_seen", "name"], "id", bases).collect()
+    for kind, base in (("login", 10), ("repo", 500)):
+        mine = sorted((r.first_seen, r.name, r.id) for r in got if r.kind == kind)
+        assert [r[2] for r in mine] == list(range(base + 1, base + 1 + len(mine)))
