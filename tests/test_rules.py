@@ -205,3 +205,14 @@ def test_plain_column_scorer(spark):
     recs = co.recommendations(edges, 7, lambda ab, a, b, n: ab / n, k=5, min_count=1).collect()
     got = sorted((r.repo_id, r.recommended_repo_id, round(r.score, 6)) for r in recs)
     assert got == [(1, 2, round(6 / 7, 6)), (2, 1, round(6 / 7, 6))]
+
+
+def test_attach_details_keeps_rows_without_a_catalog_entry(spark):
+    from starfold.operators.lookups import attach_details
+    recs = spark.createDataFrame([(1, 2, 0.5), (1, 99, 0.4)],
+                                 "repo_id long, recommended_repo_id long, score double")
+    repos = spark.createDataFrame([(2, "o/p", "Go", "d")],
+                                  "repo_id long, name string, language string, description string")
+    got = sorted(attach_details(recs, repos, on="recommended_repo_id").collect(),
+                 key=lambda r: r.recommended_repo_id)
+    assert [(r.recommended_repo_id, r.name) for r in got] == [(2, "o/p"), (99, None)]
