@@ -157,6 +157,23 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
     return out_dir
 
 
+def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
+                      stored_rankings: str | None = None,
+                      end_dates=(dt.date(2016, 3, 15), dt.date(2016, 3, 31)),
+                      limit: int = 1000) -> str:
+    """The daily cycle as a writing job: ingest the archive, then restore the rankings.
+
+    Writes the new logins, repos and ratings under ``out_dir`` and the ranking
+    table, with the slices of ``end_dates`` replaced, to ``out_dir/rankings.parquet``.
+    """
+    from starfold.plans.rankings import run_rankings
+    from starfold.sources.tables import table_path
+    run_ingest(spark, archive_events(spark, tables_dir), tables_dir, out_dir)
+    run_rankings(spark, out_dir, stored_rankings or table_path(out_dir, "no_rankings"),
+                 table_path(out_dir, "rankings"), end_dates, limit)
+    return out_dir
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
 NESTED_EVENTS_SQL = """

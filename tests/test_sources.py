@@ -184,3 +184,15 @@ def test_archive_reads_json_slices(spark, sf0001, scratch):
     day = archive.scan_archive(spark, out, 2016, 3, 10, as_of=dt.date(2016, 3, 31), fmt="json")
     want = archive.slice_period(read_table(spark, sf0001, "archive_events"), 2016, 3, 10)
     assert sorted(map(tuple, day.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_daily_refresh_writes_state_and_rankings(spark, sf0001, scratch):
+    from starfold.plans import ingest as jobs
+    out = os.path.join(scratch, "daily")
+    jobs.run_daily_refresh(spark, sf0001, out)
+    written = read_table(spark, out, "ratings")
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(
+        map(tuple, jobs.ingest_archive_batch(spark, sf0001).collect()), key=repr)
+    ranks = spark.read.parquet(os.path.join(out, "rankings.parquet"))
+    want = jobs.daily_refresh_rankings(spark, sf0001)
+    assert sorted(map(tuple, ranks.collect())) == sorted(map(tuple, want.collect()))
