@@ -53,7 +53,9 @@ def stream_window_counts(spark: SparkSession, tables_dir: str, days: int = 7,
 
 # ---------------------------------------------------------------- results stated in SQL
 
-STREAM_WINDOW_COUNTS_SQL = """
+def window_counts_sql(days: int = 7) -> str:
+    """Per-project counts over windows of ``days`` days sliding by one day, in plain SQL."""
+    return f"""
 WITH e AS (
   SELECT DISTINCT id, type, repo.name AS repo, created_at FROM archive_events
   WHERE type IN ('WatchEvent', 'ForkEvent') AND repo.name IS NOT NULL),
@@ -62,9 +64,12 @@ d AS (
          count(*) FILTER (WHERE type = 'WatchEvent') AS s,
          count(*) FILTER (WHERE type = 'ForkEvent') AS f
   FROM e GROUP BY ALL),
-w AS (SELECT day - CAST(k AS INTEGER) AS start, repo, n, s, f FROM d, range(0, 7) t(k))
+w AS (SELECT day - CAST(k AS INTEGER) AS start, repo, n, s, f FROM d, range(0, {days}) t(k))
 SELECT timezone('UTC', CAST(start AS TIMESTAMP)) AS window_start,
-       timezone('UTC', CAST(start + 7 AS TIMESTAMP)) AS window_end, repo,
+       timezone('UTC', CAST(start + {days} AS TIMESTAMP)) AS window_end, repo,
        CAST(sum(n) AS BIGINT) AS num_events, CAST(sum(s) AS BIGINT) AS stars,
        CAST(sum(f) AS BIGINT) AS forks
 FROM w GROUP BY start, repo"""
+
+
+STREAM_WINDOW_COUNTS_SQL = window_counts_sql(7)

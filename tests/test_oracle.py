@@ -95,3 +95,9 @@ def test_matches_sql(spark, sf001, con_sf001, name):
 def test_matches_sql_on_odd_rows(spark, odd_dir, con_odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), con_odd, sql)
+
+
+@pytest.mark.parametrize("days", [30, 90])
+def test_long_windows_match_sql(spark, sf001, con_sf001, days):
+    df = streams.stream_window_counts(spark, sf001, days=days)
+    assert assert_same(df, con_sf001, streams.window_counts_sql(days)) > 0
