@@ -196,3 +196,21 @@ def test_daily_refresh_writes_state_and_rankings(spark, sf0001, scratch):
     ranks = spark.read.parquet(os.path.join(out, "rankings.parquet"))
     want = jobs.daily_refresh_rankings(spark, sf0001)
     assert sorted(map(tuple, ranks.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_catalog_and_media_writers_round_trip(spark, sf0001, scratch):
+    from starfold.plans import catalog as jobs
+    from starfold.plans import media
+    out = os.path.join(scratch, "refresh")
+    jobs.run_refresh_metadata(spark, sf0001, out)
+    assert sorted(map(tuple, read_table(spark, out, "repos").collect()), key=repr) == sorted(
+        map(tuple, jobs.refresh_metadata(spark, sf0001).collect()), key=repr)
+    tasks = read_table(spark, out, "repo_tasks")
+    assert tasks.count() == tasks.select("task_id").distinct().count()
+    out = os.path.join(scratch, "releases")
+    jobs.run_merge_releases(spark, sf0001, out)
+    releases = read_table(spark, out, "releases")
+    assert releases.count() == releases.select("release_id").distinct().count()
+    assert releases.count() == jobs.merge_releases(spark, sf0001).count()
+    path = media.run_image_scores(spark, sf0001, os.path.join(scratch, "media"))
+    assert spark.read.parquet(path).count() == read_table(spark, sf0001, "screenshots").count()
