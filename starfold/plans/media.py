@@ -120,7 +120,7 @@ proj AS (SELECT p.repo_id, p.name, p.homepage, substr(md5(p.name), 1, 12) AS h
          FROM cand c JOIN repos p USING (repo_id)),
 pages AS (
   SELECT name, nullif(regexp_extract(html,
-           'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?readme(?:\\.[^"]*)?)"', 1, 'i'), '') AS readme_path,
+           'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?(?i:readme)(?:\\.[^"]*)?)"', 1), '') AS readme_path,
          row_number() OVER (PARTITION BY name ORDER BY fetched_at DESC, html DESC) AS pos
   FROM repo_pages WHERE name IN (SELECT name FROM proj)),
 urls AS (

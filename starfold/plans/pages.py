@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starfold.functions import text
 from starfold.operators import lookups
@@ -58,37 +57,22 @@ def readme_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("name", "fetched_at", text.readme_path("html").alias("readme_path"))
 
 
-# Emoji shortcodes known without a lookup file: each name maps to the image
-# 'emoji/<name>.png'. A full lookup is read with ``scan_lookup_csv``.
-COMMON_EMOJI = (
-    "+1", "-1", "heart", "star", "star2", "sparkles", "zap", "fire", "tada", "rocket",
-    "smile", "smiley", "wink", "sunglasses", "thumbsup", "thumbsdown", "warning",
-    "white_check_mark", "x", "bug", "book", "wrench", "hammer", "gear", "package", "memo",
-    "bulb", "lock", "key", "globe_with_meridians", "earth_americas", "coffee", "beer",
-    "cat", "dog", "snake", "whale", "octocat", "penguin", "robot", "computer", "iphone",
-    "chart_with_upwards_trend", "mag", "link", "construction", "checkered_flag", "100",
-)
-
-
-def default_emoji_lookup(spark: SparkSession) -> DataFrame:
-    rows = [(name, f"emoji/{name}.png") for name in COMMON_EMOJI]
-    schema = T.StructType([T.StructField("key", T.StringType()),
-                           T.StructField("value", T.StringType())])
-    return spark.createDataFrame(rows, schema)
-
-
 def expand_shortcodes(spark: SparkSession, tables_dir: str,
                       lookup: DataFrame | None = None) -> DataFrame:
-    """Project descriptions with known ':name:' shortcodes replaced by image tags."""
-    from starfold.sources.lookup import as_map_column
+    """Project descriptions with known ':name:' shortcodes replaced by images.
+
+    ``lookup`` has (name, path), by default the stored shortcodes; a name listed
+    twice keeps its first path. Only the shortcodes that descriptions use are joined to it.
+    """
     if lookup is None:
-        lookup = default_emoji_lookup(spark)
+        lookup = read_table(spark, tables_dir, "shortcodes")
     repos = read_table(spark, tables_dir, "repos").select("repo_id", "description")
-    # The map is projected once per row batch, then read by the per-token lambda.
-    with_map = repos.withColumn("_lookup", as_map_column(lookup))
-    return with_map.select("repo_id", "description",
-                           text.expand_shortcodes("description", F.col("_lookup"))
-                           .alias("description_html"))
+    used = (repos.select("repo_id", F.explode(text.shortcode_names("description")).alias("name"))
+            .join(lookup.groupBy("name").agg(F.min("path").alias("path")), "name")
+            .groupBy("repo_id").agg(F.sort_array(F.collect_list(F.struct("name", "path"))).alias("images")))
+    return repos.join(used, "repo_id", "left").select(
+        "repo_id", "description",
+        text.expand_shortcodes("description", F.col("images")).alias("description_html"))
 
 
 # ---------------------------------------------------------------- results stated in SQL
@@ -124,6 +108,6 @@ ORDER BY repo_id LIMIT 1"""
 
 README_URLS_SQL = """
 SELECT name, fetched_at,
-  nullif(regexp_extract(html, 'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?readme(?:\\.[^"]*)?)"', 1, 'i'), '')
+  nullif(regexp_extract(html, 'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?(?i:readme)(?:\\.[^"]*)?)"', 1), '')
     AS readme_path
 FROM repo_pages"""

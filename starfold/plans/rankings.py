@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starfold import schemas
 from starfold.functions import text
 from starfold.functions.time import (
     DEFAULT_EPOCH, PERIOD_ALLTIME, PERIOD_MONTH, PERIOD_RECENT, PERIOD_WEEK, as_date,
     period_start)
 from starfold.operators import ranking
-from starfold.sources.tables import read_table
+from starfold.sources.sinks import replace_slice, slice_predicate
+from starfold.sources.tables import read_if_present, read_table
 
 DEFAULT_END = dt.date(2016, 3, 1)
 DEFAULT_END_DATES = (dt.date(2016, 2, 1), dt.date(2016, 3, 1))
@@ -116,28 +119,43 @@ def current_project_rankings(spark: SparkSession, tables_dir: str, repo_id: int
     return ranking.current_rankings(snapshots, repo_id, as_of)
 
 
-def store_snapshots(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored ranking table with every (language, period, end_date) slice in ``fresh`` replaced.
+def store_snapshots(stored: DataFrame, fresh: DataFrame, end_dates) -> DataFrame:
+    """The stored ranking table with all snapshots of ``end_dates`` replaced by ``fresh``.
 
-    A slice that ``fresh`` lacks keeps its stored rows; an empty result for a
-    slice therefore removes nothing, so callers pass every slice they computed.
+    A slice that has no rows any more is empty afterwards.
     """
-    from starfold.sources.sinks import replace_slices
-    return replace_slices(stored, fresh, ["language", "period", "end_date"])
+    return replace_slice(stored, fresh, F.col("end_date").isin([as_date(d) for d in end_dates]))
+
+
+def _stored_rankings(spark: SparkSession, path: str) -> DataFrame:
+    stored = read_if_present(spark, path, schemas.RANKINGS)
+    return spark.createDataFrame([], schemas.RANKINGS) if stored is None else stored
 
 
 def run_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_path: str,
                  end_dates=DEFAULT_END_DATES, limit: int = 1000) -> str:
     """Compute every snapshot and write the stored ranking table's new version to ``out_path``."""
-    from pyspark.errors import AnalysisException
-
-    from starfold import schemas
     fresh = rankings_all_slices(spark, tables_dir, end_dates, limit)
-    try:
-        stored = spark.read.schema(schemas.RANKINGS).parquet(stored_path)
-    except AnalysisException:
-        stored = spark.createDataFrame([], schemas.RANKINGS)
-    store_snapshots(stored, fresh).write.mode("overwrite").parquet(out_path)
+    store_snapshots(_stored_rankings(spark, stored_path), fresh, end_dates) \
+        .write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
+def run_snapshot(spark: SparkSession, snapshot: DataFrame, language: str, period: int, end_date,
+                 stored_path: str, out_path: str) -> str:
+    """Store one snapshot, replacing the one of the same language, period and end date.
+
+    Writes the ranking table's new version to ``out_path``.
+    """
+    same = slice_predicate({"language": language, "period": period, "end_date": as_date(end_date)})
+    replace_slice(_stored_rankings(spark, stored_path), snapshot, same) \
+        .write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
+def run_language_ranks(spark: SparkSession, tables_dir: str, out_path: str) -> str:
+    """Write the table of ranked languages."""
+    language_ranks(spark, tables_dir).write.mode("overwrite").parquet(out_path)
     return out_path
 
 

@@ -54,13 +54,12 @@ def sampled_edges(ratings: DataFrame, num_repos: int = 10_000, n: int = 100_000,
                   seed=0) -> DataFrame:
     """User-project edges of sampled users on the top projects.
 
-    Both filters are bounded by parameters (``n`` users, ``num_repos``
-    projects), so the two semi joins may broadcast them.
+    Spark broadcasts the users and the projects if they turn out to be small.
     """
     users = sampling.sample_users(ratings, n, seed).select("login_id")
     items = sampling.top_items(ratings, users, num_repos).select("repo_id")
-    kept = (ratings.join(F.broadcast(users), "login_id", "left_semi")
-            .join(F.broadcast(items), "repo_id", "left_semi"))
+    kept = (ratings.join(users, "login_id", "left_semi")
+            .join(items, "repo_id", "left_semi"))
     return co.user_item_edges(kept)
 
 

@@ -24,8 +24,7 @@ def stream_ingest_archive(spark: SparkSession, tables_dir: str, work_dir: str |
     work = work_dir or new_work_dir(spark, "stream-ingest")
     initial = initial_dir or tables_dir
     query = stream_ingest_mod.stream_ingest(
-        spark, table_path(tables_dir, "archive_events"), initial, f"{work}/state",
-        f"{work}/checkpoint")
+        spark, table_path(tables_dir, "archive_events"), f"{work}/state", f"{work}/checkpoint")
     query.awaitTermination()
     # The input is fully read: the days still open are applied too.
     stream_ingest_mod.flush(spark, f"{work}/state", initial)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,15 +58,14 @@ def slice_predicate(keys: dict) -> Column:
     return cond
 
 
-def replace_slices(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace every slice (distinct ``keys``) present in ``new``; an anti join, no driver loop."""
-    present = new.select(*keys).distinct()
-    kept = target.join(present, [target[k].eqNullSafe(present[k]) for k in keys], "left_anti")
-    return kept.unionByName(new.select(*target.columns))
-
-
 def query_to_table(spark, sql: str, table: str) -> str:
-    """Run a SQL query and replace ``table`` with its result; an absent table is not an error."""
+    """Run a SQL query and replace ``table`` with its result; an absent table is not an error.
+
+    The result is written under another name first, so a query that fails, or
+    that reads the table it replaces, loses nothing.
+    """
+    fresh = f"{table}_{uuid.uuid4().hex[:12]}"
+    spark.sql(sql).write.saveAsTable(fresh)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(sql).write.mode("overwrite").saveAsTable(table)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
     return table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold import schemas
@@ -29,3 +30,14 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Read Parquet files, or return None if nothing was written there yet; other errors are raised."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

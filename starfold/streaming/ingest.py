@@ -1,11 +1,11 @@
 """Ingest the archive as a stream: every UTC day is applied once, days ascending.
 
 Each micro-batch writes its star and fork events to a staging table, under
-its own batch id and partitioned by UTC day, and records its newest event
-time. Days are applied once they are closed: when the newest event seen is
-more than ``lateness`` past the day's end. Closed days are applied together,
-in ascending order, in one job (equal to applying them one by one), and a
-run that reaches the end of its input applies the remaining days too.
+its own batch id and partitioned by UTC day. Staged days wait, however late their
+events come, until the caller closes them (:func:`close_days`) or the input ends
+(:func:`flush`). Closed days are applied together, in ascending order, in one job,
+which equals applying them one by one. An event for a day that is already applied
+is an error, because the result would no longer be that of applying days in order.
 
 State is kept as plain tables so each application writes only what
 changed. Stored rating pairs never change and users are only added, so the
@@ -15,15 +15,12 @@ application writes its partitions, then appends its row to ``_applied``,
 last. Readers take partitions up to the newest applied ``seq``, so a
 partly written application is invisible and is overwritten by the retry.
 A replayed micro-batch rewrites its own staging folder with the same rows.
-An event that arrives after its day was applied is applied with the next
-closed days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,27 +30,16 @@ from starfold.functions.time import utc_day
 from starfold.operators import events as ev
 from starfold.operators import ingest
 from starfold.sources.files import stream_location
-from starfold.sources.tables import read_table
+from starfold.sources.tables import read_if_present, read_table
 
 APPLIED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("through_day", T.DateType()),
     T.StructField("covered_batch", T.LongType())])
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("newest", T.TimestampType())])
-DEFAULT_LATENESS = dt.timedelta(days=10)
 GROWING = {"ratings": schemas.RATINGS, "logins": schemas.LOGINS}
 
 
-def _read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def applied_batches(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return _read(spark, f"{state_root}/_applied", APPLIED_SCHEMA)
+    return read_if_present(spark, f"{state_root}/_applied", APPLIED_SCHEMA)
 
 
 def current_state(spark: SparkSession, state_root: str):
@@ -73,7 +59,7 @@ def state_tables(spark: SparkSession, state_root: str, initial_dir: str,
     out = {}
     for name, schema in GROWING.items():
         base = read_table(spark, initial_dir, name)
-        grown = _read(spark, f"{state_root}/{name}")
+        grown = read_if_present(spark, f"{state_root}/{name}")
         if grown is not None and seq > 0:
             delta = grown.filter(F.col("seq") <= F.lit(seq)).select(
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -91,38 +77,39 @@ def _catalog(spark, state_root, initial_dir, seq):
 
 
 def stage_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str) -> None:
-    """Write a micro-batch's usable star and fork events under its batch id, by UTC day."""
-    events = ev.usable(ev.normalize_archive(raw)).select(
-        "type", "repo", "login", "created_at", utc_day("created_at").alias("day")).persist()
-    try:
-        (events.write.mode("overwrite").partitionBy("day")
-         .parquet(f"{state_root}/staged/batch_id={int(batch_id)}"))
-        newest = events.agg(F.max("created_at")).first()[0]
-    finally:
-        events.unpersist()
-    if newest is not None:
-        spark.createDataFrame([(int(batch_id), newest)], PROGRESS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{state_root}/_progress")
-
-
-def apply_closed_days(spark: SparkSession, state_root: str, initial_dir: str, batch_id: int,
-                      lateness: dt.timedelta = DEFAULT_LATENESS, flush: bool = False) -> bool:
-    """Apply staged days that are closed (all of them with ``flush``); True if any were."""
-    staged = _read(spark, f"{state_root}/staged")
-    if staged is None:
-        return False
-    seq, through, covered = current_state(spark, state_root)
-    fresh = F.lit(True) if through is None else (F.col("day") > F.lit(through))
-    late = F.lit(False) if through is None else (
-        (F.col("batch_id") > F.lit(covered)) & (F.col("day") <= F.lit(through)))
-    if not flush:
-        progress = _read(spark, f"{state_root}/_progress", PROGRESS_SCHEMA)
-        newest = progress.agg(F.max("newest")).first()[0] if progress is not None else None
-        if newest is None:
-            return False
-        newest = newest if newest.tzinfo else newest.replace(tzinfo=dt.timezone.utc)
-        fresh = fresh & (F.col("day") < F.lit((newest - lateness).date()))
-    todo = staged.filter((fresh | late) & (F.col("batch_id") <= F.lit(int(batch_id))))
+    """Write a micro-batch's usable star and fork events under its batch id, by UTC day.
+
+    Raises ValueError for events of a day that was applied without them. They are
+    staged by then, but stay out of every later application.
+    """
+    path = f"{state_root}/staged/batch_id={int(batch_id)}"
+    (ev.usable(ev.normalize_archive(raw))
+     .select("type", "repo", "login", "created_at", utc_day("created_at").alias("day"))
+     .write.mode("overwrite").partitionBy("day").parquet(path))
+    _, through, covered = current_state(spark, state_root)
+    if through is None or batch_id <= covered:
+        return
+    late = _staged(spark, state_root).filter(
+        (F.col("batch_id") == F.lit(int(batch_id))) & (F.col("day") <= F.lit(through)))
+    if not late.isEmpty():
+        raise ValueError(f"batch {batch_id} has events of days up to {through}, which are closed")
+
+
+def _staged(spark: SparkSession, state_root: str) -> DataFrame:
+    schema = "type int, repo string, login string, created_at timestamp, batch_id long, day date"
+    staged = read_if_present(spark, f"{state_root}/staged", schema)
+    return spark.createDataFrame([], schema) if staged is None else staged
+
+
+def close_days(spark: SparkSession, state_root: str, initial_dir: str,
+               through_day: dt.date | None = None) -> bool:
+    """Apply all staged days up to ``through_day``, or all there are; True if there were any."""
+    seq, through, _ = current_state(spark, state_root)
+    staged = _staged(spark, state_root)
+    newest_batch = staged.agg(F.max("batch_id")).first()[0]
+    todo = staged if through is None else staged.filter(F.col("day") > F.lit(through))
+    if through_day is not None:
+        todo = todo.filter(F.col("day") <= F.lit(through_day))
     last_day = todo.agg(F.max("day")).first()[0]
     if last_day is None:
         return False
@@ -135,46 +122,30 @@ def apply_closed_days(spark: SparkSession, state_root: str, initial_dir: str, ba
      .parquet(f"{state_root}/ratings/seq={nxt}"))
     result.new_logins.write.mode("overwrite").parquet(f"{state_root}/logins/seq={nxt}")
     result.repos.write.mode("overwrite").parquet(f"{state_root}/repos/seq={nxt}")
-    through = last_day if through is None else max(through, last_day)
-    marker = spark.createDataFrame([(nxt, through, int(batch_id))], APPLIED_SCHEMA)
+    marker = spark.createDataFrame([(nxt, through_day or last_day, newest_batch)], APPLIED_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
     return True
 
 
-def apply_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str,
-                      initial_dir: str, lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
-    """Stage one micro-batch, then apply the days it closed."""
-    stage_micro_batch(spark, raw, batch_id, state_root)
-    apply_closed_days(spark, state_root, initial_dir, batch_id, lateness)
-
-
 def flush(spark: SparkSession, state_root: str, initial_dir: str) -> bool:
     """Apply every staged day not applied yet, as at the end of the input."""
-    progress = _read(spark, f"{state_root}/_progress", PROGRESS_SCHEMA)
-    newest_batch = progress.agg(F.max("batch_id")).first()[0] if progress is not None else None
-    if newest_batch is None:
-        return False
-    return apply_closed_days(spark, state_root, initial_dir, newest_batch, flush=True)
+    return close_days(spark, state_root, initial_dir)
 
 
-def stream_ingest(spark: SparkSession, source: str, initial_dir: str, state_root: str,
-                  checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet",
-                  schema=schemas.ARCHIVE_EVENTS, available_now: bool = True,
-                  lateness: dt.timedelta = DEFAULT_LATENESS):
-    """Start the stream: new archive files become micro-batches, staged and applied as above.
+def stream_ingest(spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet",
+                  schema=schemas.ARCHIVE_EVENTS, available_now: bool = True):
+    """Start the stream: new archive files become micro-batches and are staged.
 
-    ``initial_dir`` holds the starting logins, repos, ratings and
-    repo_redirects; ``state_root`` receives the staging table and every
-    application. Returns the running query; call :func:`flush` after it
-    ends to apply the days still open.
+    ``state_root`` receives the staging table and every application. Returns the running
+    query; call :func:`close_days` for days that are complete, and :func:`flush` at the
+    end of the input.
     """
     folder, options = stream_location(source)
     stream = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .options(**options).load(folder))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: apply_micro_batch(
-                  spark, df, batch_id, state_root, initial_dir, lateness))
+              .foreachBatch(lambda df, batch_id: stage_micro_batch(spark, df, batch_id, state_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

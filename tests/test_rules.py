@@ -65,11 +65,23 @@ def test_readme_path(spark):
 
 
 def test_expand_shortcodes(spark):
-    lookup = F.create_map(F.lit("smile"), F.lit("e/smile.png"))
-    df = one_col(spark, ["a :smile:", "note: a :smile:", ":nope: :smile: :smile:", ""])
-    got = [r[0] for r in df.select(text.expand_shortcodes("c", lookup)).collect()]
-    tag = '<img src="/static/e/smile.png" class="emoji" width="20" height="20" />'
-    assert got == [f"a {tag}", "note: a :smile:", f":nope: {tag} {tag}", ""]
+    images = F.array(F.struct(F.lit("smile").alias("name"), F.lit("e/smile.png").alias("path")))
+    df = one_col(spark, ["a :smile:", ":nope: :smile: :smile:", ""])
+    got = [r[0] for r in df.select(text.expand_shortcodes("c", images)).collect()]
+    tag = '<img alt="smile" src="/e/smile.png">'
+    assert got == [f"a {tag}", f":nope: {tag} {tag}", ""]
+
+
+def test_addresses_end_before_unicode_space_and_punctuation(spark):
+    df = one_col(spark, ["see https://a.io/x\u00a0more", "\u201chttps://a.io/x\u201d", "https://a.io/x\u2026",
+                         "https://a.io/x\u3002", "(http://a.io/)", "www.a.io/b_(c)", "no address"])
+    got = [r[0] for r in df.select(text.extract_url("c")).collect()]
+    assert got == ["https://a.io/x"] * 4 + ["http://a.io/", "www.a.io/b_(c)", ""]
+
+
+def test_readme_link_ignores_case_of_readme_only(spark):
+    df = one_col(spark, ['HREF="/o/n/blob/m/README.md"', 'href="/o/n/BLOB/m/README.md"', 'href="/o/n/blob/m/ReadMe"'])
+    assert [r[0] for r in df.select(text.readme_path("c")).collect()] == [None, None, "/o/n/blob/m/ReadMe"]
 
 
 @pytest.mark.parametrize("n_ab,n_a,n_b,n,g,llr,jac", [

@@ -132,7 +132,11 @@ def test_table_csv_defaults_and_header_order(spark, scratch):
 def test_query_to_table_replaces(spark):
     sinks.query_to_table(spark, "SELECT 1 AS x", "starfold_probe")
     sinks.query_to_table(spark, "SELECT 2 AS x UNION ALL SELECT 3", "starfold_probe")
-    assert sorted(r.x for r in spark.table("starfold_probe").collect()) == [2, 3]
+    sinks.query_to_table(spark, "SELECT x + 1 AS x FROM starfold_probe", "starfold_probe")
+    assert sorted(r.x for r in spark.table("starfold_probe").collect()) == [3, 4]
+    with pytest.raises(Exception):
+        sinks.query_to_table(spark, "SELECT raise_error('no') AS x", "starfold_probe")
+    assert spark.table("starfold_probe").count() == 2
 
 
 def test_snapshot_slices_are_replaced(spark):
@@ -142,8 +146,8 @@ def test_snapshot_slices_are_replaced(spark):
     stored = spark.createDataFrame([("All", 4, 1, day, day, 1, 5), ("Go", 4, 2, day, day, 1, 3),
                                     ("All", 3, 1, day, day, 1, 2)], s.RANKINGS)
     fresh = spark.createDataFrame([("All", 4, 9, day, day, 1, 7)], s.RANKINGS)
-    got = sorted((r.language, r.period, r.repo_id) for r in store_snapshots(stored, fresh).collect())
-    assert got == [("All", 3, 1), ("All", 4, 9), ("Go", 4, 2)]
+    got = sorted((r.language, r.period, r.repo_id) for r in store_snapshots(stored, fresh, [day]).collect())
+    assert got == [("All", 4, 9)]  # slices without new rows are empty, not stale
 
 
 def test_overrides_and_lookup_file(spark, scratch, sf0001):
@@ -159,10 +163,10 @@ def test_overrides_and_lookup_file(spark, scratch, sf0001):
     lookup = os.path.join(scratch, "emoji.csv")
     with open(lookup, "w") as fh:
         fh.write("fire,img/fire.png\nzap,img/zap.png\n")
-    out = pages.expand_shortcodes(spark, sf0001, scan_lookup_csv(spark, lookup))
+    out = pages.expand_shortcodes(spark, sf0001, scan_lookup_csv(spark, lookup).toDF("name", "path"))
     changed = out.filter(F.col("description") != F.col("description_html")).collect()
     for r in changed:
-        assert 'src="/static/img/' in r.description_html
+        assert 'src="/img/' in r.description_html
     assert all(":fire:" not in r.description_html for r in out.collect())
 
 

@@ -1,8 +1,8 @@
 """Streams equal their batch definitions, also across a stop and restart."""
 
-import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators import events as ev
@@ -46,17 +46,16 @@ def test_stream_ingest_survives_restart_and_replay(spark, sf0001, scratch):
     os.makedirs(source)
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     split_by_day(spark, sf0001, source, days[:3])
-    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1,
-                                    lateness=dt.timedelta(0))
+    q = stream_ingest.stream_ingest(spark, source + "/*", state, ckpt, 1)
     q.awaitTermination()
+    stream_ingest.close_days(spark, state, sf0001, days[1])
     split_by_day(spark, sf0001, source, days[3:])
-    q = stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1,
-                                    lateness=dt.timedelta(0))
+    q = stream_ingest.stream_ingest(spark, source + "/*", state, ckpt, 1)
     q.awaitTermination()
     # A replayed micro-batch changes nothing.
-    stream_ingest.apply_micro_batch(
-        spark, read_table(spark, sf0001, "archive_events").filter(F.to_date("created_at") == days[0]),
-        0, state, sf0001, lateness=dt.timedelta(0))
+    first = read_table(spark, sf0001, "archive_events").filter(F.to_date("created_at") == days[0])
+    staged = spark.read.parquet(f"{state}/staged").filter(F.col("day") == days[0])
+    stream_ingest.stage_micro_batch(spark, first, staged.first().batch_id, state)
     stream_ingest.flush(spark, state, sf0001)
     same_tables(spark, stream_ingest.final_tables(spark, state, sf0001),
                 expected_days(spark, sf0001, days))
@@ -69,14 +68,30 @@ def test_stream_ingest_holds_days_open_for_late_events(spark, sf0001, scratch):
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     # Files arrive out of order: later days first, then the earlier ones.
     split_by_day(spark, sf0001, source, days[3:])
-    stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1).awaitTermination()
+    stream_ingest.stream_ingest(spark, source + "/*", state, ckpt, 1).awaitTermination()
     split_by_day(spark, sf0001, source, days[:3])
-    stream_ingest.stream_ingest(spark, source + "/*", sf0001, state, ckpt, 1).awaitTermination()
+    stream_ingest.stream_ingest(spark, source + "/*", state, ckpt, 1).awaitTermination()
     stream_ingest.flush(spark, state, sf0001)
     same_tables(spark, stream_ingest.final_tables(spark, state, sf0001),
                 expected_days(spark, sf0001, days))
 
 
+def test_event_twenty_days_late_counts_unless_its_day_is_closed(spark, sf0001, scratch):
+    days = all_days(spark, sf0001)
+    raw = read_table(spark, sf0001, "archive_events")
+    part = lambda *some: raw.filter(F.to_date("created_at").isin(*some))
+    state = os.path.join(scratch, "state")
+    stream_ingest.stage_micro_batch(spark, part(days[1], days[21]), 0, state)
+    stream_ingest.stage_micro_batch(spark, part(days[0]), 1, state)
+    assert stream_ingest.close_days(spark, state, sf0001, days[2])
+    assert not stream_ingest.close_days(spark, state, sf0001, days[2])
+    with pytest.raises(ValueError, match="closed"):
+        stream_ingest.stage_micro_batch(spark, part(days[2]), 2, state)
+    stream_ingest.flush(spark, state, sf0001)
+    same_tables(spark, stream_ingest.final_tables(spark, state, sf0001),
+                expected_days(spark, sf0001, [days[0], days[1], days[21]]))
+
+
 def test_new_pairs_once_across_restart(spark, sf0001, scratch):
     days = all_days(spark, sf0001)
     source = os.path.join(scratch, "incoming")
