@@ -61,8 +61,11 @@ def learn_profiles(documents: DataFrame, profile: int = PROFILE,
     ``documents`` has doc_id, text and lang; rows without a lang or text are not used.
     """
     known = documents.filter("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(training_rows << 30) / F.col("_rows")
+    sizes = known.groupBy("lang").count().collect()  # one row per language, like the profiles
+    if not sizes:
+        return {}
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, training_rows / r["count"])])
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
     letters = letter_table()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +80,7 @@ def learn_profiles(documents: DataFrame, profile: int = PROFILE,
                     [pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(total)],
                     ["lang", "gram", "n"])
 
-    grams = (known.join(sizes, "lang").filter(drawn).select("lang", "text")
+    grams = (known.filter(drawn).select("lang", "text")
              .mapInArrow(run, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     top = top_k_per_group(grams, ["lang"], [F.col("n").desc(), F.col("gram")], profile, "gram",
