@@ -93,15 +93,26 @@ def usable(events: DataFrame) -> DataFrame:
                          & F.col("created_at").isNotNull())
 
 
-def implicit_ratings(events: DataFrame) -> DataFrame:
-    """One rating per (login, repo): OR of the distinct codes, earliest time to the second.
+def one_per_pair(events: DataFrame, *keys: str) -> DataFrame:
+    """Usable events reduced to one per (keys, login, repo): codes OR-ed, earliest time.
 
-    Repeated events never add, because the codes are OR-ed, not summed.
-    Partial aggregation collapses repeats before the shuffle.
+    First-seen times, distinct names and ratings are the same for the reduced
+    events, so a batch needs its archive only once. Partial aggregation
+    collapses repeats before the shuffle.
     """
-    return (usable(events).groupBy("login", "repo")
-            .agg(F.bit_or("type").cast("short").alias("rating"),
-                 whole_second(F.min("created_at")).alias("created_at")))
+    return (usable(events).groupBy(*keys, "login", "repo")
+            .agg(F.bit_or("type").alias("type"), F.min("created_at").alias("created_at")))
+
+
+def as_ratings(pairs: DataFrame) -> DataFrame:
+    """Reduced events as ratings: the codes are the rating, times are whole seconds."""
+    return pairs.withColumns({"created_at": whole_second("created_at"),
+                              "rating": F.col("type").cast("short")}).drop("type")
+
+
+def implicit_ratings(events: DataFrame) -> DataFrame:
+    """One rating per (login, repo): OR of the distinct codes, earliest time to the second."""
+    return as_ratings(one_per_pair(events)).select("login", "repo", "rating", "created_at")
 
 
 def first_seen(events: DataFrame, key: str) -> DataFrame:

@@ -147,6 +147,7 @@ def thumbnail(data: bytes, h: int, w: int, c: int, out_w: int, out_h: int) -> by
 
 
 THUMBNAIL_SIZES = ((150, 225), (400, 600))
+THUMBNAILS_PER_FRAME = 16  # rows handed back to Spark at a time, some 10 MB of pixels
 
 THUMB_FIELDS = [
     T.StructField("path", T.StringType()), T.StructField("size", T.StringType()),
@@ -161,15 +162,19 @@ def thumbnails(images: DataFrame, sizes=THUMBNAIL_SIZES) -> DataFrame:
     sizes = tuple(sizes)
 
     def run(batches):
+        fields = [f.name for f in THUMB_FIELDS]
         for pdf in batches:
             rows = []
             for path, h, w, c, data in zip(pdf["path"], pdf["height"], pdf["width"],
                                            pdf["nChannels"], pdf["data"]):
-                for out_w, out_h in sizes:
-                    rows.append([path, f"{out_w}x{out_h}", scaled_height(out_w, int(w), int(h)),
-                                 out_w, out_h, int(c),
-                                 thumbnail(bytes(data), int(h), int(w), int(c), out_w, out_h)])
-            yield pd.DataFrame(rows, columns=[f.name for f in THUMB_FIELDS])
+                rows += [[path, f"{out_w}x{out_h}", scaled_height(out_w, int(w), int(h)), out_w,
+                          out_h, int(c), thumbnail(data, int(h), int(w), int(c), out_w, out_h)]
+                         for out_w, out_h in sizes]
+                if len(rows) >= THUMBNAILS_PER_FRAME:
+                    yield pd.DataFrame(rows, columns=fields)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=fields)
 
     pixels = images.select("path", "image.height", "image.width", "image.nChannels",
                            "image.data")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions import text
 from starfold.functions.time import utc_day
+from starfold.operators.components import connected_components
 
 
 def lowest_id_by_name(dim: DataFrame, name_col: str, id_col: str) -> DataFrame:
@@ -48,6 +49,26 @@ def apply_redirects(batch: DataFrame, id_map: DataFrame) -> DataFrame:
                  F.min("created_at").alias("created_at")))
 
 
+def rename_groups(redirects: DataFrame, repos: DataFrame) -> DataFrame:
+    """(repo_id, group_id) of every renamed project: its group is all it is linked to, over any steps.
+
+    A group is named by its largest repo_id.
+    """
+    links = rename_id_map(redirects, repos)
+    # Components are named by their least node, so ids are negated.
+    found = connected_components(links.select((-F.col("old_repo_id")).alias("a"),
+                                              (-F.col("new_repo_id")).alias("b")))
+    return found.select((-F.col("node")).alias("repo_id"), (-F.col("component")).alias("group_id"))
+
+
+def regroup_ratings(ratings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Ratings on the ids of their projects' groups; those that then share a pair merge."""
+    return (ratings.join(groups, "repo_id", "left")
+            .groupBy("login_id", F.coalesce("group_id", "repo_id").alias("repo_id"))
+            .agg(F.bit_or("rating").cast("short").alias("rating"),
+                 F.min("created_at").alias("created_at")))
+
+
 def unseen_pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rating rows whose (login_id, repo_id) is not stored yet."""
     unseen = batch.join(stored.select("login_id", "repo_id"), ["login_id", "repo_id"], "left_anti")

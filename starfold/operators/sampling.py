@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.operators.ids import assign_ids
 from starfold.operators.topk import top_k_per_group
 
-# Leading hex digits of the digest used to pre-select sample candidates.
-PREFIX_DIGITS = 12
-
 
 def seeded_digest(seed, key) -> Column:
     """Lowercase hex MD5 of '<seed>:<key>', the key in decimal or as text."""
@@ -20,29 +18,12 @@ def seeded_digest(seed, key) -> Column:
 def smallest_by_digest(df: DataFrame, key: str, n: int, seed=0) -> DataFrame:
     """The ``n`` rows with the smallest seeded digest of ``key``, ties by key.
 
-    Digests are uniform, so the ``n`` smallest lie below a prefix threshold
-    near ``n / total`` of the digest range. Rows under a threshold with some
-    head-room are kept, and the threshold doubles until at least ``n`` rows
-    pass; the exact cut then runs on about ``n`` rows instead of all of them.
+    Rows are numbered in digest order by the distributed numbering of
+    :mod:`starfold.operators.ids`, so no task sorts more than its own range.
     """
     scored = df.withColumn("_digest", seeded_digest(seed, key))
-    total = scored.count()
-    if total <= n:
-        return scored.drop("_digest")
-    space = 16 ** PREFIX_DIGITS
-    fraction = min(1.0, 1.2 * n / total + 1e-6)
-    while True:
-        bound = min(space, int(fraction * space) + 1)
-        threshold = format(bound, f"0{PREFIX_DIGITS}x") if bound < space else None
-        candidates = scored
-        if threshold is not None:
-            candidates = scored.filter(
-                F.substring("_digest", 1, PREFIX_DIGITS) < F.lit(threshold))
-        if threshold is None or candidates.count() >= n:
-            break
-        fraction = min(1.0, fraction * 2)
-    best = top_k_per_group(candidates, [], [F.asc("_digest"), F.asc(key)], n, spread_col=key)
-    return best.drop("_digest")
+    placed = assign_ids(scored, ["_digest", key], "_place", F.lit(0))
+    return placed.filter(F.col("_place") <= F.lit(n)).select(*df.columns)
 
 
 def sample_users(ratings: DataFrame, n: int = 100_000, seed=0) -> DataFrame:

@@ -118,6 +118,27 @@ def ingest_archive_day(spark: SparkSession, tables_dir: str, day=dt.date(2016, 3
                                redirects).ratings
 
 
+def run_ingest_day(spark: SparkSession, tables_dir: str, day, as_of, out_dir: str) -> str:
+    """Apply one closed archive day and write the new users, projects and ratings."""
+    day = as_date(day)
+    archive.check_period_closed(day.year, day.month, day.day, as_of)
+    events = archive.slice_period(read_table(spark, tables_dir, "archive_events"),
+                                  day.year, day.month, day.day)
+    return run_ingest(spark, ev.normalize_archive(events), tables_dir, out_dir)
+
+
+def merge_renamed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating table with the history of renamed projects folded together, chains included."""
+    repos, _, ratings, redirects = _state(spark, tables_dir)
+    return merges.regroup_ratings(ratings, merges.rename_groups(redirects, repos))
+
+
+def run_merge_renamed_history(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the rating table after folding renamed projects together."""
+    write_table(ingest.sort_ratings(merge_renamed_history(spark, tables_dir)), out_dir, "ratings")
+    return out_dir
+
+
 def rename_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded renames as (old_repo_id, new_repo_id) catalog pairs."""
     return merges.rename_id_map(read_table(spark, tables_dir, "repo_redirects"),
@@ -290,6 +311,16 @@ SELECT DISTINCT o.repo_id AS old_repo_id, n.repo_id AS new_repo_id
 FROM repo_redirects d JOIN repos o ON o.name = d.name_previous
 JOIN repos n ON n.name = d.name_updated"""
 
+MERGE_RENAMED_HISTORY_SQL = f"""
+WITH RECURSIVE m AS ({RENAME_ID_MAP_SQL}),
+link AS (SELECT old_repo_id AS a, new_repo_id AS b FROM m
+         UNION SELECT new_repo_id, old_repo_id FROM m),
+reach(a, b) AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reach r JOIN link l ON l.a = r.b),
+g AS (SELECT a AS repo_id, greatest(a, max(b)) AS group_id FROM reach GROUP BY a)
+SELECT login_id, coalesce(group_id, r.repo_id) AS repo_id,
+       CAST(bit_or(rating) AS SMALLINT) AS rating, min(created_at) AS created_at
+FROM ratings r LEFT JOIN g ON g.repo_id = r.repo_id GROUP BY 1, 2"""
+
 DAILY_REFRESH_RANKINGS_SQL = f"""WITH {ingest_ctes(NESTED_EVENTS_SQL)},
 slices AS ({all_slices_sql(end_dates=(dt.date(2016, 3, 15), dt.date(2016, 3, 31)),
                            ratings="merged", repos="counted")})

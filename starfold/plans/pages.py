@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions import text
 from starfold.operators import lookups
+from starfold.plans.rankings import DEFAULT_END, LATEST_PROJECT_RANKS_SQL, latest_project_ranks
 from starfold.sources.tables import read_table
 
 
@@ -51,6 +52,16 @@ def find_project(spark: SparkSession, tables_dir: str, name: str | None = None)
     return lookups.find_project(repos, name)
 
 
+def project_pages(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END, model_id: int = 3,
+                  limit: int = 100) -> DataFrame:
+    """The data of every project's page: thumbnail, ranks, releases and recommended projects."""
+    recommendations = read_table(spark, tables_dir, "recommendations")
+    return lookups.project_pages(
+        read_table(spark, tables_dir, "repos"), latest_project_ranks(spark, tables_dir, end_date),
+        read_table(spark, tables_dir, "releases"),
+        recommendations.filter(F.col("model_id") == F.lit(model_id)), limit)
+
+
 def readme_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored project page's first README link, at most one folder deep."""
     pages = read_table(spark, tables_dir, "repo_pages")
@@ -111,3 +122,17 @@ SELECT name, fetched_at,
   nullif(regexp_extract(html, 'href="(/[^/]+/[^/]+/blob/[^/]+/(?:[^/]+/)?(?i:readme)(?:\\.[^"]*)?)"', 1), '')
     AS readme_path
 FROM repo_pages"""
+
+PROJECT_PAGES_SQL = f"""
+WITH ranks AS ({LATEST_PROJECT_RANKS_SQL}),
+rel AS (SELECT repo_id, list(release_id ORDER BY created_at, release_id) AS ids
+        FROM releases GROUP BY repo_id),
+rec AS (SELECT repo_id, list(recommended_repo_id ORDER BY score DESC, recommended_repo_id)[1:100] AS ids
+        FROM recommendations WHERE model_id = 3 GROUP BY repo_id)
+SELECT p.repo_id, p.name,
+       'md/' || substr(md5(name), 1, 12) || CASE WHEN homepage <> '' THEN '.hp' ELSE '.readme' END
+         || '.jpg' AS thumb_path,
+       ranks.rank_all, ranks.rank_language,
+       coalesce(rel.ids, []) AS release_ids, coalesce(rec.ids, []) AS recommended_ids
+FROM repos p LEFT JOIN ranks USING (repo_id) LEFT JOIN rel USING (repo_id)
+LEFT JOIN rec USING (repo_id)"""

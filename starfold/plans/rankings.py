@@ -13,8 +13,9 @@ from starfold.functions.time import (
     DEFAULT_EPOCH, PERIOD_ALLTIME, PERIOD_MONTH, PERIOD_RECENT, PERIOD_WEEK, as_date,
     period_start)
 from starfold.operators import ranking
+from starfold.plans.catalog import REFRESH_AS_OF, REFRESH_METADATA_SQL, refresh_metadata
 from starfold.sources.sinks import replace_slice, slice_predicate
-from starfold.sources.tables import read_if_present, read_table
+from starfold.sources.tables import read_if_present, read_table, write_table
 
 DEFAULT_END = dt.date(2016, 3, 1)
 DEFAULT_END_DATES = (dt.date(2016, 2, 1), dt.date(2016, 3, 1))
@@ -153,6 +154,31 @@ def run_snapshot(spark: SparkSession, snapshot: DataFrame, language: str, period
     return out_path
 
 
+def republish_rankings(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END,
+                       as_of=REFRESH_AS_OF, limit: int = 1000,
+                       stored: DataFrame | None = None) -> DataFrame:
+    """The stored ranking table with one end date ranked anew on the refreshed catalog.
+
+    Projects leave the languages that their metadata replies no longer name.
+    Without ``stored``, the snapshots are first computed from the catalog as it stands.
+    """
+    if stored is None:
+        stored = rankings_all_slices(spark, tables_dir, limit=limit)
+    refreshed = refresh_metadata(spark, tables_dir, as_of)
+    fresh = ranking.rank_all_slices(read_table(spark, tables_dir, "ratings"), refreshed,
+                                    [end_date], limit)
+    return store_snapshots(stored, fresh, [end_date])
+
+
+def run_republish_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_dir: str,
+                           end_date=DEFAULT_END, as_of=REFRESH_AS_OF, limit: int = 1000) -> str:
+    """Write the refreshed catalog and the ranking table with the end date's snapshots replaced."""
+    write_table(refresh_metadata(spark, tables_dir, as_of), out_dir, "repos")
+    write_table(republish_rankings(spark, tables_dir, end_date, as_of, limit,
+                                   _stored_rankings(spark, stored_path)), out_dir, "rankings")
+    return out_dir
+
+
 def run_language_ranks(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Write the table of ranked languages."""
     language_ranks(spark, tables_dir).write.mode("overwrite").parquet(out_path)
@@ -275,3 +301,9 @@ CURRENT_PROJECT_RANKINGS_SQL = f"""
 WITH snaps AS ({all_slices_sql(end_dates=(dt.date(2016, 2, 29), DEFAULT_END))})
 SELECT language, period, rank, num_events, start_date, end_date
 FROM snaps WHERE repo_id = 1 AND end_date = DATE '2016-03-01'"""
+
+REPUBLISH_RANKINGS_SQL = f"""
+WITH refreshed AS ({REFRESH_METADATA_SQL}),
+old AS ({all_slices_sql()}),
+new AS ({all_slices_sql(end_dates=(DEFAULT_END,), repos="refreshed")})
+SELECT * FROM old WHERE end_date <> DATE '2016-03-01' UNION ALL SELECT * FROM new"""

@@ -7,28 +7,45 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.operators import cohorts, cooccurrence as co, sampling
-from starfold.sources.tables import read_table
+from starfold.operators import cohorts, cooccurrence as co, recommendations, sampling
+from starfold.operators.lookups import find_recommendations
+from starfold.plans import ingest
+from starfold.session import materialize
+from starfold.sources.csv import scan_recommendations_csv
+from starfold.sources.sinks import export_csv, replace_slice
+from starfold.sources.tables import read_table, write_table
 
 DEFAULT_AS_OF = dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc)
+REFRESH_AS_OF = dt.datetime(2016, 3, 31, tzinfo=dt.timezone.utc)
+EVALUATION_SPLIT = dt.datetime(2016, 2, 1, tzinfo=dt.timezone.utc)
 
 # Stored model ids: 1 all time, 2 year, 3 120 days (cohort models); 4 LLR; 6 Jaccard.
 MODEL_ALLTIME, MODEL_YEAR, MODEL_120D, MODEL_LLR, MODEL_JACCARD = 1, 2, 3, 4, 6
 
 
+COHORT_MODELS = (MODEL_ALLTIME, MODEL_YEAR, MODEL_120D)
+
+
+def cohort_rule(model_id: int, as_of=DEFAULT_AS_OF) -> cohorts.Rule:
+    """Which ratings a cohort model is built from."""
+    if model_id == MODEL_ALLTIME:
+        return cohorts.ALLTIME_RULE
+    return {MODEL_YEAR: cohorts.year_rule, MODEL_120D: cohorts.recent_rule}[model_id](as_of)
+
+
 def cohort_year(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trailing-year cohort for the yearly model (model 2)."""
-    return cohorts.cohort_year(read_table(spark, tables_dir, "ratings"), as_of)
+    return cohorts.cohort(read_table(spark, tables_dir, "ratings"), cohorts.year_rule(as_of))
 
 
 def cohort_120d(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trailing-120-day cohort for the short-term model (model 3)."""
-    return cohorts.cohort_120d(read_table(spark, tables_dir, "ratings"), as_of)
+    return cohorts.cohort(read_table(spark, tables_dir, "ratings"), cohorts.recent_rule(as_of))
 
 
 def cohort_alltime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time cohort for the all-time model (model 1)."""
-    return cohorts.cohort_alltime(read_table(spark, tables_dir, "ratings"))
+    return cohorts.cohort(read_table(spark, tables_dir, "ratings"), cohorts.ALLTIME_RULE)
 
 
 def sample_users(spark: SparkSession, tables_dir: str, n: int = 100_000, seed=0) -> DataFrame:
@@ -77,25 +94,20 @@ def recommend_jaccard(spark: SparkSession, tables_dir: str, num_repos: int = 10_
     return co.recommendations(edges, MODEL_JACCARD, co.jaccard_scorer, k, min_count)
 
 
-def cohort_edges(ratings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Edges of the three cohorts, tagged with their model id."""
-    parts = [
-        cohorts.cohort_alltime(ratings).withColumn("model_id", F.lit(MODEL_ALLTIME)),
-        cohorts.cohort_year(ratings, as_of).withColumn("model_id", F.lit(MODEL_YEAR)),
-        cohorts.cohort_120d(ratings, as_of).withColumn("model_id", F.lit(MODEL_120D)),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return co.user_item_edges(rows, ["model_id"])
+def cohort_edges(ratings: DataFrame, as_of=DEFAULT_AS_OF, models=COHORT_MODELS) -> DataFrame:
+    """Edges of the cohorts, tagged with their model id."""
+    rules = {m: cohort_rule(m, as_of) for m in models}
+    return co.user_item_edges(cohorts.cohort_members(ratings, rules), ["model_id"])
 
 
 def recommend_cohort(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                     k: int = 100, min_count: int = 5) -> DataFrame:
-    """The three cohort models by log-likelihood ratio, computed in one job.
+                     k: int = 100, min_count: int = 5, models=COHORT_MODELS) -> DataFrame:
+    """The cohort models by log-likelihood ratio, computed in one job.
 
-    The model id is a grouping key throughout, so the three cohorts share
-    every shuffle instead of running three jobs.
+    The model id is a grouping key throughout, so the cohorts share
+    every shuffle instead of running a job each.
     """
-    edges = cohort_edges(read_table(spark, tables_dir, "ratings"), as_of)
+    edges = cohort_edges(read_table(spark, tables_dir, "ratings"), as_of, models)
     return co.recommendations(edges, None, co.llr_scorer, k, min_count, ["model_id"])
 
 
@@ -118,8 +130,6 @@ def load_recommendations(spark: SparkSession, path: str, stored: DataFrame,
     Rows of other models in the file are ignored; a pair listed twice keeps
     its best score.
     """
-    from starfold.sources.csv import scan_recommendations_csv
-    from starfold.sources.sinks import replace_slice
     loaded = (scan_recommendations_csv(spark, path)
               .filter(F.col("model_id") == F.lit(model_id))
               .groupBy("model_id", "repo_id", "recommended_repo_id")
@@ -127,37 +137,94 @@ def load_recommendations(spark: SparkSession, path: str, stored: DataFrame,
     return replace_slice(stored, loaded, F.col("model_id") == F.lit(model_id))
 
 
-def store_model(stored: DataFrame, fresh: DataFrame, model_id: int) -> DataFrame:
-    """Replace one model's stored rows by a fresh result."""
-    from starfold.sources.sinks import replace_slice
-    return replace_slice(stored, fresh, F.col("model_id") == F.lit(model_id))
+def replace_models(stored: DataFrame, fresh: DataFrame, models=COHORT_MODELS) -> DataFrame:
+    """Stored recommendations with all rows of ``models`` replaced by fresh ones.
+
+    A model without fresh rows has none afterwards.
+    """
+    fresh = fresh.withColumn("model_id", F.col("model_id").cast(stored.schema["model_id"].dataType))
+    return replace_slice(stored, fresh, F.col("model_id").isin(list(models)))
 
 
 def export_model(df: DataFrame, path: str) -> str:
     """Write recommendation rows as headerless gzip CSV."""
-    from starfold.sources.sinks import export_csv
     return export_csv(df.select("model_id", "repo_id", "recommended_repo_id", "score"), path,
                       header=False, compression="gzip")
 
 
+def run_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> str:
+    """Export each cohort as headerless CSV to ``cohort-MODEL.csv``."""
+    ratings = read_table(spark, tables_dir, "ratings")
+    for model in COHORT_MODELS:
+        export_csv(cohorts.cohort(ratings, cohort_rule(model, as_of)), f"{out_dir}/cohort-{model}.csv")
+    return out_dir
+
+
+def run_models(spark: SparkSession, fresh: DataFrame, models, stored_dir: str, out_dir: str) -> str:
+    """Store and export recommender models.
+
+    Each of ``models`` goes to ``model-MODEL.csv``, and the recommendation
+    table's new version, with their stored rows replaced, to ``out_dir``.
+    """
+    fresh = materialize(fresh, "models")
+    for model in models:
+        export_model(fresh.filter(F.col("model_id") == F.lit(model)), f"{out_dir}/model-{model}.csv")
+    stored = read_table(spark, stored_dir, "recommendations")
+    write_table(replace_models(stored, fresh, models), out_dir, "recommendations")
+    return out_dir
+
+
+def refresh_recommendations(spark: SparkSession, tables_dir: str, as_of=REFRESH_AS_OF) -> DataFrame:
+    """Stored recommendations with the cohort models rebuilt after ingesting the archive."""
+    updated = materialize(ingest.ingest_archive_batch(spark, tables_dir), "updated-ratings")
+    fresh = co.recommendations(cohort_edges(updated, as_of), None, co.llr_scorer,
+                               group_cols=["model_id"])
+    return replace_models(read_table(spark, tables_dir, "recommendations"), fresh)
+
+
+def run_refresh_recommendations(spark: SparkSession, tables_dir: str, out_dir: str,
+                                as_of=REFRESH_AS_OF) -> str:
+    """Write the ingested tables, the cohorts, the new models and the recommendation table."""
+    ingest.run_ingest(spark, ingest.archive_events(spark, tables_dir), tables_dir, out_dir)
+    run_cohorts(spark, out_dir, out_dir, as_of)
+    return run_models(spark, recommend_cohort(spark, out_dir, as_of), COHORT_MODELS, tables_dir,
+                      out_dir)
+
+
+def evaluate_recommenders(spark: SparkSession, tables_dir: str, split=EVALUATION_SPLIT) -> DataFrame:
+    """How many of the users' ratings since ``split`` each stored model foretells."""
+    return recommendations.hit_rates(read_table(spark, tables_dir, "ratings"),
+                                     read_table(spark, tables_dir, "recommendations"), split)
+
+
+def recommend_to_users(spark: SparkSession, tables_dir: str, model_id: int = MODEL_120D,
+                       limit: int = 20) -> DataFrame:
+    """Projects for every user, from the stored neighbours of those the user has rated."""
+    stored = read_table(spark, tables_dir, "recommendations")
+    return recommendations.for_users(read_table(spark, tables_dir, "ratings"),
+                                     stored.filter(F.col("model_id") == F.lit(model_id)), limit)
+
+
 def project_neighbours(spark: SparkSession, tables_dir: str, model_id: int = MODEL_120D,
                        repo_id: int = 1, limit: int | None = 100,
-                       recommendations: DataFrame | None = None) -> DataFrame:
+                       stored: DataFrame | None = None) -> DataFrame:
     """One project's recommended projects with details, best first."""
-    from starfold.operators.lookups import find_recommendations
-    if recommendations is None:
-        recommendations = recommend_cohort(spark, tables_dir)
+    if stored is None:
+        sampled = {MODEL_LLR: recommend_llr, MODEL_JACCARD: recommend_jaccard}
+        stored = (sampled[model_id](spark, tables_dir) if model_id in sampled
+                           else recommend_cohort(spark, tables_dir, models=(model_id,)))
     repos = read_table(spark, tables_dir, "repos")
-    return find_recommendations(recommendations, repos, model_id, repo_id, limit)
+    return find_recommendations(stored, repos, model_id, repo_id, limit)
 
 
 # ---------------------------------------------------------------- results stated in SQL
 
-def _cohort_sql(since: str | None, min_project: int, min_user: int, max_user: int | None) -> str:
+def _cohort_sql(since: str | None, min_project: int, min_user: int, max_user: int | None,
+                ratings: str = "ratings") -> str:
     where = f"WHERE created_at >= TIMESTAMPTZ '{since}'" if since else ""
     hi = f" AND count(*) <= {max_user}" if max_user else ""
     return f"""
-WITH w AS (SELECT * FROM ratings {where}),
+WITH w AS (SELECT * FROM {ratings} {where}),
 p AS (SELECT repo_id FROM w GROUP BY repo_id HAVING count(*) >= {min_project}),
 u AS (SELECT login_id FROM w GROUP BY login_id HAVING count(*) >= {min_user}{hi})
 SELECT login_id, repo_id, rating, CAST(epoch(created_at) AS BIGINT) AS created_at
@@ -232,11 +299,15 @@ RECOMMEND_LLR_SQL = SCORE_MACRO + _recommend_sql(
 RECOMMEND_JACCARD_SQL = SCORE_MACRO + _recommend_sql(
     SAMPLED_EDGES_SQL, "n_ab / (n_a + n_b - n_ab)", "n_ab / (n_a + n_b - n_ab)", "6")
 
-COHORT_EDGES_SQL = f"""
+def _cohort_edges_sql(alltime: str, year: str, recent: str) -> str:
+    return f"""
 SELECT DISTINCT model_id, login_id, repo_id FROM (
-  SELECT 1 AS model_id, * FROM ({COHORT_ALLTIME_SQL})
-  UNION ALL SELECT 2, * FROM ({COHORT_YEAR_SQL})
-  UNION ALL SELECT 3, * FROM ({COHORT_120D_SQL}))"""
+  SELECT 1 AS model_id, * FROM ({alltime})
+  UNION ALL SELECT 2, * FROM ({year})
+  UNION ALL SELECT 3, * FROM ({recent}))"""
+
+
+COHORT_EDGES_SQL = _cohort_edges_sql(COHORT_ALLTIME_SQL, COHORT_YEAR_SQL, COHORT_120D_SQL)
 
 RECOMMEND_COHORT_SQL = SCORE_MACRO + _recommend_sql(
     COHORT_EDGES_SQL, "1.0 - 1.0 / (1.0 + g)", "g", "model_id", "model_id")
@@ -248,3 +319,38 @@ SELECT CAST(row_number() OVER (ORDER BY m.score DESC, m.recommended_repo_id) AS
        m.recommended_repo_id, m.score, p.name, p.language, p.description
 FROM mine m LEFT JOIN repos p ON p.repo_id = m.recommended_repo_id
 ORDER BY m.score DESC, m.recommended_repo_id LIMIT 100"""
+
+_REFRESHED_EDGES_SQL = _cohort_edges_sql(
+    _cohort_sql(None, 100, 50, 1000, "merged"),
+    _cohort_sql("2015-03-31 00:00:00+00", 50, 15, None, "merged"),
+    _cohort_sql("2015-12-02 00:00:00+00", 25, 11, None, "merged"))
+
+REFRESH_RECOMMENDATIONS_SQL = SCORE_MACRO + f"""
+WITH {ingest.ingest_ctes(ingest.NESTED_EVENTS_SQL)},
+fresh AS ({_recommend_sql(_REFRESHED_EDGES_SQL, "1.0 - 1.0 / (1.0 + g)", "g", "model_id", "model_id")})
+SELECT model_id, repo_id, recommended_repo_id, score FROM recommendations WHERE model_id NOT IN (1, 2, 3)
+UNION ALL SELECT * FROM fresh"""
+
+EVALUATE_RECOMMENDERS_SQL = """
+WITH known AS (SELECT * FROM ratings WHERE created_at < TIMESTAMPTZ '2016-02-01 00:00:00+00'),
+later AS (SELECT * FROM ratings WHERE created_at >= TIMESTAMPTZ '2016-02-01 00:00:00+00'
+            AND login_id IN (SELECT login_id FROM known)),
+led AS (SELECT DISTINCT s.model_id, k.login_id, s.recommended_repo_id AS repo_id
+        FROM known k JOIN recommendations s USING (repo_id)),
+hits AS (SELECT model_id, count(*) AS n FROM later JOIN led USING (login_id, repo_id) GROUP BY model_id)
+SELECT m.model_id, t.n AS num_ratings, coalesce(h.n, 0) AS num_hits,
+       CASE WHEN t.n > 0 THEN coalesce(h.n, 0) / t.n END AS hit_rate
+FROM (SELECT DISTINCT model_id FROM recommendations) m LEFT JOIN hits h USING (model_id),
+     (SELECT count(*) AS n FROM later) t"""
+
+RECOMMEND_TO_USERS_SQL = """
+WITH scored AS (
+  SELECT r.login_id, s.recommended_repo_id AS repo_id, sum(s.score) AS score
+  FROM (SELECT DISTINCT login_id, repo_id FROM ratings) r JOIN recommendations s USING (repo_id)
+  WHERE s.model_id = 3 GROUP BY ALL),
+unrated AS (SELECT * FROM scored c WHERE NOT EXISTS (
+  SELECT 1 FROM ratings r WHERE r.login_id = c.login_id AND r.repo_id = c.repo_id)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY login_id
+                       ORDER BY round(score, 6) DESC, repo_id) AS position FROM unrated)
+SELECT login_id, repo_id, CAST(position AS INTEGER) AS position, score FROM placed
+WHERE position <= 20"""

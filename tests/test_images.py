@@ -97,6 +97,15 @@ def test_compression_ratio_matches_plain_python(spark, sf001, images):
 def test_thumbnails_keep_channels_and_sizes(spark, sf001, images):
     got = media.image_thumbnails(spark, sf001).collect()
     assert len(got) == 2 * len(images)
+    source = {row["path"]: row["image"] for row in images}
     for r in got:
-        assert len(r.data) == r.width * r.height * r.nChannels
         assert (r.width, r.height) in ((150, 225), (400, 600))
+        img, c = source[r.path], r.nChannels
+        assert len(r.data) == r.width * r.height * c
+        for y, x in ((0, 0), (r.height // 3, r.width // 2), (r.height - 1, r.width - 1)):
+            pixel = bytes(r.data[(y * r.width + x) * c:][:c])
+            if y >= r.scaled_height:
+                assert pixel == b"\xff" * c
+                continue
+            at = (y * img["height"] // r.scaled_height) * img["width"] + x * img["width"] // r.width
+            assert pixel == bytes(img["data"][at * c:][:c])

@@ -18,6 +18,14 @@ CASES = {
     "ranking_report": (rankings.ranking_report, rankings.RANKING_REPORT_SQL),
     "current_project_rankings": (rankings.current_project_rankings,
                                  rankings.CURRENT_PROJECT_RANKINGS_SQL),
+    "republish_rankings": (rankings.republish_rankings, rankings.REPUBLISH_RANKINGS_SQL),
+    "refresh_recommendations": (recommend.refresh_recommendations,
+                                recommend.REFRESH_RECOMMENDATIONS_SQL),
+    "evaluate_recommenders": (recommend.evaluate_recommenders,
+                              recommend.EVALUATE_RECOMMENDERS_SQL),
+    "recommend_to_users": (recommend.recommend_to_users, recommend.RECOMMEND_TO_USERS_SQL),
+    "merge_renamed_history": (ingest.merge_renamed_history, ingest.MERGE_RENAMED_HISTORY_SQL),
+    "project_pages": (pages.project_pages, pages.PROJECT_PAGES_SQL),
     "cohort_year": (recommend.cohort_year, recommend.COHORT_YEAR_SQL),
     "cohort_120d": (recommend.cohort_120d, recommend.COHORT_120D_SQL),
     "cohort_alltime": (recommend.cohort_alltime, recommend.COHORT_ALLTIME_SQL),
@@ -67,7 +75,9 @@ CASES = {
 
 NONEMPTY = {"rankings_recent", "rankings_all_slices", "cooccurrence_counts", "recommend_llr",
             "recommend_jaccard", "recommend_cohort", "ingest_archive_batch",
-            "daily_refresh_rankings", "refresh_metadata", "backfill_homepages"}
+            "daily_refresh_rankings", "refresh_metadata", "backfill_homepages",
+            "republish_rankings", "refresh_recommendations", "evaluate_recommenders",
+            "recommend_to_users", "merge_renamed_history", "project_pages"}
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +101,8 @@ def test_matches_sql(spark, sf001, con_sf001, name):
 @pytest.mark.parametrize("name", ["rankings_all_slices", "ingest_archive_batch",
                                   "ingest_legacy_batch", "classify_api_responses",
                                   "refresh_metadata", "merge_releases", "recommend_cohort",
-                                  "normalize_legacy_archive", "readme_urls"])
+                                  "normalize_legacy_archive", "readme_urls", "recommend_to_users",
+                                  "evaluate_recommenders", "merge_renamed_history"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, con_odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), con_odd, sql)

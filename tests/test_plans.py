@@ -6,6 +6,7 @@ import io
 import pytest
 
 from starfold.plans import catalog, ingest, media, rankings, recommend
+from starfold.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -26,6 +27,17 @@ def test_no_python_and_no_cartesian_product(spark, sf0001, fn):
     assert "EvalPython" not in text and "MapInPandas" not in text
 
 
+def test_ingestion_reads_the_archive_once(spark, sf0001):
+    # The only read reduces the events and writes them; the plan starts from what was written.
+    text = plan(ingest.ingest_archive_batch(spark, sf0001))
+    assert "archive_events.parquet" not in text and "pairs-" in text
+
+
+def test_cohort_models_read_ratings_three_times(spark, sf0001):
+    edges = recommend.cohort_edges(read_table(spark, sf0001, "ratings"))
+    assert plan(edges).count("FileScan") == 3
+
+
 def test_window_filter_reaches_the_scan(spark, sf0001):
     text = plan(rankings.rankings_recent(spark, sf0001))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in text

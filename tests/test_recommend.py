@@ -1,5 +1,6 @@
 """Co-occurrence against brute force, including the chunked path for heavy users."""
 
+import hashlib
 import itertools
 import math
 import random
@@ -9,6 +10,7 @@ import pytest
 
 from starfold.operators import cooccurrence as co
 from starfold.operators import sampling
+from starfold.sources.tables import read_table
 
 
 def edge_rows(seed=7, users=40, items=30, heavy=25):
@@ -67,7 +69,6 @@ def test_top_neighbours_cut_and_order(spark):
 
 
 def test_smallest_digest_sample_matches_sorting(spark):
-    import hashlib
     users = spark.createDataFrame([(i, 1) for i in range(500)], "login_id long, num_ratings long")
     got = sampling.smallest_by_digest(users, "login_id", 37, seed=4).collect()
     want = sorted(range(500), key=lambda i: (hashlib.md5(f"4:{i}".encode()).hexdigest(), i))[:37]
@@ -76,6 +77,15 @@ def test_smallest_digest_sample_matches_sorting(spark):
     assert everyone == 500
 
 
+def test_sample_smaller_than_the_users_of_the_ratings(spark, sf0001):
+    ratings = read_table(spark, sf0001, "ratings")
+    counts = Counter(r.login_id for r in ratings.select("login_id").collect())
+    assert len(counts) > 50
+    want = sorted(counts, key=lambda i: (hashlib.md5(f"0:{i}".encode()).hexdigest(), i))[:50]
+    got = {r.login_id: r.num_ratings for r in sampling.sample_users(ratings, 50).collect()}
+    assert got == {i: counts[i] for i in want}
+
+
 def brute_llr(rows, k, min_count):
     by_user = {}
     for u, i in rows:

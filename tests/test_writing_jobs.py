@@ -2,10 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from starfold.plans import catalog, rankings
+from starfold.plans import catalog, ingest, rankings, recommend
+from starfold.sources.csv import scan_ratings_csv, scan_recommendations_csv
+from starfold.sources.tables import read_table, write_table
 from tests.oracle import rows_of_spark
 
 
@@ -34,3 +38,48 @@ def test_language_table_and_homepages_are_written(spark, sf0001, scratch):
     out = catalog.run_backfill_homepages(spark, sf0001, os.path.join(scratch, "tables"))
     written = spark.read.parquet(os.path.join(out, "repos.parquet"))
     same(written.select("repo_id", "homepage"), catalog.backfill_homepages(spark, sf0001))
+
+
+def test_closed_day_is_written_and_an_open_one_is_refused(spark, sf0001, scratch):
+    out = os.path.join(scratch, "day")
+    with pytest.raises(ValueError):
+        ingest.run_ingest_day(spark, sf0001, dt.date(2016, 3, 31), dt.date(2016, 3, 31), out)
+    assert not os.path.exists(out)
+    ingest.run_ingest_day(spark, sf0001, dt.date(2016, 3, 15), dt.date(2016, 3, 31), out)
+    same(read_table(spark, out, "ratings"), ingest.ingest_archive_day(spark, sf0001))
+
+
+def test_models_and_cohorts_are_written(spark, sf001, scratch):
+    out = os.path.join(scratch, "models")
+    recommend.run_refresh_recommendations(spark, sf001, out)
+    written = read_table(spark, out, "recommendations")
+    same(written, recommend.refresh_recommendations(spark, sf001))
+    for model in recommend.COHORT_MODELS:
+        exported = scan_recommendations_csv(spark, f"{out}/model-{model}.csv")
+        assert exported.count() == written.filter(F.col("model_id") == model).count()
+    same(scan_ratings_csv(spark, f"{out}/cohort-2.csv"),
+         recommend.cohort_year(spark, out, recommend.REFRESH_AS_OF))
+
+
+def test_rankings_leave_languages_a_project_has_left(spark, sf0001, scratch):
+    stored = os.path.join(scratch, "stored")
+    rankings.run_rankings(spark, sf0001, os.path.join(scratch, "none"), stored)
+    out = rankings.run_republish_rankings(spark, sf0001, stored, os.path.join(scratch, "new"))
+    same(read_table(spark, out, "rankings"), rankings.republish_rankings(spark, sf0001))
+    same(read_table(spark, out, "repos"), catalog.refresh_metadata(spark, sf0001))
+
+
+def test_refreshed_catalog_stays_as_it_is_when_refreshed_again(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    shutil.copytree(sf0001, tables, ignore=shutil.ignore_patterns(
+        "repos.parquet", "releases.parquet", "repo_tasks.parquet"))
+    some = read_table(spark, sf0001, "repos").orderBy("repo_id").limit(20).select(
+        "name", F.lit("https://example.org/").alias("homepage"), F.lit("Rust").alias("language"))
+    some = spark.createDataFrame(some.collect(), some.schema)
+    out = catalog.run_refresh_catalog(spark, sf0001, some, os.path.join(scratch, "new"))
+    once = read_table(spark, out, "repos")
+    named = once.join(some.select("name"), "name", "left_semi")
+    assert {(r.homepage, r.language) for r in named.collect()} == {("https://example.org/", "Rust")}
+    for name in ("repos", "releases", "repo_tasks"):
+        write_table(read_table(spark, out, name), tables, name)
+    same(catalog.refresh_catalog(spark, tables, some), once)
