@@ -70,12 +70,14 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     best = top_k_per_group(
         leaves.withColumn("_mean", F.col("total") / F.col("depth")), ["tree_id"],
         [F.col("_mean").desc(), F.col("message_id")], branches, "message_id")
-    path = best.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", "depth")
+    path = materialize(best.select(
+        "tree_id", F.col("message_id").alias("leaf_id"), "message_id", "depth"), "paths")
     for step, level in enumerate(levels[:-1]):
         up = level.filter("up is not null").select("tree_id", "message_id", "up")
-        path = path.unionByName(path.join(up, ["tree_id", "message_id"]).select(
+        # Each step reads the paths twice; written once, they keep the plan from doubling.
+        path = materialize(path.unionByName(path.join(up, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("up").alias("message_id"),
-            (F.col("depth") - 2 ** step).alias("depth")))
+            (F.col("depth") - 2 ** step).alias("depth"))), "paths")
     return path
 
 
