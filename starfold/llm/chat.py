@@ -33,26 +33,31 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\p"), F.lit("|")), F.lit("\\s"), F.lit("\\"))
 
 
-def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """Tables of each message's ancestor 1, 2, 4, ... steps up, with the sums on the way there.
+def _ancestors(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of each message's ancestor 1, 2, 4, ... steps up, and the sums from each message to its root.
 
-    The last table has no ancestors left, except below messages that answer
-    each other in a circle; the number of tables is bounded so that those end too.
+    A message leaves the first tables when it has no ancestor that far up.
+    Messages that answer each other in a circle, and those below them, never
+    do; the number of tables is bounded so that the search ends for them too.
     """
-    levels = [materialize(messages.select(
+    known = materialize(messages.select(
         "tree_id", "message_id", F.col("parent_id").alias("up"),
-        F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).alias("depth")), "replies")]
-    for _ in range(levels[0].count().bit_length()):
+        F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).alias("depth")), "replies")
+    levels, rooted = [known.filter("up is not null")], known.filter("up is null")
+    for _ in range(known.count().bit_length()):
         last = levels[-1]
-        if last.filter("up is not null").isEmpty():
+        if last.isEmpty():
             break
-        above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"),
-                            F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        levels.append(materialize(last.join(above, ["tree_id", "up"], "left").select(
+        above = rooted.unionByName(last).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"),
+            F.col("total").alias("_total"), F.col("depth").alias("_depth"))
+        further = materialize(last.join(above, ["tree_id", "up"], "left").select(
             "tree_id", "message_id", F.col("_up").alias("up"),
             (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "replies"))
-    return levels
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "replies")
+        levels.append(further.filter("up is not null"))
+        rooted = rooted.unionByName(further.filter("up is null"))
+    return levels, rooted
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -64,20 +69,20 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message whose parent is absent is a root; null scores count as 0;
     messages that only a circle of replies leads to are on no path.
     """
-    levels = _ancestors(messages)
+    levels, rooted = _ancestors(messages)
     answered = levels[0].select("tree_id", F.col("up").alias("message_id")).distinct()
-    leaves = levels[-1].filter("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    leaves = rooted.join(answered, ["tree_id", "message_id"], "left_anti")
     best = top_k_per_group(
         leaves.withColumn("_mean", F.col("total") / F.col("depth")), ["tree_id"],
         [F.col("_mean").desc(), F.col("message_id")], branches, "message_id")
     path = materialize(best.select(
         "tree_id", F.col("message_id").alias("leaf_id"), "message_id", "depth"), "paths")
     for step, level in enumerate(levels[:-1]):
-        up = level.filter("up is not null").select("tree_id", "message_id", "up")
-        # Each step reads the paths twice; written once, they keep the plan from doubling.
-        path = materialize(path.unionByName(path.join(up, ["tree_id", "message_id"]).select(
+        up = level.select("tree_id", "message_id", "up")
+        # Only the new part of the paths is written; the plan reads every part once.
+        path = path.unionByName(materialize(path.join(up, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("up").alias("message_id"),
-            (F.col("depth") - 2 ** step).alias("depth"))), "paths")
+            (F.col("depth") - 2 ** step).alias("depth")), "paths"))
     return path
 
 
