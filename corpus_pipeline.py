@@ -13,7 +13,7 @@ from starfold.llm.jaccard_join import drop_near_duplicates
 from starfold.llm.mixing import mix_sources
 from starfold.llm.packing import pack_documents
 from starfold.llm.toxicity import drop_toxic
-from starfold.session import materialize
+from starfold.session import new_work_dir, temporary_tables
 from starfold.sources.tables import read_table
 
 STAGES = [
@@ -29,5 +29,8 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder and return the packed pieces."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name)
+        path = new_work_dir(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -13,7 +13,7 @@ from starfold.operators import ingest, merges, ranking
 from starfold.plans.rankings import all_slices_sql
 from starfold.sources import archive
 from starfold.sources.sinks import export_csv
-from starfold.session import materialize
+from starfold.session import materialize, temporary_tables
 from starfold.sources.tables import read_table, write_table
 
 DEFAULT_AS_OF = dt.date(2016, 3, 31)
@@ -135,7 +135,8 @@ def merge_renamed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_merge_renamed_history(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the rating table after folding renamed projects together."""
-    write_table(ingest.sort_ratings(merge_renamed_history(spark, tables_dir)), out_dir, "ratings")
+    with temporary_tables(spark):
+        write_table(ingest.sort_ratings(merge_renamed_history(spark, tables_dir)), out_dir, "ratings")
     return out_dir
 
 
@@ -169,11 +170,12 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
     ordered by time and project.
     """
     repos, logins, ratings, redirects = _state(spark, state_dir)
-    result = ingest.ingest_batch(events, repos, logins, ratings, redirects,
-                                 materialize_batch=True)
-    write_table(result.logins, out_dir, "logins")
-    write_table(result.repos, out_dir, "repos")
-    write_table(ingest.sort_ratings(result.ratings), out_dir, "ratings")
+    with temporary_tables(spark):
+        result = ingest.ingest_batch(events, repos, logins, ratings, redirects,
+                                     materialize_batch=True)
+        write_table(result.logins, out_dir, "logins")
+        write_table(result.repos, out_dir, "repos")
+        write_table(ingest.sort_ratings(result.ratings), out_dir, "ratings")
     write_table(redirects, out_dir, "repo_redirects")
     return out_dir
 

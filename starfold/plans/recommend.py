@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starfold.operators import cohorts, cooccurrence as co, recommendations, sampling
 from starfold.operators.lookups import find_recommendations
 from starfold.plans import ingest
-from starfold.session import materialize
+from starfold.session import materialize, temporary_tables
 from starfold.sources.csv import scan_recommendations_csv
 from starfold.sources.sinks import export_csv, replace_slice
 from starfold.sources.tables import read_table, write_table
@@ -166,11 +166,12 @@ def run_models(spark: SparkSession, fresh: DataFrame, models, stored_dir: str, o
     Each of ``models`` goes to ``model-MODEL.csv``, and the recommendation
     table's new version, with their stored rows replaced, to ``out_dir``.
     """
-    fresh = materialize(fresh, "models")
-    for model in models:
-        export_model(fresh.filter(F.col("model_id") == F.lit(model)), f"{out_dir}/model-{model}.csv")
-    stored = read_table(spark, stored_dir, "recommendations")
-    write_table(replace_models(stored, fresh, models), out_dir, "recommendations")
+    with temporary_tables(spark):
+        fresh = materialize(fresh, "models")
+        for model in models:
+            export_model(fresh.filter(F.col("model_id") == F.lit(model)), f"{out_dir}/model-{model}.csv")
+        stored = read_table(spark, stored_dir, "recommendations")
+        write_table(replace_models(stored, fresh, models), out_dir, "recommendations")
     return out_dir
 
 
@@ -187,8 +188,9 @@ def run_refresh_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
     """Write the ingested tables, the cohorts, the new models and the recommendation table."""
     ingest.run_ingest(spark, ingest.archive_events(spark, tables_dir), tables_dir, out_dir)
     run_cohorts(spark, out_dir, out_dir, as_of)
-    return run_models(spark, recommend_cohort(spark, out_dir, as_of), COHORT_MODELS, tables_dir,
-                      out_dir)
+    with temporary_tables(spark):
+        return run_models(spark, recommend_cohort(spark, out_dir, as_of), COHORT_MODELS, tables_dir,
+                          out_dir)
 
 
 def evaluate_recommenders(spark: SparkSession, tables_dir: str, split=EVALUATION_SPLIT) -> DataFrame:

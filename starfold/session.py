@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Folders that materialize() has made within the innermost temporary_tables() block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(app_name: str = "starfold", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -68,5 +74,26 @@ def materialize(df, purpose: str):
     recomputing them, which keeps nondeterministic steps fixed.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediates that :func:`materialize` writes within the block when it ends.
+
+    For jobs that write their result inside the block: DataFrames that
+    still read an intermediate can't be used afterwards.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -29,6 +29,7 @@ from starfold import schemas
 from starfold.functions.time import utc_day
 from starfold.operators import events as ev
 from starfold.operators import ingest
+from starfold.session import temporary_tables
 from starfold.sources.files import stream_location
 from starfold.sources.tables import read_if_present, read_table
 
@@ -115,13 +116,14 @@ def close_days(spark: SparkSession, state_root: str, initial_dir: str,
         return False
     tables = state_tables(spark, state_root, initial_dir, seq)
     events = todo.select(F.col("day").alias("batch"), "type", "repo", "login", "created_at")
-    result = ingest.ingest_batches(events, tables["repos"], tables["logins"], tables["ratings"],
-                                   tables["repo_redirects"], materialize_batch=True)
     nxt = seq + 1
-    (ingest.sort_ratings(result.inserted).write.mode("overwrite")
-     .parquet(f"{state_root}/ratings/seq={nxt}"))
-    result.new_logins.write.mode("overwrite").parquet(f"{state_root}/logins/seq={nxt}")
-    result.repos.write.mode("overwrite").parquet(f"{state_root}/repos/seq={nxt}")
+    with temporary_tables(spark):
+        result = ingest.ingest_batches(events, tables["repos"], tables["logins"], tables["ratings"],
+                                       tables["repo_redirects"], materialize_batch=True)
+        (ingest.sort_ratings(result.inserted).write.mode("overwrite")
+         .parquet(f"{state_root}/ratings/seq={nxt}"))
+        result.new_logins.write.mode("overwrite").parquet(f"{state_root}/logins/seq={nxt}")
+        result.repos.write.mode("overwrite").parquet(f"{state_root}/repos/seq={nxt}")
     marker = spark.createDataFrame([(nxt, through_day or last_day, newest_batch)], APPLIED_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
     return True
