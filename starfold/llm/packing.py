@@ -11,8 +11,10 @@ capacity.
 from __future__ import annotations
 
 import base64
+import functools
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +31,37 @@ SMALLEST_CUT = 32  # shorter remainders are not cut again
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The split pattern backtracks over white space and overflows on about a million characters of it.
+LONG_SPACE = 100_000
+_SPACE = r"[^\S\x1c-\x1f]"  # what the split pattern takes as white space
+_LONG_SPACES = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
 _TASK_SHIFT = 33
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-def load_encoder(ranks: bytes) -> tiktoken.Encoding:
+def load_encoder(ranks: bytes) -> Callable[[str], list[int]]:
     """The tokenizer of a rank file; strings of special tokens are ordinary text to it."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+
+    @functools.cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        split = encoding(SPLIT_PATTERN)
+        if len(text) < LONG_SPACE:
+            return split.encode_ordinary(text)
+        ids, done = [], 0
+        for run in _LONG_SPACES.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last character goes with the next word
+            ids += split.encode_ordinary(text[done:run.start()])
+            ids += encoding(r"\s+").encode_ordinary(text[run.start():end])
+            done = end
+        return ids + split.encode_ordinary(text[done:])
+
+    return encode
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -100,7 +123,7 @@ def pack(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks)
+        encode = load_encoder(ranks)
         packer = _Packer(TaskContext.get().partitionId() << _TASK_SHIFT, capacity)
         names = [field.split()[0] for field in SCHEMA.split(", ")]
 
@@ -113,7 +136,7 @@ def pack(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFr
         rows: list[tuple] = []
         for chunk in batches:
             for doc_id, text in zip(chunk.column(0).to_pylist(), chunk.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_TEXT], "<u4")
                 start = 0
                 for length, size_class in cut_lengths(len(ids), capacity):
                     rows.extend(packer.add((doc_id, start, ids[start:start + length], len(ids)), size_class))

@@ -64,6 +64,19 @@ def test_packed_pieces_restore_the_token_ids(odd_documents, odd_rows, no_documen
     assert packing.pack(no_documents, packing.rank_file()).count() == 0
 
 
+def test_long_white_space_is_packed(spark):
+    # Made-up texts with more white space than the split pattern can take at once.
+    many, mixed = 1_200_000, " \n\t\u3000\x85" * 30_000
+    texts = ["a" + " " * many + "b <|endoftext|>", "\n" * many, f"it's{mixed}\x1c{mixed}\n7", f"{mixed} x {mixed}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(documents, packing.rank_file()).orderBy("doc_id", "start").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(p.ids for p in pieces if p.doc_id == doc_id), "<u4")
+        assert np.array_equal(ids, [*tokenizer.encode(text, add_special_tokens=False).ids, 0])
+
+
 @pytest.mark.parametrize("tokens", [1, 33, 341, 342, 700, 1023, 1024, 5000])
 def test_cut_pieces_fit_their_class(tokens):
     pieces = packing.cut_lengths(tokens)
