@@ -7,7 +7,7 @@ bisected until the weights meet a target entropy or a limit on repetition.
 The largest source is shown once and sets the token budget, so no document
 is lost; smaller sources are shown several times. Every time through a source
 deals its blocks of documents in a new order, and the last time stops where
-the source's budget is used up.
+the source's budget is used up. All sources are spread evenly over the stream.
 """
 
 from __future__ import annotations
@@ -71,8 +71,10 @@ def mix(documents: DataFrame, tokens: Column, entropy: float | None = None,
     """Repeat documents so that the sources reach their temperature weights.
 
     Returns the rows of ``documents``, each at least once, with ``epoch`` (0
-    for a row's first showing) and ``block_order``: sorted by the two, the
-    rows are the mixed stream. ``documents`` has doc_id and source.
+    for a row's first showing), ``block_order``, by which an epoch deals its
+    blocks, and ``_position``, from 0 to about 1 within all showings of the
+    source. Sorted by position, every stretch of the stream has the target
+    weights. ``documents`` has doc_id and source.
 
     Rows without a source form a source of their own; a source without tokens
     is shown once. Rows equal in source and doc_id are repeated alike.
@@ -96,7 +98,7 @@ def mix(documents: DataFrame, tokens: Column, entropy: float | None = None,
     repeats = F.when(F.col("total") > 0,
                      F.pow(F.lit(float(largest)) / F.col("total"), F.lit(1.0 - exponent))).otherwise(1.0)
     budgets = totals.withColumn("_repeats", repeats).select(
-        "_source", F.floor("_repeats").cast("int").alias("_full"),
+        "_source", "_repeats", F.floor("_repeats").cast("int").alias("_full"),
         ((F.col("_repeats") - F.floor("_repeats")) * F.col("total")).alias("_rest"))
 
     # Where the last, partial epoch of each source ends: first the block, then the row in it.
@@ -115,24 +117,28 @@ def mix(documents: DataFrame, tokens: Column, entropy: float | None = None,
                                     F.max(F.when(F.col("_used") <= F.col("_left"), F.col("_key")))
                                     .alias("_cut_key")))
     plan = materialize(budgets.join(cuts, "_source", "left").select(
-        F.col("_source"), "_full", "_cut", "_cut_key"), "mixing-plan")
+        F.col("_source"), "_repeats", "_full", "_cut", "_cut_key"), "mixing-plan")
 
     again = (order("_full") < F.col("_cut")) | (
         (order("_full") == F.col("_cut")) & (F.col("_key") <= F.col("_cut_key")))
     shown = F.col("_full") + F.when(again, 1).otherwise(0)
+    # A block's rows spread over a block's width, so that blocks of all sources interleave.
+    within = F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(2 ** 20)) / 2 ** 20
+    place = F.col("block_order") / 2.0 ** 64 + 0.5 + within / BLOCKS
     return (keyed.join(plan, "_source")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), shown - 1)))
             .withColumn("block_order", order("epoch"))
-            .select(*documents.columns, "epoch", "block_order"))
+            .withColumn("_position", (F.col("epoch") + place) / F.col("_repeats"))
+            .select(*documents.columns, "epoch", "block_order", "_position"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents repeated so that small sources weigh more, each shown at most about twice."""
-    return mix(documents, token_count(F.col("text"))).select(documents.columns)
+    """The mixed stream in its order: small sources weigh more, each shown at most about twice."""
+    return mix(documents, token_count(F.col("text"))).orderBy("_position").select(documents.columns)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mixed stream of all documents: which document is shown when, and how many tokens it has."""
     documents = read_table(spark, tables_dir, "documents").select(
         "doc_id", "source", token_count(F.col("text")).alias("n_tokens"))
-    return mix(documents, F.col("n_tokens"))
+    return mix(documents, F.col("n_tokens")).drop("_position")

@@ -1,7 +1,9 @@
 """Sharding, mixing, packing, language, toxicity, chat formatting and vector search."""
 
+import glob
 import math
 import os
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -44,6 +46,21 @@ def test_mixture_keeps_all_and_meets_its_limit(spark, no_documents):
     assert mixing.mix(no_documents, F.lit(1).cast("long")).count() == 0
 
 
+def test_mixed_stream_has_its_weights_throughout(spark):
+    rows = [(i, "a" if i < 8000 else "b", "ash birch") for i in range(10000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    path = tempfile.mkdtemp(prefix="starfold-mixed-") + "/mixed"
+    mixing.mix_sources(spark, docs, "").write.parquet(path)
+    stream = [r for file in sorted(glob.glob(path + "/part-*")) for r in spark.read.parquet(file).collect()]
+    assert {r.doc_id for r in stream} == set(range(10000)) and len(stream) > 11000
+    share = sum(r.source == "b" for r in stream) / len(stream)
+    tenth = len(stream) // 10
+    for at in range(0, 10 * tenth, tenth):
+        assert abs(sum(r.source == "b" for r in stream[at:at + tenth]) / tenth - share) < 0.08
+    beside = sum(x.doc_id == y.doc_id for x, y in zip(stream, stream[1:]))
+    assert beside < 5
+
+
 def test_packed_pieces_restore_the_token_ids(odd_documents, odd_rows, no_documents):
     pieces = packing.pack(odd_documents, packing.rank_file()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
