@@ -57,18 +57,21 @@ def normalize_homepage(homepage) -> Column:
     return F.when(F.length(prefixed) >= 250, F.lit("")).otherwise(prefixed)
 
 
-# A web address starts with a scheme or 'www.' and has no white space, bracket or
-# parenthesis, except for a parenthesised word at its end. It doesn't end in
-# punctuation other than '/'. White space and punctuation are those of Unicode.
-_ADDRESS_START = r"(?:[\w-]+:/{1,2}|www\.)"
-_ADDRESS_BODY = r"[^\s\p{Z}()<>]+"
-_ADDRESS_END = r"(?:/|\(\w+\)|[^\s\p{Z}\p{P}\p{Punct}])"
-WEB_ADDRESS = _ADDRESS_START + _ADDRESS_BODY + _ADDRESS_END
+# How a web address begins: with a scheme, or as the name of a web server.
+_SCHEME_OR_WWW = "(?:[0-9A-Za-z_-]+:/|www[.])"
 
 
 def extract_url(text) -> Column:
-    """The first web address in ``text``, or '' when there is none."""
-    return F.regexp_extract(_col(text), WEB_ADDRESS, 0)
+    """The first web address in ``text``, or '' when there is none.
+
+    From its beginning, an address runs up to white space, a parenthesis or an angle bracket. A word in
+    parentheses right behind it belongs to it. Otherwise punctuation at its end doesn't, except for '/'.
+    """
+    runs = F.regexp_extract_all(_col(text), F.lit(f"({_SCHEME_OR_WWW}[^()<>\\s\\p{{Z}}]+)([(][0-9A-Za-z_]+[)])?"), 0)
+    trimmed = F.transform(runs, lambda run: F.when(run.endswith(")"), run).otherwise(
+        F.regexp_replace(run, r"[\p{Punct}\p{P}&&[^/]]+$", "")))
+    addresses = F.filter(trimmed, lambda run: run.rlike(f"^{_SCHEME_OR_WWW}.."))
+    return F.coalesce(F.get(addresses, F.lit(0)), F.when(_col(text).isNotNull(), F.lit("")))
 
 
 # A README link in a stored project page, at the root or one folder deep:

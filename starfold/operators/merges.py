@@ -80,14 +80,24 @@ def merge_ratings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(unseen_pairs(stored, batch))
 
 
-def increment_event_counts(repos: DataFrame, batch: DataFrame) -> DataFrame:
-    """Raise each project's num_events by its number of batch rating rows."""
-    counts = batch.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_added"))
-    out = repos.join(counts, "repo_id", "left").withColumn(
+def added_events(batch: DataFrame) -> DataFrame:
+    """By how much a batch of rating rows raises each project's num_events: (repo_id, added)."""
+    return batch.groupBy("repo_id").agg(F.count(F.lit(1)).alias("added"))
+
+
+def raise_event_counts(repos: DataFrame, added: DataFrame) -> DataFrame:
+    """The catalog with num_events raised by the sum of each project's rows in ``added``."""
+    total = added.groupBy("repo_id").agg(F.sum("added").alias("_added"))
+    out = repos.join(total, "repo_id", "left").withColumn(
         "num_events", F.col("num_events") + F.coalesce(F.col("_added"), F.lit(0)))
     return out.select(*repos.columns)
 
 
+def increment_event_counts(repos: DataFrame, batch: DataFrame) -> DataFrame:
+    """Raise each project's num_events by its number of batch rating rows."""
+    return raise_event_counts(repos, added_events(batch))
+
+
 def new_login_rows(named: DataFrame) -> DataFrame:
     """Dictionary rows for new logins: created on the UTC date first seen."""
     return named.select("login_id", F.col("name").alias("login"),

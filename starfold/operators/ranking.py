@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,34 +96,48 @@ def slice_bounds(spark: SparkSession, end_dates: Iterable, periods=ALL_PERIODS,
     return spark.createDataFrame(rows, schema)
 
 
-def rank_all_slices(ratings: DataFrame, repos: DataFrame, end_dates: Iterable,
-                    limit: int = 1000, epoch=DEFAULT_EPOCH,
-                    periods=ALL_PERIODS) -> DataFrame:
-    """Every ranking snapshot in one job: 'All' and each language, every period and end date.
+def daily_counts(ratings: DataFrame) -> DataFrame:
+    """Rating rows per project and UTC day: (repo_id, day, n). Counts of disjoint ratings add up."""
+    return (ratings.groupBy("repo_id", utc_day("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
 
-    Ratings are first reduced to daily counts per project, then matched to
-    the few window bounds with a broadcast range join (the bounds table has
-    one row per period and end date), then summed per window. Each project
-    feeds its own language's slice and 'All'; the cut and rank run per slice
-    in two stages so the 'All' slice is spread over many tasks.
+def counts_per_slice(daily: DataFrame, repos: DataFrame, end_dates: Iterable, epoch=DEFAULT_EPOCH,
+                     periods=ALL_PERIODS) -> DataFrame:
+    """Events of each project in every window, once for 'All' and once for the project's language.
+
+    Days are matched to the few window bounds with a broadcast range join (the bounds table has
+    one row per period and end date), then summed per window.
     """
-    spark = ratings.sparkSession
-    end_dates = [as_date(e) for e in end_dates]
-    bounds = slice_bounds(spark, end_dates, periods, epoch)
-    lo = min(period_start(p, e, epoch) for p in periods for e in end_dates)
-    hi = max(end_dates)
-    daily = (filter_window(ratings.select("repo_id", "created_at"), lo, hi)
-             .groupBy("repo_id", utc_day("created_at").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    bounds = slice_bounds(daily.sparkSession, end_dates, periods, epoch)
     windowed = (daily.join(F.broadcast(bounds),
                            (daily.day >= bounds.start_date) & (daily.day < bounds.end_date))
                 .groupBy("repo_id", "period", "start_date", "end_date")
                 .agg(F.sum("n").alias("num_events")))
     languages = repos.select("repo_id", "language")
-    per_slice = (windowed.join(languages, "repo_id")
-                 .withColumn("language", F.explode(F.array_compact(F.array(
-                     F.lit(ALL_LANGUAGES),
-                     F.when(F.col("language") != F.lit(""), F.col("language")))))))
+    return (windowed.join(languages, "repo_id")
+            .withColumn("language", F.explode(F.array_compact(F.array(
+                F.lit(ALL_LANGUAGES),
+                F.when(F.col("language") != F.lit(""), F.col("language")))))))
+
+
+def rank_all_slices(ratings: DataFrame, repos: DataFrame, end_dates: Iterable,
+                    limit: int = 1000, epoch=DEFAULT_EPOCH,
+                    periods=ALL_PERIODS) -> DataFrame:
+    """Every ranking snapshot in one job: 'All' and each language, every period and end date."""
+    end_dates = [as_date(e) for e in end_dates]
+    lo = min(period_start(p, e, epoch) for p in periods for e in end_dates)
+    daily = daily_counts(filter_window(ratings.select("repo_id", "created_at"), lo, max(end_dates)))
+    return rank_daily_counts(daily, repos, end_dates, limit, epoch, periods)
+
+
+def rank_daily_counts(daily: DataFrame, repos: DataFrame, end_dates: Iterable,
+                      limit: int = 1000, epoch=DEFAULT_EPOCH, periods=ALL_PERIODS) -> DataFrame:
+    """:func:`rank_all_slices` from (repo_id, day, n); a project's day may have several rows.
+
+    The cut and rank run per slice in two stages so the 'All' slice is spread over many tasks.
+    """
+    per_slice = counts_per_slice(daily, repos, end_dates, epoch, periods)
     ranked = top_k_per_group(
         per_slice, ["language", "period", "end_date"],
         [F.desc("num_events"), F.asc("repo_id")], limit, spread_col="repo_id",
@@ -134,6 +148,48 @@ def rank_all_slices(ratings: DataFrame, repos: DataFrame, end_dates: Iterable,
         F.col("num_events").cast("long").alias("num_events"))
 
 
+def rank_everyone(counts: DataFrame, slice_cols: Sequence[str], count_col: str = "num_events") -> DataFrame:
+    """Add ``rank`` within each slice, ties sharing the lowest, without sorting a slice in one task.
+
+    A row's rank is one more than the number of rows with higher counts, taken from a table with
+    one row for each count that occurs in the slice.
+    """
+    cols = list(slice_cols)
+    higher = (Window.partitionBy(*cols).orderBy(F.desc(count_col))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    levels = (counts.groupBy(*cols, count_col).agg(F.count(F.lit(1)).alias("_rows"))
+              .select(*cols, count_col, (F.coalesce(F.sum("_rows").over(higher), F.lit(0)) + 1)
+                      .cast("int").alias("rank")))
+    return counts.join(levels, [*cols, count_col])
+
+
+def month_starts(epoch, last) -> list[dt.date]:
+    """The first days of all months after ``epoch``, up to ``last``."""
+    epoch, last = as_date(epoch), as_date(last)
+    months = range(epoch.year * 12 + epoch.month - 1, last.year * 12 + last.month)
+    days = (dt.date(m // 12, m % 12 + 1, 1) for m in months)
+    return [d for d in days if epoch < d <= last]
+
+
+def ranking_history(ratings: DataFrame, repos: DataFrame, epoch, last) -> DataFrame:
+    """Every project's 90-day rank at each month's start, in its language and in 'All', and its rise.
+
+    All projects with a rating in the window are ranked. ``rank_change`` is positive for a rise; it and
+    ``previous_rank`` are null where the project wasn't ranked a month before.
+    """
+    ends = month_starts(epoch, last)
+    start = period_start(PERIOD_RECENT, ends[0], epoch) if ends else None
+    daily = daily_counts(filter_window(ratings.select("repo_id", "created_at"), start, ends[-1] if ends else epoch))
+    counts = counts_per_slice(daily, repos, ends, epoch, (PERIOD_RECENT,))
+    ranked = rank_everyone(counts, ["language", "end_date"])
+    # One project's months in one language: a short list.
+    months = Window.partitionBy("language", "repo_id").orderBy("end_date")
+    before = F.when(F.lag("end_date").over(months) == F.add_months("end_date", -1), F.lag("rank").over(months))
+    return (ranked.withColumn("previous_rank", before)
+            .select("language", "end_date", "repo_id", F.col("num_events").cast("long"), "rank", "previous_rank",
+                    (F.col("previous_rank") - F.col("rank")).alias("rank_change")))
+
+
 def language_ranks(ratings: DataFrame, repos: DataFrame, as_of) -> DataFrame:
     """Languages by rating rows in the calendar year before ``as_of``; '' is skipped."""
     as_of = as_date(as_of)

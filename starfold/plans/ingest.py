@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from starfold.functions.time import as_date
 from starfold.operators import events as ev
 from starfold.operators import ingest, merges, ranking
-from starfold.plans.rankings import all_slices_sql
-from starfold.sources import archive
+from starfold import schemas
+from starfold.plans.rankings import all_slices_sql, run_add_daily_counts, run_rankings_from_counts
+from starfold.sources import archive, result_pages
 from starfold.sources.sinks import export_csv
 from starfold.session import materialize, temporary_tables
-from starfold.sources.tables import read_table, write_table
+from starfold.sources.tables import read_table, table_path, write_table
 
 DEFAULT_AS_OF = dt.date(2016, 3, 31)
 
+# What event queries on the outside warehouse may return; each job picks some fields, in its own order.
+EVENT_FIELDS = (("type", "INTEGER"), ("repo", "STRING"), ("login", "STRING"), ("created_at", "INTEGER"),
+                ("org", "STRING"), ("repo_id", "INTEGER"), ("actor_id", "INTEGER"), ("org_id", "INTEGER"))
+
 
 def _state(spark, tables_dir):
     return (read_table(spark, tables_dir, "repos"), read_table(spark, tables_dir, "logins"),
@@ -50,7 +55,6 @@ def archive_period_slice(spark: SparkSession, tables_dir: str, year: int = 2016,
                          month: int | None = 3, day: int | None = None,
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     """One closed day, month or year of the archive, every column and type."""
-    from starfold.sources.tables import table_path
     return archive.scan_archive(spark, table_path(tables_dir, "archive_events"), year, month,
                                 day, as_of=as_of)
 
@@ -60,6 +64,45 @@ def implicit_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.implicit_ratings(archive_events(spark, tables_dir))
 
 
+def flatten_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of all stored result pages, every value under its own field's name."""
+    return result_pages.flatten_result_pages(read_table(spark, tables_dir, "result_pages"), EVENT_FIELDS)
+
+
+def result_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star and fork events from the stored result pages, as (type, repo, login, created_at)."""
+    rows = flatten_result_pages(spark, tables_dir).filter(F.col("type").isin(ev.STAR, ev.FORK))
+    return rows.select(F.col("type").cast("int").alias("type"), "repo", "login",
+                       F.timestamp_micros("created_at").alias("created_at"))
+
+
+def _rebuilt(spark: SparkSession, tables_dir: str, materialize_batch: bool = False) -> ingest.IngestResult:
+    events = (archive_events(spark, tables_dir)
+              .unionByName(normalize_legacy_archive(spark, tables_dir).select("type", "repo", "login", "created_at"))
+              .unionByName(result_page_events(spark, tables_dir)))
+    repos, logins, ratings = (spark.createDataFrame([], s) for s in (schemas.REPOS, schemas.LOGINS, schemas.RATINGS))
+    return ingest.ingest_batch(events, repos, logins, ratings, read_table(spark, tables_dir, "repo_redirects"),
+                               materialize_batch)
+
+
+def rebuild_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings built from nothing but the stored archives and result pages, all as one batch.
+
+    The order of the sources doesn't matter, and events that several of them hold count once.
+    """
+    return _rebuilt(spark, tables_dir).ratings
+
+
+def run_rebuild_from_archives(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the users, projects and ratings that the archives and result pages give."""
+    with temporary_tables(spark):
+        result = _rebuilt(spark, tables_dir, materialize_batch=True)
+        write_table(result.logins, out_dir, "logins")
+        write_table(result.repos, out_dir, "repos")
+        write_table(ingest.sort_ratings(result.ratings), out_dir, "ratings")
+    return out_dir
+
+
 def first_seen_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive names and logins missing from the catalog, with first-seen times."""
     events = archive_events(spark, tables_dir)
@@ -92,6 +135,13 @@ def ingest_archive_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                                redirects).ratings
 
 
+def new_archive_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings that applying the whole archive as one batch adds to the stored ones."""
+    repos, logins, ratings, redirects = _state(spark, tables_dir)
+    return ingest.ingest_batch(archive_events(spark, tables_dir), repos, logins, ratings,
+                               redirects).inserted
+
+
 def batch_ratings_after_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch's implicit ratings on catalog ids, moved one rename hop."""
     repos, logins, ratings, redirects = _state(spark, tables_dir)
@@ -167,7 +217,8 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
 
     The new logins, repos and ratings are written under ``out_dir`` (a new
     folder: stored tables are never rewritten in place); ratings are written
-    ordered by time and project.
+    ordered by time and project. ``new_ratings`` holds the ratings that the batch
+    adds, for tables that are kept up to date from them.
     """
     repos, logins, ratings, redirects = _state(spark, state_dir)
     with temporary_tables(spark):
@@ -175,25 +226,32 @@ def run_ingest(spark: SparkSession, events: DataFrame, state_dir: str, out_dir:
                                      materialize_batch=True)
         write_table(result.logins, out_dir, "logins")
         write_table(result.repos, out_dir, "repos")
-        write_table(ingest.sort_ratings(result.ratings), out_dir, "ratings")
+        write_table(result.inserted, out_dir, "new_ratings")
+        added = spark.read.schema(schemas.RATINGS).parquet(table_path(out_dir, "new_ratings"))
+        write_table(ingest.sort_ratings(ratings.unionByName(added)), out_dir, "ratings")
     write_table(redirects, out_dir, "repo_redirects")
     return out_dir
 
 
-def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
-                      stored_rankings: str | None = None,
+def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch: str,
+                      counts_path: str | None = None, rankings_path: str | None = None,
                       end_dates=(dt.date(2016, 3, 15), dt.date(2016, 3, 31)),
                       limit: int = 1000) -> str:
     """The daily cycle as a writing job: ingest the archive, then restore the rankings.
 
-    Writes the new logins, repos and ratings under ``out_dir`` and the ranking
-    table, with the slices of ``end_dates`` replaced, to ``out_dir/rankings.parquet``.
+    Writes the new logins, repos and ratings under ``out_dir``. ``counts_path`` is the stored table of daily
+    counts: it grows by those of the new ratings, under the name ``batch``, and the rankings of ``end_dates`` are
+    computed from it and replaced in the table at ``rankings_path``, so old ratings aren't counted
+    again. Without ``counts_path``, both tables are set up in ``out_dir`` first.
     """
-    from starfold.plans.rankings import run_rankings
-    from starfold.sources.tables import table_path
     run_ingest(spark, archive_events(spark, tables_dir), tables_dir, out_dir)
-    run_rankings(spark, out_dir, stored_rankings or table_path(out_dir, "no_rankings"),
-                 table_path(out_dir, "rankings"), end_dates, limit)
+    if counts_path is None:
+        counts_path = table_path(out_dir, "daily_counts")
+        run_add_daily_counts(read_table(spark, tables_dir, "ratings"), counts_path, "stored")
+    run_add_daily_counts(spark.read.schema(schemas.RATINGS).parquet(table_path(out_dir, "new_ratings")),
+                         counts_path, batch)
+    run_rankings_from_counts(spark, counts_path, out_dir, rankings_path or table_path(out_dir, "rankings"),
+                             end_dates, limit)
     return out_dir
 
 
@@ -215,6 +273,19 @@ FROM legacy_archive
 WHERE type IN ('WatchEvent', 'ForkEvent') AND repository_name IS NOT NULL"""
 
 
+_PAGE_ROWS_SQL = """
+SELECT job_id, page_no, names, generate_subscripts(page_rows, 1) - 1 AS row_no, unnest(page_rows).f AS cells
+FROM (SELECT job_id, page_no, json_extract_string(body, '$.schema.fields[*].name') AS names,
+             from_json(json_extract(body, '$.rows'), '[{"f": [{"v": "VARCHAR"}]}]') AS page_rows
+      FROM (SELECT job_id, page_no, CASE WHEN json_valid(body) THEN body END AS body FROM result_pages))"""
+
+FLATTEN_RESULT_PAGES_SQL = f"""
+SELECT job_id, page_no, CAST(row_no AS INTEGER) AS row_no, {', '.join(
+    f"TRY_CAST(cells[list_position(names, '{name}')].v AS {'VARCHAR' if kind == 'STRING' else 'BIGINT'}) AS {name}"
+    for name, kind in EVENT_FIELDS)}
+FROM ({_PAGE_ROWS_SQL})"""
+
+
 def ingest_ctes(events_sql: str) -> str:
     """CTEs ev, all_logins, all_repos, batch, merged, counted for one batch."""
     return f"""
@@ -308,6 +379,13 @@ INGEST_ARCHIVE_DAY_SQL = f"""WITH {ingest_ctes(NESTED_EVENTS_SQL + '''
   AND created_at >= TIMESTAMPTZ '2016-03-15 00:00:00+00'
   AND created_at < TIMESTAMPTZ '2016-03-16 00:00:00+00\'''')} SELECT * FROM merged"""
 
+REBUILD_FROM_ARCHIVES_SQL = f"""
+WITH repos AS (FROM repos LIMIT 0), logins AS (FROM logins LIMIT 0), ratings AS (FROM ratings LIMIT 0),
+{ingest_ctes(f'''{NESTED_EVENTS_SQL} UNION ALL {LEGACY_EVENTS_SQL} UNION ALL
+  SELECT type, repo, login, to_timestamp(0) + to_microseconds(created_at) AS created_at
+  FROM ({FLATTEN_RESULT_PAGES_SQL}) WHERE type IN (1, 2)''')}
+SELECT * FROM merged"""
+
 RENAME_ID_MAP_SQL = """
 SELECT DISTINCT o.repo_id AS old_repo_id, n.repo_id AS new_repo_id
 FROM repo_redirects d JOIN repos o ON o.name = d.name_previous

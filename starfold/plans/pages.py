@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starfold.functions import text
 from starfold.operators import lookups
 from starfold.plans.rankings import DEFAULT_END, LATEST_PROJECT_RANKS_SQL, latest_project_ranks
+from starfold.plans.recommend import RECOMMEND_TO_USERS_SQL, recommend_to_users
 from starfold.sources.tables import read_table
 
 
@@ -62,6 +63,13 @@ def project_pages(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END, mo
         recommendations.filter(F.col("model_id") == F.lit(model_id)), limit)
 
 
+def developer_pages(spark: SparkSession, tables_dir: str, model_id: int = 3, limit: int = 20) -> DataFrame:
+    """The data of every developer's page: activity, languages, releases and suggested projects."""
+    return lookups.developer_pages(
+        *(read_table(spark, tables_dir, name) for name in ("logins", "ratings", "repos", "releases")),
+        recommend_to_users(spark, tables_dir, model_id, limit))
+
+
 def readme_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored project page's first README link, at most one folder deep."""
     pages = read_table(spark, tables_dir, "repo_pages")
@@ -123,16 +131,39 @@ SELECT name, fetched_at,
     AS readme_path
 FROM repo_pages"""
 
-PROJECT_PAGES_SQL = f"""
-WITH ranks AS ({LATEST_PROJECT_RANKS_SQL}),
+def project_pages_sql(repos: str, ranks_sql: str, neighbours_sql: str) -> str:
+    """Project pages in plain SQL; neighbours are (repo_id, ids)."""
+    return f"""
+WITH ranks AS ({ranks_sql}),
 rel AS (SELECT repo_id, list(release_id ORDER BY created_at, release_id) AS ids
         FROM releases GROUP BY repo_id),
-rec AS (SELECT repo_id, list(recommended_repo_id ORDER BY score DESC, recommended_repo_id)[1:100] AS ids
-        FROM recommendations WHERE model_id = 3 GROUP BY repo_id)
+rec AS ({neighbours_sql})
 SELECT p.repo_id, p.name,
        'md/' || substr(md5(name), 1, 12) || CASE WHEN homepage <> '' THEN '.hp' ELSE '.readme' END
          || '.jpg' AS thumb_path,
        ranks.rank_all, ranks.rank_language,
        coalesce(rel.ids, []) AS release_ids, coalesce(rec.ids, []) AS recommended_ids
-FROM repos p LEFT JOIN ranks USING (repo_id) LEFT JOIN rel USING (repo_id)
+FROM {repos} p LEFT JOIN ranks USING (repo_id) LEFT JOIN rel USING (repo_id)
 LEFT JOIN rec USING (repo_id)"""
+
+
+PROJECT_PAGES_SQL = project_pages_sql("repos", LATEST_PROJECT_RANKS_SQL, """
+  SELECT repo_id, list(recommended_repo_id ORDER BY score DESC, recommended_repo_id)[1:100] AS ids
+  FROM recommendations WHERE model_id = 3 GROUP BY repo_id""")
+
+
+DEVELOPER_PAGES_SQL = f"""
+WITH liked AS ({RECOMMEND_TO_USERS_SQL}),
+act AS (SELECT login_id, count(*) FILTER (rating IN (1, 3)) AS stars, count(*) FILTER (rating IN (2, 3)) AS forks
+        FROM ratings GROUP BY login_id),
+lang AS (SELECT login_id, language, count(DISTINCT repo_id) AS n FROM ratings JOIN repos USING (repo_id)
+         WHERE language <> '' GROUP BY ALL),
+langs AS (SELECT login_id, list(language ORDER BY n DESC, CAST(language AS BLOB)) AS names FROM lang GROUP BY login_id),
+rel AS (SELECT login_id, list(release_id ORDER BY created_at DESC, release_id DESC) AS ids
+        FROM releases GROUP BY login_id),
+rec AS (SELECT login_id, list(repo_id ORDER BY position) AS ids FROM liked GROUP BY login_id)
+SELECT l.login_id, l.login, coalesce(stars, 0) AS num_stars, coalesce(forks, 0) AS num_forks,
+       coalesce(names, []) AS languages, coalesce(rel.ids, []) AS release_ids,
+       coalesce(rec.ids, []) AS recommended_ids
+FROM logins l LEFT JOIN act USING (login_id) LEFT JOIN langs USING (login_id)
+LEFT JOIN rel USING (login_id) LEFT JOIN rec USING (login_id)"""

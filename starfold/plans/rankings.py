@@ -15,10 +15,12 @@ from starfold.functions.time import (
 from starfold.operators import ranking
 from starfold.plans.catalog import REFRESH_AS_OF, REFRESH_METADATA_SQL, refresh_metadata
 from starfold.sources.sinks import replace_slice, slice_predicate
-from starfold.sources.tables import read_if_present, read_table, write_table
+from starfold.sources.slices import read_slices, replace_slices
+from starfold.sources.tables import read_table, write_table
 
 DEFAULT_END = dt.date(2016, 3, 1)
 DEFAULT_END_DATES = (dt.date(2016, 2, 1), dt.date(2016, 3, 1))
+SLICE_KEYS = ("end_date", "period", "language")
 
 
 def _snapshot(spark, tables_dir, period, language, limit, end_date, epoch=DEFAULT_EPOCH):
@@ -128,30 +130,43 @@ def store_snapshots(stored: DataFrame, fresh: DataFrame, end_dates) -> DataFrame
     return replace_slice(stored, fresh, F.col("end_date").isin([as_date(d) for d in end_dates]))
 
 
-def _stored_rankings(spark: SparkSession, path: str) -> DataFrame:
-    stored = read_if_present(spark, path, schemas.RANKINGS)
-    return spark.createDataFrame([], schemas.RANKINGS) if stored is None else stored
+def stored_rankings(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ranking table, which has a folder for each snapshot; empty if not written yet."""
+    return read_slices(spark, path, schemas.RANKINGS, "repo_id")
 
 
-def run_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_path: str,
+def _store(fresh: DataFrame, path: str, where) -> str:
+    return replace_slices(fresh, path, SLICE_KEYS, "repo_id", where)
+
+
+def run_rankings(spark: SparkSession, tables_dir: str, stored_path: str,
                  end_dates=DEFAULT_END_DATES, limit: int = 1000) -> str:
-    """Compute every snapshot and write the stored ranking table's new version to ``out_path``."""
-    fresh = rankings_all_slices(spark, tables_dir, end_dates, limit)
-    store_snapshots(_stored_rankings(spark, stored_path), fresh, end_dates) \
-        .write.mode("overwrite").parquet(out_path)
-    return out_path
+    """Compute every snapshot of the end dates and replace these in the stored ranking table."""
+    return _store(rankings_all_slices(spark, tables_dir, end_dates, limit), stored_path,
+                  F.col("end_date").isin([as_date(d) for d in end_dates]))
+
+
+def run_snapshot(snapshot: DataFrame, language: str, period: int, end_date, stored_path: str) -> str:
+    """Store one snapshot in place of the one of the same language, period and end date."""
+    return _store(snapshot, stored_path, slice_predicate(
+        {"language": language, "period": period, "end_date": as_date(end_date)}))
 
 
-def run_snapshot(spark: SparkSession, snapshot: DataFrame, language: str, period: int, end_date,
-                 stored_path: str, out_path: str) -> str:
-    """Store one snapshot, replacing the one of the same language, period and end date.
+def run_add_daily_counts(ratings: DataFrame, path: str, batch: str) -> str:
+    """Add a batch of new ratings to the stored daily counts, as rows of its own.
 
-    Writes the ranking table's new version to ``out_path``.
+    Storing a batch of the same name again replaces it, so a job that is run again counts nothing twice.
     """
-    same = slice_predicate({"language": language, "period": period, "end_date": as_date(end_date)})
-    replace_slice(_stored_rankings(spark, stored_path), snapshot, same) \
-        .write.mode("overwrite").parquet(out_path)
-    return out_path
+    ranking.daily_counts(ratings).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    return path
+
+
+def run_rankings_from_counts(spark: SparkSession, counts_path: str, tables_dir: str, stored_path: str,
+                             end_dates=DEFAULT_END_DATES, limit: int = 1000) -> str:
+    """As :func:`run_rankings`, from the stored daily counts; no rating is read."""
+    daily = spark.read.schema("repo_id long, day date, n long").parquet(counts_path)
+    fresh = ranking.rank_daily_counts(daily, read_table(spark, tables_dir, "repos"), end_dates, limit)
+    return _store(fresh, stored_path, F.col("end_date").isin([as_date(d) for d in end_dates]))
 
 
 def republish_rankings(spark: SparkSession, tables_dir: str, end_date=DEFAULT_END,
@@ -172,13 +187,28 @@ def republish_rankings(spark: SparkSession, tables_dir: str, end_date=DEFAULT_EN
 
 def run_republish_rankings(spark: SparkSession, tables_dir: str, stored_path: str, out_dir: str,
                            end_date=DEFAULT_END, as_of=REFRESH_AS_OF, limit: int = 1000) -> str:
-    """Write the refreshed catalog and the ranking table with the end date's snapshots replaced."""
+    """Write the refreshed catalog to ``out_dir`` and replace the end date's snapshots in the ranking table."""
     write_table(refresh_metadata(spark, tables_dir, as_of), out_dir, "repos")
-    write_table(republish_rankings(spark, tables_dir, end_date, as_of, limit,
-                                   _stored_rankings(spark, stored_path)), out_dir, "rankings")
+    fresh = ranking.rank_all_slices(read_table(spark, tables_dir, "ratings"), read_table(spark, out_dir, "repos"),
+                                    [end_date], limit)
+    _store(fresh, stored_path, F.col("end_date") == F.lit(as_date(end_date)))
     return out_dir
 
 
+def ranking_history(spark: SparkSession, tables_dir: str, epoch=DEFAULT_EPOCH, last=DEFAULT_END) -> DataFrame:
+    """Every project's 90-day rank month by month, overall and in its language, with its rise or fall."""
+    return ranking.ranking_history(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "repos"),
+                                   epoch, last)
+
+
+def run_ranking_history(spark: SparkSession, tables_dir: str, out_path: str, epoch=DEFAULT_EPOCH,
+                        last=DEFAULT_END) -> str:
+    """Write the history table, one folder for each end date."""
+    history = ranking_history(spark, tables_dir, epoch, last)
+    history.repartition("end_date", "language").write.mode("overwrite").partitionBy("end_date").parquet(out_path)
+    return out_path
+
+
 def run_language_ranks(spark: SparkSession, tables_dir: str, out_path: str) -> str:
     """Write the table of ranked languages."""
     language_ranks(spark, tables_dir).write.mode("overwrite").parquet(out_path)
@@ -268,13 +298,18 @@ SELECT language, rank,
        CAST(row_number() OVER (ORDER BY CAST(language AS BLOB)) AS INTEGER) AS position
 FROM kept"""
 
-LATEST_PROJECT_RANKS_SQL = f"""
-WITH snaps AS ({all_slices_sql(end_dates=(DEFAULT_END,), periods=(4,))})
+def latest_ranks_sql(end_date=DEFAULT_END, ratings: str = "ratings", repos: str = "repos") -> str:
+    """Every project's 90-day rank overall and within its language, in plain SQL."""
+    return f"""
+WITH snaps AS ({all_slices_sql(end_dates=(end_date,), periods=(4,), ratings=ratings, repos=repos)})
 SELECT p.repo_id, a.rank AS rank_all, l.rank AS rank_language
-FROM repos p
+FROM {repos} p
 LEFT JOIN snaps a ON a.repo_id = p.repo_id AND a.language = 'All'
 LEFT JOIN snaps l ON l.repo_id = p.repo_id AND l.language = p.language AND p.language <> ''"""
 
+
+LATEST_PROJECT_RANKS_SQL = latest_ranks_sql()
+
 BROWSE_RANKINGS_PAGE_SQL = f"""
 WITH snaps AS ({all_slices_sql(end_dates=(DEFAULT_END,))}),
 ordered AS (
@@ -307,3 +342,23 @@ WITH refreshed AS ({REFRESH_METADATA_SQL}),
 old AS ({all_slices_sql()}),
 new AS ({all_slices_sql(end_dates=(DEFAULT_END,), repos="refreshed")})
 SELECT * FROM old WHERE end_date <> DATE '2016-03-01' UNION ALL SELECT * FROM new"""
+
+RANKING_HISTORY_SQL = """
+WITH ends AS (
+  SELECT CAST(e AS DATE) AS end_date
+  FROM range(TIMESTAMP '2012-02-01', TIMESTAMP '2016-03-02', INTERVAL 1 MONTH) t(e)),
+counts AS (
+  SELECT repo_id, end_date, count(*) AS num_events FROM ratings JOIN ends
+    ON created_at >= timezone('UTC', CAST(end_date - 90 AS TIMESTAMP))
+   AND created_at < timezone('UTC', CAST(end_date AS TIMESTAMP))
+  GROUP BY ALL),
+sliced AS (
+  SELECT 'All' AS language, c.* FROM counts c JOIN repos USING (repo_id)
+  UNION ALL SELECT p.language, c.* FROM counts c JOIN repos p USING (repo_id) WHERE p.language <> ''),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY language, end_date ORDER BY num_events DESC) AS INTEGER) AS rank
+  FROM sliced)
+SELECT r.language, r.end_date, r.repo_id, r.num_events, r.rank, b.rank AS previous_rank,
+       b.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked b ON b.language = r.language AND b.repo_id = r.repo_id
+  AND b.end_date = CAST(r.end_date - INTERVAL 1 MONTH AS DATE)"""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starfold.operators import cohorts, cooccurrence as co, recommendations, sampling
 from starfold.operators.lookups import find_recommendations
 from starfold.plans import ingest
-from starfold.session import materialize, temporary_tables
+from starfold.session import materialize, new_work_dir, temporary_tables
 from starfold.sources.csv import scan_recommendations_csv
-from starfold.sources.sinks import export_csv, replace_slice
-from starfold.sources.tables import read_table, write_table
+from starfold.sources.sinks import export_csv, replace_slice, write_sorted
+from starfold.sources.tables import read_table, table_path
 
 DEFAULT_AS_OF = dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc)
 REFRESH_AS_OF = dt.datetime(2016, 3, 31, tzinfo=dt.timezone.utc)
@@ -67,6 +67,43 @@ def cooccurrence_counts(spark: SparkSession, tables_dir: str, min_count: int = 5
     return co.cooccurrence(edges, min_count)
 
 
+def run_add_pair_counts(spark: SparkSession, stored: DataFrame | None, fresh: DataFrame, path: str,
+                        batch: str) -> str:
+    """Keep the table of pair counts up to date: add the pairs that a batch of ratings brings.
+
+    ``stored`` holds the ratings counted so far, or None for the first batch. A user's rating of a project that is
+    stored already adds nothing. Storing a batch of the same name again replaces it.
+    """
+    edges = co.user_item_edges(fresh)
+    if stored is None:
+        edges = co.materialized(edges)
+        added = co.pair_counts(edges, co.item_totals(edges), min_count=1)
+    else:
+        stored = co.user_item_edges(stored)
+        added = co.added_pair_counts(stored, edges.join(stored, ["login_id", "repo_id"], "left_anti"))
+    added.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    return path
+
+
+def stored_cooccurrence(spark: SparkSession, path: str, ratings: DataFrame, min_count: int = 5) -> DataFrame:
+    """:func:`cooccurrence_counts` from the stored pair counts; ``ratings`` are those that they were built from."""
+    pairs = (spark.read.schema("repo_a long, repo_b long, n_ab long").parquet(path)
+             .groupBy("repo_a", "repo_b").agg(F.sum("n_ab").alias("n_ab")).filter(F.col("n_ab") >= min_count))
+    return co.with_totals(pairs, co.materialized(co.user_item_edges(ratings)))
+
+
+def cooccurrence_after_ingest(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Users shared by each pair of projects after ingesting the archive.
+
+    The stored ratings are counted once; the archive's new ratings only add the pairs that they bring.
+    """
+    path, ratings = new_work_dir(spark, "pair-counts"), read_table(spark, tables_dir, "ratings")
+    added = materialize(ingest.new_archive_ratings(spark, tables_dir), "new-ratings")
+    run_add_pair_counts(spark, None, ratings, path, "stored")
+    run_add_pair_counts(spark, ratings, added, path, "archive")
+    return stored_cooccurrence(spark, path, ratings.unionByName(added), min_count)
+
+
 def sampled_edges(ratings: DataFrame, num_repos: int = 10_000, n: int = 100_000,
                   seed=0) -> DataFrame:
     """User-project edges of sampled users on the top projects.
@@ -120,21 +157,20 @@ def external_item_recommender(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     the ``k`` most similar items kept per item.
     """
     edges = cohort_edges(read_table(spark, tables_dir, "ratings"), as_of)
-    return co.recommendations(edges, None, co.llr_scorer, k, 1, ["model_id"])
+    return co.as_recommendations(co.neighbours_of_any_overlap(edges, ["model_id"], k), F.col("model_id"))
 
 
-def load_recommendations(spark: SparkSession, path: str, stored: DataFrame,
-                         model_id: int) -> DataFrame:
-    """Stored recommendations with one model's rows replaced by a headerless output file.
+def load_recommendations(spark: SparkSession, path: str, stored: DataFrame, *models: int) -> DataFrame:
+    """Stored recommendations with the rows of ``models`` replaced by headerless output files.
 
-    Rows of other models in the file are ignored; a pair listed twice keeps
+    Rows of other models in the files are ignored; a pair listed twice keeps
     its best score.
     """
     loaded = (scan_recommendations_csv(spark, path)
-              .filter(F.col("model_id") == F.lit(model_id))
+              .filter(F.col("model_id").isin(*models))
               .groupBy("model_id", "repo_id", "recommended_repo_id")
               .agg(F.max("score").alias("score")))
-    return replace_slice(stored, loaded, F.col("model_id") == F.lit(model_id))
+    return replace_models(stored, loaded, models)
 
 
 def replace_models(stored: DataFrame, fresh: DataFrame, models=COHORT_MODELS) -> DataFrame:
@@ -171,7 +207,7 @@ def run_models(spark: SparkSession, fresh: DataFrame, models, stored_dir: str, o
         for model in models:
             export_model(fresh.filter(F.col("model_id") == F.lit(model)), f"{out_dir}/model-{model}.csv")
         stored = read_table(spark, stored_dir, "recommendations")
-        write_table(replace_models(stored, fresh, models), out_dir, "recommendations")
+        write_neighbours(replace_models(stored, fresh, models), table_path(out_dir, "recommendations"))
     return out_dir
 
 
@@ -219,6 +255,18 @@ def project_neighbours(spark: SparkSession, tables_dir: str, model_id: int = MOD
     return find_recommendations(stored, repos, model_id, repo_id, limit)
 
 
+def write_neighbours(recommendations: DataFrame, path: str) -> str:
+    """Store recommendations so that a project's neighbours lie together and a lookup skips all other rows."""
+    return write_sorted(recommendations, path, ["model_id", "repo_id"], [F.desc("score"), "recommended_repo_id"])
+
+
+def stored_neighbours(spark: SparkSession, tables_dir: str, model_id: int = MODEL_120D, repo_id: int = 1,
+                      limit: int | None = 100) -> DataFrame:
+    """One project's recommended projects with details, best first, from the stored recommendations."""
+    return find_recommendations(read_table(spark, tables_dir, "recommendations"),
+                                read_table(spark, tables_dir, "repos"), model_id, repo_id, limit)
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
 def _cohort_sql(since: str | None, min_project: int, min_user: int, max_user: int | None,
@@ -271,6 +319,10 @@ FROM p JOIN t ta ON {"ta." + group + " = p." + group + " AND " if group else ""}
 
 COOCCURRENCE_COUNTS_SQL = _pairs_sql("SELECT DISTINCT login_id, repo_id FROM ratings")
 
+COOCCURRENCE_AFTER_INGEST_SQL = f"""
+WITH {ingest.ingest_ctes(ingest.NESTED_EVENTS_SQL)}
+SELECT * FROM ({_pairs_sql("SELECT DISTINCT login_id, repo_id FROM merged")})"""
+
 _LLR_G = """greatest(0.0, 2.0 * (
   (xl(n_users) - xl(n_a) - xl(n_users - n_a))
 + (xl(n_users) - xl(n_b) - xl(n_users - n_b))
@@ -279,10 +331,10 @@ _LLR_G = """greatest(0.0, 2.0 * (
 SCORE_MACRO = "CREATE OR REPLACE MACRO xl(x) AS CASE WHEN x = 0 THEN 0.0 ELSE x * ln(x) END;"
 
 
-def _recommend_sql(edges_sql: str, score: str, key: str, model: str, group: str = "") -> str:
+def _recommend_sql(edges_sql: str, score: str, key: str, model: str, group: str = "", min_count: int = 5) -> str:
     part = f"{group}, " if group else ""
     return f"""
-WITH pairs AS ({_pairs_sql(edges_sql, 5, group)}),
+WITH pairs AS ({_pairs_sql(edges_sql, min_count, group)}),
 scored AS (SELECT *, {score} AS score, round({key}, 6) AS okey FROM (SELECT *, {_LLR_G} AS g FROM pairs)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY {part}repo_a ORDER BY okey DESC, repo_b) AS pos
            FROM scored)
@@ -322,6 +374,12 @@ SELECT CAST(row_number() OVER (ORDER BY m.score DESC, m.recommended_repo_id) AS
 FROM mine m LEFT JOIN repos p ON p.repo_id = m.recommended_repo_id
 ORDER BY m.score DESC, m.recommended_repo_id LIMIT 100"""
 
+STORED_NEIGHBOURS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY score DESC, recommended_repo_id) AS INTEGER) AS position,
+       recommended_repo_id, score, p.name, p.language, p.description
+FROM recommendations m LEFT JOIN repos p ON p.repo_id = m.recommended_repo_id
+WHERE m.model_id = 3 AND m.repo_id = 1"""
+
 _REFRESHED_EDGES_SQL = _cohort_edges_sql(
     _cohort_sql(None, 100, 50, 1000, "merged"),
     _cohort_sql("2015-03-31 00:00:00+00", 50, 15, None, "merged"),
@@ -356,3 +414,17 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY login_id
                        ORDER BY round(score, 6) DESC, repo_id) AS position FROM unrated)
 SELECT login_id, repo_id, CAST(position AS INTEGER) AS position, score FROM placed
 WHERE position <= 20"""
+
+
+EXTERNAL_ITEM_RECOMMENDER_SQL = SCORE_MACRO + _recommend_sql(
+    COHORT_EDGES_SQL, "1.0 - 1.0 / (1.0 + g)", "g", "model_id", "model_id", 1)
+
+
+def recent_neighbours_sql(ratings: str, since: str) -> str:
+    """The 100 best neighbours (repo_a, repo_b, okey) in the 120-day cohort, one shared user being enough."""
+    return f"""
+SELECT repo_a, repo_b, okey FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo_a ORDER BY okey DESC, repo_b) AS pos FROM (
+    SELECT repo_a, repo_b, round({_LLR_G}, 6) AS okey FROM ({_pairs_sql(
+      f"SELECT DISTINCT login_id, repo_id FROM ({_cohort_sql(since, 25, 11, None, ratings)})", 1)})))
+WHERE pos <= 100"""

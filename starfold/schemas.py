@@ -74,6 +74,8 @@ RANKINGS = _schema(
     ("end_date", D), ("rank", I), ("num_events", L),
 )
 
+RESULT_PAGES = _schema(("job_id", L), ("page_no", L), ("body", S))
+
 RECOMMENDATIONS = _schema(
     ("model_id", I), ("repo_id", L), ("recommended_repo_id", L), ("score", T.DoubleType()),
 )
@@ -108,4 +110,5 @@ TABLES = {
     "repo_tasks": REPO_TASKS,
     "screenshots": SCREENSHOTS,
     "repo_pages": REPO_PAGES,
+    "result_pages": RESULT_PAGES,
 }

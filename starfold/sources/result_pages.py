@@ -1,10 +1,10 @@
-"""Stored warehouse result pages: positional string cells plus a schema."""
+"""Stored warehouse result pages: positional text cells, and on every page the fields they belong to."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +12,7 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("rows", T.ArrayType(T.StructType([
         T.StructField("f", T.ArrayType(T.StructType([T.StructField("v", T.StringType())])))]))),
     T.StructField("schema", T.StructType([T.StructField("fields", T.ArrayType(T.StructType([
-        T.StructField("mode", T.StringType()), T.StructField("name", T.StringType()),
-        T.StructField("type", T.StringType())])))])),
-    T.StructField("totalRows", T.LongType()),
-    T.StructField("pageToken", T.StringType()),
+        T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])))])),
 ])
 
 # Warehouse column types and the Spark types their text cells become.
@@ -27,27 +24,33 @@ CELL_TYPES = {
 
 
 def page_fields(pages: DataFrame, body: str = "body") -> list[tuple[str, str]]:
-    """(name, type) of every field, read from one page's schema (a few names)."""
-    first = (pages.select(F.from_json(body, PAGE_SCHEMA).alias("p"))
-             .select(F.col("p.schema.fields").alias("fields")).first())
-    return [(f["name"], f["type"]) for f in first["fields"]]
+    """(name, type) of every field that some page lists, by name; one with several types is text."""
+    fields = pages.select(F.explode(F.from_json(body, PAGE_SCHEMA)["schema"]["fields"]).alias("field"))
+    # One row for each column of the result.
+    found = fields.groupBy("field.name").agg(F.collect_set("field.type").alias("types")).collect()
+    return sorted((f["name"], f["types"][0] if len(f["types"]) == 1 else "STRING") for f in found)
 
 
-def _cell(value, wtype: str):
+def _typed(value: Column, wtype: str) -> Column:
     if wtype == "TIMESTAMP":
         # Timestamps are seconds since the epoch, written as a decimal number.
-        return F.timestamp_micros(
-            F.round(F.col(value).cast("double") * F.lit(1_000_000)).cast("long"))
-    return F.col(value).cast(CELL_TYPES.get(wtype, T.StringType()))
+        return F.timestamp_micros(F.round(value.try_cast("double") * F.lit(1_000_000)).cast("long"))
+    return value.try_cast(CELL_TYPES.get(wtype, T.StringType()))
 
 
 def flatten_result_pages(pages: DataFrame, fields: Sequence[tuple[str, str]],
-                         body: str = "body") -> DataFrame:
-    """One typed row per page row; cell i becomes field i with its warehouse type.
+                         keys: Sequence[str] = ("job_id", "page_no"), body: str = "body") -> DataFrame:
+    """One row per page row: the page's keys, ``row_no`` from 0, and the named fields with their types.
 
-    Pages are parsed and exploded in parallel; the page order is not kept.
+    Every cell is bound by its own page's field list, so jobs may differ in fields and their order.
+    A field that a page doesn't list is null, as is a cell that isn't of its type.
+    Pages without rows, or whose body isn't such JSON, give nothing.
     """
-    rows = (pages.select(F.explode(F.from_json(body, PAGE_SCHEMA)["rows"]).alias("r"))
-            .select(F.col("r.f").alias("f")))
-    cells = rows.select(*[F.get(F.col("f"), i)["v"].alias(f"_c{i}") for i in range(len(fields))])
-    return cells.select(*[_cell(f"_c{i}", t).alias(name) for i, (name, t) in enumerate(fields)])
+    parsed = pages.select(*keys, F.from_json(body, PAGE_SCHEMA).alias("page"))
+    rows = parsed.select(*keys, F.transform("page.schema.fields", lambda f: f["name"]).alias("_names"),
+                         F.posexplode("page.rows").alias("row_no", "_row"))
+
+    def cell(name: str) -> Column:
+        return F.get(F.col("_row.f"), F.array_position("_names", name).cast("int") - 1)["v"]
+
+    return rows.select(*keys, "row_no", *[_typed(cell(name), wtype).alias(name) for name, wtype in fields])

@@ -41,6 +41,18 @@ def typed_append(df: DataFrame, target_schema, path: str, columns: Sequence[str]
     return path
 
 
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column | str] = (),
+                 group_bytes: int = 1 << 20) -> str:
+    """Write Parquet files sorted by ``keys`` over all files, then by ``order``.
+
+    A filter on the keys then reads few row groups: the others' least and greatest keys rule them out. Row groups
+    are small, about ``group_bytes``, for lookups of single keys.
+    """
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys, *order)
+     .write.mode("overwrite").option("parquet.block.size", group_bytes).parquet(path))
+    return path
+
+
 def replace_slice(target: DataFrame, new: DataFrame, where: Column) -> DataFrame:
     """The target without the rows ``where`` selects, plus ``new``.
 

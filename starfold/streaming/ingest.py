@@ -7,10 +7,10 @@ events come, until the caller closes them (:func:`close_days`) or the input ends
 which equals applying them one by one. An event for a day that is already applied
 is an error, because the result would no longer be that of applying days in order.
 
-State is kept as plain tables so each application writes only what
-changed. Stored rating pairs never change and users are only added, so the
-ratings and users tables grow by one partition of new rows per application
-(``seq=N``); the catalog, whose event counts change, is written whole. An
+State is kept as plain tables that grow by one partition per application
+(``seq=N``), so each application writes only what changed: new ratings, users and
+projects, and for every project it touches the rise of its event count. Stored
+rating pairs never change; reading the catalog adds up the rises. An
 application writes its partitions, then appends its row to ``_applied``,
 last. Readers take partitions up to the newest applied ``seq``, so a
 partly written application is invisible and is overwritten by the retry.
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from starfold import schemas
 from starfold.functions.time import utc_day
 from starfold.operators import events as ev
-from starfold.operators import ingest
+from starfold.operators import ingest, merges
 from starfold.session import temporary_tables
 from starfold.sources.files import stream_location
 from starfold.sources.tables import read_if_present, read_table
@@ -36,7 +36,8 @@ from starfold.sources.tables import read_if_present, read_table
 APPLIED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("through_day", T.DateType()),
     T.StructField("covered_batch", T.LongType())])
-GROWING = {"ratings": schemas.RATINGS, "logins": schemas.LOGINS}
+GROWING = {"ratings": schemas.RATINGS, "logins": schemas.LOGINS, "repos": schemas.REPOS}
+EVENTS_SCHEMA = "repo_id long, added long, seq long"
 
 
 def applied_batches(spark: SparkSession, state_root: str) -> DataFrame | None:
@@ -66,17 +67,13 @@ def state_tables(spark: SparkSession, state_root: str, initial_dir: str,
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields])
             base = base.unionByName(delta)
         out[name] = base
-    out["repos"] = _catalog(spark, state_root, initial_dir, seq)
+    events = read_if_present(spark, f"{state_root}/repo_events", EVENTS_SCHEMA)
+    if events is not None and seq > 0:
+        out["repos"] = merges.raise_event_counts(out["repos"], events.filter(F.col("seq") <= F.lit(seq)))
     out["repo_redirects"] = read_table(spark, initial_dir, "repo_redirects")
     return out
 
 
-def _catalog(spark, state_root, initial_dir, seq):
-    if seq == 0:
-        return read_table(spark, initial_dir, "repos")
-    return spark.read.schema(schemas.REPOS).parquet(f"{state_root}/repos/seq={seq}")
-
-
 def stage_micro_batch(spark: SparkSession, raw: DataFrame, batch_id: int, state_root: str) -> None:
     """Write a micro-batch's usable star and fork events under its batch id, by UTC day.
 
@@ -120,10 +117,10 @@ def close_days(spark: SparkSession, state_root: str, initial_dir: str,
     with temporary_tables(spark):
         result = ingest.ingest_batches(events, tables["repos"], tables["logins"], tables["ratings"],
                                        tables["repo_redirects"], materialize_batch=True)
-        (ingest.sort_ratings(result.inserted).write.mode("overwrite")
-         .parquet(f"{state_root}/ratings/seq={nxt}"))
-        result.new_logins.write.mode("overwrite").parquet(f"{state_root}/logins/seq={nxt}")
-        result.repos.write.mode("overwrite").parquet(f"{state_root}/repos/seq={nxt}")
+        changes = {"ratings": ingest.sort_ratings(result.inserted), "logins": result.new_logins,
+                   "repos": result.new_repos, "repo_events": result.added_events}
+        for name, rows in changes.items():
+            rows.write.mode("overwrite").parquet(f"{state_root}/{name}/seq={nxt}")
     marker = spark.createDataFrame([(nxt, through_day or last_day, newest_batch)], APPLIED_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{state_root}/_applied")
     return True

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starfold import schemas
 from starfold.functions.time import utc_day
 from starfold.sources.files import stream_location
+from starfold.streaming.pairs import state_on_disk
 from starfold.operators import events as ev
 
 DAILY_SCHEMA = T.StructType([
@@ -37,17 +38,13 @@ def daily_counts(stream: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
-                        use_rocksdb: bool = True):
+                        max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the stream; each micro-batch appends its updated daily counts with its id.
 
     Appends are idempotent per batch id: a replayed micro-batch writes rows
     the reader ignores, because only the newest batch's row per key counts
     and a replay carries the same values.
     """
-    if use_rocksdb:
-        from starfold.streaming.pairs import ROCKSDB_PROVIDER
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = (spark.readStream.schema(schemas.ARCHIVE_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .options(**stream_location(source)[1]).parquet(stream_location(source)[0]))
@@ -60,7 +57,8 @@ def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint:
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def latest_daily(spark: SparkSession, sink: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starfold.plans import catalog, ingest, media, pages, rankings, recommend, streams
+from starfold.plans import catalog, ingest, media, pages, rankings, recommend, site, streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -26,6 +26,16 @@ CASES = {
     "recommend_to_users": (recommend.recommend_to_users, recommend.RECOMMEND_TO_USERS_SQL),
     "merge_renamed_history": (ingest.merge_renamed_history, ingest.MERGE_RENAMED_HISTORY_SQL),
     "project_pages": (pages.project_pages, pages.PROJECT_PAGES_SQL),
+    "ranking_history": (rankings.ranking_history, rankings.RANKING_HISTORY_SQL),
+    "developer_pages": (pages.developer_pages, pages.DEVELOPER_PAGES_SQL),
+    "nightly_site_build": (site.nightly_site_build, site.NIGHTLY_SITE_BUILD_SQL),
+    "flatten_result_pages": (ingest.flatten_result_pages, ingest.FLATTEN_RESULT_PAGES_SQL),
+    "rebuild_from_archives": (ingest.rebuild_from_archives, ingest.REBUILD_FROM_ARCHIVES_SQL),
+    "stored_neighbours": (recommend.stored_neighbours, recommend.STORED_NEIGHBOURS_SQL),
+    "external_item_recommender": (recommend.external_item_recommender,
+                                  recommend.EXTERNAL_ITEM_RECOMMENDER_SQL),
+    "cooccurrence_after_ingest": (recommend.cooccurrence_after_ingest,
+                                  recommend.COOCCURRENCE_AFTER_INGEST_SQL),
     "cohort_year": (recommend.cohort_year, recommend.COHORT_YEAR_SQL),
     "cohort_120d": (recommend.cohort_120d, recommend.COHORT_120D_SQL),
     "cohort_alltime": (recommend.cohort_alltime, recommend.COHORT_ALLTIME_SQL),
@@ -77,7 +87,9 @@ NONEMPTY = {"rankings_recent", "rankings_all_slices", "cooccurrence_counts", "re
             "recommend_jaccard", "recommend_cohort", "ingest_archive_batch",
             "daily_refresh_rankings", "refresh_metadata", "backfill_homepages",
             "republish_rankings", "refresh_recommendations", "evaluate_recommenders",
-            "recommend_to_users", "merge_renamed_history", "project_pages"}
+            "recommend_to_users", "merge_renamed_history", "project_pages", "ranking_history",
+            "developer_pages", "nightly_site_build", "flatten_result_pages", "rebuild_from_archives",
+            "stored_neighbours", "external_item_recommender", "cooccurrence_after_ingest"}
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +114,8 @@ def test_matches_sql(spark, sf001, con_sf001, name):
                                   "ingest_legacy_batch", "classify_api_responses",
                                   "refresh_metadata", "merge_releases", "recommend_cohort",
                                   "normalize_legacy_archive", "readme_urls", "recommend_to_users",
-                                  "evaluate_recommenders", "merge_renamed_history"])
+                                  "evaluate_recommenders", "merge_renamed_history", "ranking_history",
+                                  "flatten_result_pages", "rebuild_from_archives", "developer_pages"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, con_odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), con_odd, sql)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starfold.operators import cooccurrence as co
 from starfold.operators import sampling
@@ -124,3 +125,52 @@ def test_llr_neighbours_match_brute_force(spark, min_count, k):
     assert {(r.repo_id, r.recommended_repo_id) for r in got} == set(want)
     for r in got:
         assert r.score == pytest.approx(want[(r.repo_id, r.recommended_repo_id)], abs=1e-9)
+
+
+@pytest.mark.parametrize("block", [3, 512])
+def test_added_pairs_complete_the_stored_counts(spark, block):
+    rows = edge_rows(seed=11)
+    random.Random(1).shuffle(rows)
+    stored, fresh = (spark.createDataFrame(r, "login_id long, repo_id long") for r in (rows[:120], rows[120:]))
+    counts = co.pair_counts(stored, co.item_totals(stored), 1)
+    added = co.added_pair_counts(stored, fresh, block_size=block)
+    got = Counter()
+    for r in counts.unionByName(added).collect():
+        assert r.repo_a < r.repo_b
+        got[r.repo_a, r.repo_b] += r.n_ab
+    assert got == {(a, b): n for (a, b), n in brute_pairs(rows, 1).items() if a < b}
+
+
+def llr(n_ab, n_a, n_b, n):
+    cells = (n_ab, n_a - n_ab, n_b - n_ab, n - n_a - n_b + n_ab)
+    xlogx = lambda x: x * math.log(x) if x else 0.0
+    return 2 * (sum(map(xlogx, cells)) + xlogx(n) - sum(map(xlogx, (n_a, n - n_a, n_b, n - n_b))))
+
+
+def test_bound_on_weak_pairs_holds(spark):
+    n, least, most = 60, 2, 41
+    rows = spark.range(1, n + 1).select("id", co.most_g_of_weak_pairs(
+        F.col("id"), F.lit(least), F.lit(most), F.lit(n)).alias("bound")).collect()
+    for n_a, bound in rows:
+        for n_b in range(least, most + 1):
+            for n_ab in range(1, co.STRONG_USERS):
+                if n_ab <= min(n_a, n_b) and n_a + n_b - n_ab <= n:
+                    assert llr(n_ab, n_a, n_b, n) <= bound + 1e-9
+
+
+def test_pruned_neighbours_are_the_best(spark):
+    rng = random.Random(5)
+    rows = {(1, u, i) for u in range(400) for i in rng.sample(range(40), rng.randint(1, 9)) if i % 8 != u % 8 or u % 3}
+    rows |= {(1, u, 8 * k + u % 8) for u in range(400) for k in range(5)}  # projects of one kind share users
+    edges = spark.createDataFrame(sorted(rows | {(2, u, i) for _, u, i in rows if u < 30}),
+                                  "model_id int, login_id long, repo_id long")
+    group = ["model_id"]
+    for k in (3, 100):
+        got = co.as_recommendations(co.neighbours_of_any_overlap(edges, group, k), F.col("model_id")).collect()
+        want = co.recommendations(edges, None, co.llr_scorer, k, 1, group).collect()
+        assert sorted(got) == sorted(want)
+    pairs = co.pair_counts(edges, co.item_totals(edges, group), 1, group)
+    best = co.top_neighbours(co.score_pairs(co.with_totals(
+        co.mirrored(pairs.filter(F.col("n_ab") >= co.STRONG_USERS), group), edges, group), co.llr_scorer, group), 3, group)
+    weak = co.mirrored(pairs.filter(F.col("n_ab") < co.STRONG_USERS), group)
+    assert co.candidate_pairs(weak, best, edges, 3, group).count() < weak.count()

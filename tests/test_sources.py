@@ -1,10 +1,13 @@
 """Sources and sinks round-trip through fresh folders."""
 
 import datetime as dt
+import glob
+import json
 import os
 import struct
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,11 +86,26 @@ def test_result_pages_round_trip(spark):
             ' {"name": "created_at", "type": "TIMESTAMP", "mode": "NULLABLE"}]},'
             ' "totalRows": "2"}')
     pages = spark.createDataFrame([(page,)], "body string")
-    fields = result_pages.page_fields(pages)
-    got = result_pages.flatten_result_pages(pages, fields).collect()
+    assert result_pages.page_fields(pages) == [("created_at", "TIMESTAMP"), ("event", "STRING"), ("repo_id", "INTEGER")]
+    got = result_pages.flatten_result_pages(pages, result_pages.page_fields(pages), keys=()).collect()
     assert [tuple(r) for r in got] == [
-        (10, "WatchEvent", dt.datetime(2016, 3, 1, 0, 0, 0)),
-        (None, "ForkEvent", dt.datetime(2016, 3, 1, 0, 0, 1, 500000))]
+        (0, dt.datetime(2016, 3, 1, 0, 0, 0), "WatchEvent", 10),
+        (1, dt.datetime(2016, 3, 1, 0, 0, 1, 500000), "ForkEvent", None)]
+
+
+def test_each_result_page_binds_its_own_fields(spark):
+    def body(fields, *rows):  # made-up pages
+        return json.dumps({"schema": {"fields": [{"name": n, "type": t} for n, t in fields]},
+                           **({"rows": [{"f": [{"v": v} for v in row]} for row in rows]} if rows else {})})
+
+    pages = spark.createDataFrame([
+        (1, 1, body([("a", "INTEGER"), ("b", "STRING")], ["1", "x"], ["no number", None])),
+        (2, 1, body([("b", "STRING"), ("c", "STRING"), ("a", "INTEGER")], ["y", "z", "2"])),
+        (3, 1, body([("a", "STRING")])), (4, 1, "{broken"), (5, 1, None), (6, 1, "[]")], schemas.RESULT_PAGES)
+    fields = result_pages.page_fields(pages)
+    assert fields == [("a", "STRING"), ("b", "STRING"), ("c", "STRING")]  # a has two types
+    got = result_pages.flatten_result_pages(pages, [("a", "INTEGER"), *fields[1:]]).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0, 1, "x", None), (1, 1, 1, None, None, None), (2, 1, 0, 2, "y", "z")]
 
 
 def png_bytes(width, height, rgb):
@@ -190,14 +208,35 @@ def test_archive_reads_json_slices(spark, sf0001, scratch):
     assert sorted(map(tuple, day.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_lookup_skips_row_groups_of_other_projects(spark, sf001, scratch):
+    from starfold.plans import recommend
+    stored = read_table(spark, sf001, "recommendations")
+    copies = F.explode(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.col("repo_id") + i * 10 ** 6))
+    more = stored.unionByName(stored.withColumn("repo_id", copies))
+    path = sinks.write_sorted(more, os.path.join(scratch, "recommendations.parquet"), ["model_id", "repo_id"],
+                              [F.desc("score")], group_bytes=1 << 14)
+    found = spark.read.parquet(path).filter("model_id = 3 and repo_id = 1")
+    assert found.count() == stored.filter("model_id = 3 and repo_id = 1").count() > 0
+    groups = hits = 0
+    for file in glob.glob(path + "/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for i in range(meta.num_row_groups):
+            model, repo = (meta.row_group(i).column(c).statistics for c in (0, 1))
+            groups, hits = groups + 1, hits + (model.min <= 3 <= model.max and repo.min <= 1 <= repo.max)
+    assert hits < groups / 4
+    rows = recommend.stored_neighbours(spark, sf001).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
 def test_daily_refresh_writes_state_and_rankings(spark, sf0001, scratch):
     from starfold.plans import ingest as jobs
+    from starfold.plans import rankings
     out = os.path.join(scratch, "daily")
-    jobs.run_daily_refresh(spark, sf0001, out)
+    jobs.run_daily_refresh(spark, sf0001, out, "march")
     written = read_table(spark, out, "ratings")
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(
         map(tuple, jobs.ingest_archive_batch(spark, sf0001).collect()), key=repr)
-    ranks = spark.read.parquet(os.path.join(out, "rankings.parquet"))
+    ranks = rankings.stored_rankings(spark, os.path.join(out, "rankings.parquet"))
     want = jobs.daily_refresh_rankings(spark, sf0001)
     assert sorted(map(tuple, ranks.collect())) == sorted(map(tuple, want.collect()))
 

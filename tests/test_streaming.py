@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, also across a stop and restart."""
 
+import glob
 import os
 
 import pytest
@@ -76,6 +77,19 @@ def test_stream_ingest_holds_days_open_for_late_events(spark, sf0001, scratch):
                 expected_days(spark, sf0001, days))
 
 
+def test_an_application_writes_only_what_its_events_change(spark, sf0001, scratch):
+    days, state = all_days(spark, sf0001), os.path.join(scratch, "state")
+    raw = read_table(spark, sf0001, "archive_events")
+    for batch, day in enumerate((days[0], days[1])):  # the second one is like a restart: all state is read back
+        events = raw.filter(F.to_date("created_at") == day)
+        stream_ingest.stage_micro_batch(spark, events, batch, state)
+        assert stream_ingest.close_days(spark, state, sf0001, day)
+        usable = ev.usable(ev.normalize_archive(events)).count()
+        for table in ("ratings", "logins", "repos", "repo_events"):
+            assert spark.read.parquet(f"{state}/{table}/seq={batch + 1}").count() <= usable
+    same_tables(spark, stream_ingest.final_tables(spark, state, sf0001), expected_days(spark, sf0001, days[:2]))
+
+
 def test_event_twenty_days_late_counts_unless_its_day_is_closed(spark, sf0001, scratch):
     days = all_days(spark, sf0001)
     raw = read_table(spark, sf0001, "archive_events")
@@ -102,6 +116,8 @@ def test_new_pairs_once_across_restart(spark, sf0001, scratch):
     pairs.stream_new_pairs(spark, source + "/*", sink, ckpt, 4).awaitTermination()
     split_by_day(spark, sf0001, source, days[half:])
     pairs.stream_new_pairs(spark, source + "/*", sink, ckpt, 4).awaitTermination()
+    # The state is kept on disk: a checkpoint holds its changes, not a copy of a map in memory.
+    assert glob.glob(f"{ckpt}/state/**/*.changelog", recursive=True) and not glob.glob(f"{ckpt}/state/**/*.delta", recursive=True)
     got = spark.read.parquet(sink)
     keys = [(r.login, r.repo) for r in got.collect()]
     assert len(keys) == len(set(keys))

@@ -1,13 +1,14 @@
 """Jobs that write tables: what they wrote is read back."""
 
 import datetime as dt
+import glob
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.plans import catalog, ingest, rankings, recommend
+from starfold.plans import catalog, ingest, rankings, recommend, site
 from starfold.sources.csv import scan_ratings_csv, scan_recommendations_csv
 from starfold.sources.tables import read_table, write_table
 from tests.oracle import rows_of_spark
@@ -17,19 +18,60 @@ def same(got, want):
     assert sorted(rows_of_spark(got), key=repr) == sorted(rows_of_spark(want), key=repr)
 
 
-def test_snapshot_replaces_its_own_slice_only(spark, sf0001, scratch):
-    day = dt.date(2016, 3, 1)
-    first, second, third = (os.path.join(scratch, n) for n in ("a", "b", "c"))
-    rankings.run_rankings(spark, sf0001, os.path.join(scratch, "none"), first, [day])
-    stored = spark.read.parquet(first)
+def data_files(folder):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_snapshot_replaces_its_own_files_only(spark, sf0001, scratch):
+    day, path = dt.date(2016, 3, 1), os.path.join(scratch, "rankings")
+    rankings.run_rankings(spark, sf0001, path, [day])
+    stored = rankings.stored_rankings(spark, path)
+    same(stored, rankings.rankings_all_slices(spark, sf0001, [day]))
+    before, others = data_files(path), [tuple(r) for r in stored.collect() if (r.language, r.period) != ("All", 4)]
     snapshot = rankings.rankings_recent(spark, sf0001, "All", 3, day)
-    period = snapshot.first().period
-    mine = (F.col("language") == "All") & (F.col("period") == period)
-    rankings.run_snapshot(spark, snapshot, "All", period, day, first, second)
-    same(spark.read.parquet(second).filter(mine), snapshot)
-    same(spark.read.parquet(second).filter(~mine), stored.filter(~mine))
-    rankings.run_snapshot(spark, snapshot.limit(0), "All", period, day, second, third)
-    assert spark.read.parquet(third).filter(mine).isEmpty()
+    for rows in (snapshot, snapshot.limit(0), snapshot):
+        rankings.run_snapshot(rows, "All", 4, day, path)
+        now = rankings.stored_rankings(spark, path)
+        same(now.filter("language = 'All' and period = 4"), rows)
+        assert sorted(tuple(r) for r in now.filter("language <> 'All' or period <> 4").collect()) == sorted(others)
+        kept = {p: t for p, t in data_files(path).items() if "/period=4/language=All/" not in p}
+        assert kept == {p: t for p, t in before.items() if p in kept} and len(before) == len(kept) + 1
+
+
+def test_new_end_date_is_ranked_from_stored_daily_counts(spark, sf0001, scratch):
+    counts, ranks = os.path.join(scratch, "counts"), os.path.join(scratch, "rankings")
+    ratings, cut = read_table(spark, sf0001, "ratings"), F.lit("2016-01-15").cast("timestamp")
+    for batch, rows in (("old", ratings.filter(F.col("created_at") < cut)), ("new", ratings.filter(F.col("created_at") >= cut)),
+                        ("new", ratings.filter(F.col("created_at") >= cut))):  # a batch stored twice counts once
+        rankings.run_add_daily_counts(rows, counts, batch)
+    catalog_only = os.path.join(scratch, "tables")  # holds no ratings, so none can be read
+    write_table(read_table(spark, sf0001, "repos"), catalog_only, "repos")
+    day = dt.date(2016, 2, 20)
+    rankings.run_rankings_from_counts(spark, counts, catalog_only, ranks, [day])
+    same(rankings.stored_rankings(spark, ranks), rankings.rankings_all_slices(spark, sf0001, [day]))
+
+
+def test_nightly_build_writes_every_part(spark, sf0001, scratch):
+    out, ranks = os.path.join(scratch, "out"), os.path.join(scratch, "rankings")
+    site.run_nightly_site_build(spark, sf0001, out, ranks)
+    same(read_table(spark, out, "project_pages"), site.nightly_site_build(spark, sf0001))
+    same(read_table(spark, out, "ratings"), ingest.ingest_archive_batch(spark, sf0001))
+    same(rankings.stored_rankings(spark, ranks), rankings.rankings_all_slices(spark, out, [site.END_DATE]))
+    assert scan_ratings_csv(spark, f"{out}/cohort-3.csv").count() == recommend.cohort_120d(spark, out, site.AS_OF).count()
+    assert set(scan_recommendations_csv(spark, f"{out}/model-3.csv").select("model_id").distinct().collect()) <= {(3,)}
+
+
+def test_history_and_rebuilt_tables_are_written(spark, sf0001, scratch):
+    path = rankings.run_ranking_history(spark, sf0001, os.path.join(scratch, "history"))
+    want = rankings.ranking_history(spark, sf0001)
+    same(spark.read.parquet(path).select(want.columns), want)
+    out = ingest.run_rebuild_from_archives(spark, sf0001, os.path.join(scratch, "rebuilt"))
+    ratings = read_table(spark, out, "ratings")
+    same(ratings, ingest.rebuild_from_archives(spark, sf0001))
+    for name, key in (("logins", "login_id"), ("repos", "repo_id")):
+        ids = sorted(r[0] for r in read_table(spark, out, name).select(key).collect())
+        assert ids == list(range(1, len(ids) + 1))
+    assert read_table(spark, out, "repos").agg(F.sum("num_events")).first()[0] == ratings.count()
 
 
 def test_language_table_and_homepages_are_written(spark, sf0001, scratch):
@@ -63,16 +105,17 @@ def test_models_and_cohorts_are_written(spark, sf001, scratch):
 
 def test_rankings_leave_languages_a_project_has_left(spark, sf0001, scratch):
     stored = os.path.join(scratch, "stored")
-    rankings.run_rankings(spark, sf0001, os.path.join(scratch, "none"), stored)
+    rankings.run_rankings(spark, sf0001, stored)
     out = rankings.run_republish_rankings(spark, sf0001, stored, os.path.join(scratch, "new"))
-    same(read_table(spark, out, "rankings"), rankings.republish_rankings(spark, sf0001))
+    same(rankings.stored_rankings(spark, stored), rankings.republish_rankings(spark, sf0001))
     same(read_table(spark, out, "repos"), catalog.refresh_metadata(spark, sf0001))
 
 
 def test_refreshed_catalog_stays_as_it_is_when_refreshed_again(spark, sf0001, scratch):
     tables = os.path.join(scratch, "tables")
-    shutil.copytree(sf0001, tables, ignore=shutil.ignore_patterns(
-        "repos.parquet", "releases.parquet", "repo_tasks.parquet"))
+    os.makedirs(tables)
+    for name in ("api_responses", "staged_releases", "logins"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tables)
     some = read_table(spark, sf0001, "repos").orderBy("repo_id").limit(20).select(
         "name", F.lit("https://example.org/").alias("homepage"), F.lit("Rust").alias("language"))
     some = spark.createDataFrame(some.collect(), some.schema)
