@@ -7,6 +7,9 @@ anchors have to meet. Their Burrows-Wheeler transform is then searched breadth
 first: extending the intervals of equal prefixes backwards by one letter finds
 the places where neighbouring suffixes part, by rising length of what they share.
 The search stops at ``length``. Suffixes it has not parted by then share at least that much.
+
+Passages with one anchor that are too many for one task are divided by anchors of a
+larger size. Equal strings stay together under any anchor.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from starfold.sources.tables import read_table
 
 LENGTH = 400
 _POSITION_BITS = 21
-SORTED_BYTES = (1 << _POSITION_BITS) - 2  # sorted at a time; larger groups are counted string by string
+SORTED_BYTES = (1 << _POSITION_BITS) - 2  # sorted at a time
+GROUP_BYTES = 1 << 19  # of passages with one anchor; beyond that, they are divided
 _PART = 1 << 20  # bytes of a text that anchors are sought in at a time
 _BASE = 0x9E3779B97F4A7C15 | 5
 
@@ -37,10 +41,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Anchors:
-    """Divides texts into passages whose strings of ``length`` bytes have one anchor each."""
+    """Divides texts into passages whose strings of ``length`` bytes have one anchor of ``size`` bytes each."""
 
-    def __init__(self, length: int):
-        self.length, self.size = length, max(length // 3, 1)
+    def __init__(self, length: int, size: int):
+        self.length, self.size = length, size
         self.powers = self._powers(_BASE)
         self.inverses = self._powers(pow(_BASE, -1, 1 << 64))
         self.letters = _mix(np.arange(1, 257, dtype=np.uint64))
@@ -162,33 +166,43 @@ def _spans(starts: np.ndarray) -> list[dict]:
         starts[np.concatenate([[0], edges + 1])], starts[np.append(edges, len(starts) - 1)])]
 
 
+def _sizes(length: int) -> list[int]:
+    """Anchor sizes: at first for long passages, then for shorter ones, at last for single strings."""
+    return [max(length // 3, 1), length - length // 16, length]
+
+
+def _digest(passage: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(passage) - (1 << 63)
+
+
 def _passages(texts: DataFrame, length: int) -> DataFrame:
-    """All passages: anchor, digest of the passage, doc_id, start, number of strings."""
+    """All passages: anchor, digest of the passage, doc, start, number of strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = Anchors(length)
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        anchors = Anchors(length, _sizes(length)[0])
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    text = text.as_py() or b""
-                    for anchor, start, n in anchors.passages(text):
-                        digest = xxhash.xxh3_64_intdigest(text[start:start + n + length - 1]) - (1 << 63)
-                        rows.append((anchor, digest, doc_id, start, n))
+                for doc_id, key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                    text = text.as_py()
+                    rows += [(anchor, _digest(text[start:start + n + length - 1]), doc_id, key, start, n)
+                             for anchor, start, n in anchors.passages(text)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                     ["anchor", "passage", "doc_id", "start", "n"])
+                                                     ["anchor", "passage", "doc_id", "text_key", "start", "n"])
 
-    return texts.mapInArrow(run, "anchor long, passage long, doc_id long, start int, n int")
+    return (texts.select("doc.doc_id", "doc.text_key", "text")
+            .mapInArrow(run, "anchor long, passage long, doc_id long, text_key long, start int, n int")
+            .select("anchor", "passage", F.struct("doc_id", "text_key").alias("doc"), "start", "n"))
 
 
 def _passage_texts(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """The bytes of the chosen passages (anchor, passage, doc_id, start, n, weight)."""
-    by_doc = chosen.groupBy("doc_id").agg(F.collect_list(
+    """The bytes of the chosen passages (anchor, passage, doc, start, n, weight)."""
+    by_doc = chosen.groupBy("doc").agg(F.collect_list(
         F.struct("anchor", "passage", "start", "n", "weight")).alias("passages"))
-    marked = with_marks(texts, "doc_id", chosen.select("doc_id")).filter("marked").select("doc_id", "text")
-    return (marked.join(by_doc, "doc_id").select("text", F.explode("passages").alias("p"))
+    marked = with_marks(texts, "doc", chosen.select("doc")).filter("marked").select("doc", "text")
+    return (marked.join(by_doc, "doc").select("text", F.explode("passages").alias("p"))
             .select("p.anchor", "p.passage", "p.weight",
                     F.substring("text", F.col("p.start") + 1, F.col("p.n") + (length - 1)).alias("bytes")))
 
@@ -223,62 +237,87 @@ def _repeats_by_sorting(passages: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "anchor long, passage long, spans array<struct<first: int, last: int>>"))
 
 
-def _repeats_by_counting(passages: DataFrame, length: int) -> DataFrame:
-    """As :func:`_repeats_by_sorting`, for groups too large to sort in one task: strings are counted by digest."""
+def _pieces(passages: DataFrame, length: int, size: int) -> DataFrame:
+    """Passages (anchor, passage, weight, bytes) divided by anchors of another size, and where each piece began."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = Anchors(length, size)
+        types = [*[pa.int64()] * 5, pa.int32(), pa.int32(), pa.binary()]
         for batch in batches:
-            for anchor, passage, weight, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                digests = [xxhash.xxh3_128_digest(text[i:i + length]) for i in range(len(text) - length + 1)]
-                n = len(digests)
+            for of_anchor, of_passage, weight, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                rows = []
+                for anchor, start, n in anchors.passages(text):
+                    piece = text[start:start + n + length - 1]
+                    rows.append((anchor, _digest(piece), weight, of_anchor, of_passage, start, n, piece))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([anchor] * n), pa.array([passage] * n), pa.array([weight] * n),
-                     pa.array(range(n), pa.int32()), pa.array(digests, pa.binary())],
-                    ["anchor", "passage", "weight", "at", "string"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                    ["anchor", "passage", "weight", "of_anchor", "of_passage", "start", "n", "bytes"])
+
+    return passages.select("anchor", "passage", "weight", "bytes").mapInArrow(
+        run, "anchor long, passage long, weight long, of_anchor long, of_passage long, start int, n int, bytes binary")
+
+
+def _with_group_size(passages: DataFrame, length: int) -> DataFrame:
+    """Add the number of distinct passages with the same anchor, and their bytes."""
+    return passages.join(passages.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("group_size"), F.sum(F.col("n") + length).alias("group_bytes")), "anchor")
+
+
+def _alone(passages: DataFrame) -> DataFrame:
+    """Repeats in passages whose anchor has no other passage: each string recurs if the passage does."""
+    spans = F.array(F.struct(F.lit(0).alias("first"), (F.col("n") - 1).alias("last")))
+    return passages.filter("group_size = 1 and weight > 1").select("anchor", "passage", spans.alias("spans"))
+
 
-    strings = materialize(passages.mapInArrow(
-        run, "anchor long, passage long, weight long, at int, string binary"), "strings")
-    often = materialize(strings.groupBy("string").agg(F.sum("weight").alias("n")).filter("n > 1")
-                        .select("string"), "repeated-strings")
-    return strings.join(often, "string").select(
-        "anchor", "passage", F.array(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("spans"))
+def _repeats(passages: DataFrame, large: DataFrame, length: int, group_bytes: int, sizes: list[int]) -> DataFrame:
+    """Where repeated strings start in each passage (anchor, passage, weight, bytes); ``large`` groups are divided."""
+    found = _repeats_by_sorting(passages, length)
+    if large.isEmpty():
+        return found
+    pieces = materialize(_pieces(large, length, sizes[0]), "pieces")
+    distinct = materialize(_with_group_size(pieces.groupBy("anchor", "passage").agg(
+        F.sum("weight").alias("weight"), F.first("n").alias("n"), F.first("bytes").alias("bytes")), length),
+        "distinct-pieces")
+    several = distinct.filter("group_size > 1").select("anchor", "passage", "weight", "bytes", "group_bytes")
+    fits = (F.col("group_bytes") <= group_bytes) | F.lit(len(sizes) == 1)  # at last each group is one string
+    inner = _alone(distinct).unionByName(_repeats(
+        several.filter(fits).drop("group_bytes"), several.filter(~fits), length, group_bytes, sizes[1:]))
+    moved = F.transform("spans", lambda s: F.struct((s["first"] + F.col("start")).alias("first"),
+                                                    (s["last"] + F.col("start")).alias("last")))
+    return found.unionByName(pieces.join(inner, ["anchor", "passage"]).select(
+        F.col("of_anchor").alias("anchor"), F.col("of_passage").alias("passage"), moved.alias("spans")))
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
     Texts are UTF-8 bytes; "elsewhere" is any other place in any document, overlaps
     included, and strings are judged on the input. Returns doc_id, n_bytes,
     n_removed, n_spans (runs of removed bytes) and ``kept``, the remaining bytes.
 
-    Null texts count as empty. Rows repeated with one doc_id should not occur: what one loses,
-    the other loses too. Other columns are ignored. ``sorted_bytes`` bounds the text of a
-    group of passages that one task sorts.
+    Null texts count as empty. Rows may share a doc_id or have none: each is a document of its own. Other
+    columns are ignored. ``group_bytes`` bounds the passages with one anchor that one task sorts.
     """
-    texts = documents.select(F.col("doc_id").cast("long"),
-                             F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    texts = documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"))
+                             .alias("doc"), text.alias("text"))
     passages = materialize(_passages(texts, length), "passages")
     shared = materialize(passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
                          .select("anchor"), "anchors")
     passages = materialize(passages.join(shared, "anchor"), "passages")
     copies = ["anchor", "passage"]
-    distinct = materialize(passages.groupBy(*copies).agg(
-        F.min(F.struct("doc_id", "start", "n")).alias("one"), F.count(F.lit(1)).alias("weight"))
-        .select(*copies, "one.*", "weight"), "distinct-passages")
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.col("n") + length).alias("_bytes"))
-    large = materialize(sizes.filter(F.col("_bytes") > sorted_bytes).select("anchor"), "large-groups")
-
-    small = _repeats_by_sorting(
-        _passage_texts(texts, distinct.join(large, "anchor", "left_anti"), length), length)
-    rest = distinct.join(large, "anchor", "left_semi")
-    found = small if large.isEmpty() else small.unionByName(
-        _repeats_by_counting(_passage_texts(texts, rest, length), length))
-    found = materialize(found.filter(F.size("spans") > 0), "repeats")
+    distinct = materialize(_with_group_size(passages.groupBy(*copies).agg(
+        F.min(F.struct("doc", "start", "n")).alias("one"), F.count(F.lit(1)).alias("weight"))
+        .select(*copies, "one.*", "weight"), length), "distinct-passages")
+    several, fits = distinct.filter("group_size > 1"), F.col("group_bytes") <= group_bytes
+    found = materialize(_alone(distinct).unionByName(_repeats(
+        _passage_texts(texts, several.filter(fits), length), _passage_texts(texts, several.filter(~fits), length),
+        length, group_bytes, _sizes(length)[1:])).filter(F.size("spans") > 0), "repeats")
     removed = materialize(
-        passages.join(found, copies).select("doc_id", "start", F.explode("spans").alias("s"))
-        .select("doc_id", (F.col("start") + F.col("s.first")).alias("begin"),
+        passages.join(found, copies).select("doc", "start", F.explode("spans").alias("s"))
+        .select("doc", (F.col("start") + F.col("s.first")).alias("begin"),
                 (F.col("start") + F.col("s.last") + length).alias("end")), "removed")
-    by_doc = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
+    by_doc = removed.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,13 +336,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_bytes: int
                     [pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(zip(*rows))],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = with_marks(texts, "doc_id", removed.select("doc_id"))
+    marked = with_marks(texts, "doc", removed.select("doc"))
     zero = F.lit(0).cast("long")
     whole = marked.filter("not marked").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), zero.alias("n_removed"),
+        "doc.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), zero.alias("n_removed"),
         zero.alias("n_spans"), F.col("text").alias("kept"))
     return whole.unionByName(
-        marked.filter("marked").join(by_doc, "doc_id", "left").select("doc_id", "text", "spans")
+        marked.filter("marked").join(by_doc, "doc", "left").select("doc.doc_id", "text", "spans")
         .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -55,20 +55,42 @@ def test_components_of_chains_and_rings(spark):
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys((100, 101, 102), 100)}
 
 
-@pytest.mark.parametrize("sorted_bytes", [repeated_text.SORTED_BYTES, 50])
-def test_repeats_are_removed_byte_by_byte(odd_documents, odd_rows, sorted_bytes):
-    length = 30
-    texts = {i: (t or "").encode() for i, t, *_ in odd_rows}
-    seen = Counter(t[i:i + length] for t in texts.values() for i in range(len(t) - length + 1))
-    got = {r.doc_id: r for r in repeated_text.remove_repeats(odd_documents, length, sorted_bytes).collect()}
-    for doc_id, text in texts.items():
+def without_repeats(texts, length):
+    """(text, bytes removed, runs, what is left) for each text, by counting every string."""
+    seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    for text in texts:
         covered = np.zeros(len(text) + 1, bool)
         for i in range(len(text) - length + 1):
             if seen[text[i:i + length]] > 1:
                 covered[i:i + length] = True
         kept = bytes(b for b, c in zip(text, covered) if not c)
-        runs = int((covered[1:] < covered[:-1]).sum())
-        assert tuple(got[doc_id]) == (doc_id, len(text), len(text) - len(kept), runs, kept)
+        yield len(text), len(text) - len(kept), int((covered[1:] < covered[:-1]).sum()), kept
+
+
+@pytest.mark.parametrize("group_bytes", [repeated_text.GROUP_BYTES, 50])
+def test_repeats_are_removed_byte_by_byte(spark, odd_documents, odd_rows, group_bytes):
+    # Made-up texts that share a doc_id, or have none.
+    shared = "".join(f"{i}," for i in range(40))
+    more = [(None, "a" + shared), (None, shared + "b"), (3, "c" + shared), (3, "ash" * 20), (3, "ash" * 20)]
+    documents = odd_documents.select("doc_id", "text").unionByName(
+        spark.createDataFrame(more, "doc_id long, text string"))
+    rows = [(r[0], r[1]) for r in odd_rows] + more
+    want = without_repeats([(t or "").encode() for _, t in rows], 30)
+    got = repeated_text.remove_repeats(documents, 30, group_bytes).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((i, *w)) for (i, _), w in zip(rows, want))
+
+
+def test_planted_passages_of_400_bytes_go_and_shorter_ones_stay(spark, scratch):
+    rng = np.random.default_rng(4)
+    letters = lambda n: "".join(chr(97 + c) for c in rng.integers(0, 26, n))
+    passage, shorter, long = letters(400), letters(399), letters(1500)  # made up, as are the texts around them
+    texts = [letters(700) + "0" + passage + "1" + letters(300), passage, "2" + shorter + "3", letters(50) + "4" + shorter,
+             "5" + long + letters(90), "6" + long + "7" + passage, letters(2000)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    got = {r.doc_id: r for r in repeated_text.documents_without_repeats(spark, scratch).collect()}
+    assert [got[i].n_removed for i in range(7)] == [400, 400, 0, 0, 1500, 1900, 0]
+    assert [got[i].n_spans for i in range(7)] == [1, 1, 0, 0, 1, 2, 0]
+    assert got[5].kept_sha256 == hashlib.sha256(b"67").hexdigest()
 
 
 def test_empty_tables(no_documents):
