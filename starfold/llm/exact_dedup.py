@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfold.llm.row_ids import ROW_ID, with_row_ids
 from starfold.session import materialize
 from starfold.sources.tables import read_table
 
@@ -112,9 +113,11 @@ def exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
 
 
 def drop_exact_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without those whose text another kept document repeats."""
-    dropped = exact_duplicates(documents).filter("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """Documents without those whose text another kept document repeats; rows may share a doc_id."""
+    rows = with_row_ids(documents)
+    dropped = (exact_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text")).filter("not kept")
+               .select(F.col("doc_id").alias(ROW_ID)))
+    return rows.join(dropped, ROW_ID, "left_anti").select(documents.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.llm.marks import with_marks
+from starfold.llm.row_ids import ROW_ID, with_row_ids
 from starfold.operators.components import connected_components
 from starfold.session import materialize
 from starfold.sources.tables import read_table
@@ -311,10 +312,14 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS,
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: five-word shingles, four fifths in common."""
-    groups = near_duplicates(documents, CORPUS_SHINGLE_WORDS, CORPUS_THRESHOLD)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """One document of every group of near duplicates: five-word shingles, four fifths in common.
+
+    Rows may share a doc_id; each is a document of its own.
+    """
+    rows = with_row_ids(documents)
+    groups = near_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), CORPUS_SHINGLE_WORDS, CORPUS_THRESHOLD)
+    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(ROW_ID))
+    return rows.join(dropped, ROW_ID, "left_anti").select(documents.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

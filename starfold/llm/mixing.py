@@ -77,7 +77,8 @@ def mix(documents: DataFrame, tokens: Column, entropy: float | None = None,
     weights. ``documents`` has doc_id and source.
 
     Rows without a source form a source of their own; a source without tokens
-    is shown once. Rows equal in source and doc_id are repeated alike.
+    is shown once. Rows equal in source and doc_id are repeated alike. Columns of ``documents`` that
+    have one of the new names are replaced.
     """
     spark = documents.sparkSession
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("none"))
@@ -129,12 +130,14 @@ def mix(documents: DataFrame, tokens: Column, entropy: float | None = None,
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), shown - 1)))
             .withColumn("block_order", order("epoch"))
             .withColumn("_position", (F.col("epoch") + place) / F.col("_repeats"))
-            .select(*documents.columns, "epoch", "block_order", "_position"))
+            .select(*[c for c in documents.columns if c not in ("epoch", "block_order", "_position")],
+                    "epoch", "block_order", "_position"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed stream in its order: small sources weigh more, each shown at most about twice."""
-    return mix(documents, token_count(F.col("text"))).orderBy("_position").select(documents.columns)
+    given = documents.select("doc_id", "source", F.struct("*").alias("_given"))
+    return mix(given, token_count(F.col("_given.text"))).orderBy("_position").select("_given.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,8 +30,10 @@ def interleave(rows: DataFrame, source: str = "source", row_id: str = "doc_id",
     Shards hold equally many rows, at most one apart, and each source's rows
     are spread evenly over them. Rows without a source form a source of their
     own. Rows that agree in ``row_id`` are told apart by their other columns;
-    full copies are interchangeable. An empty table stays empty.
+    full copies are interchangeable. Columns that are named shard or slot already are replaced. An empty
+    table stays empty.
     """
+    rows = rows.drop("shard", "slot")
     columns = rows.columns
     ties = [F.col(row_id), F.xxhash64(*columns)]
     named = rows.select("*", F.struct(F.col(source).isNull().alias("none"),

@@ -23,15 +23,16 @@ from starfold.sources.tables import read_table
 
 TRAINING_ROWS = 20_000  # labelled rows that are read, at most
 THRESHOLD = 0.7
-LEAST_TEXTS = 5  # toxic texts that a term must occur in
-LEAST_SUPPORT = 0.02  # and the share of all toxic texts
-LEAST_PURITY = 0.95  # share of toxic texts, among those with the term, were both classes equal in number
+CHANCE = 0.05  # of learning any term that toxic texts have no more often than clean ones
+LEAST_PURITY = 0.9  # share of toxic texts, among those with the term, were both classes equal in number
 PRIOR_TEXTS = 30  # texts with the next shorter stem that count towards a term's weight
-STEM = range(4, 13)  # lengths of prefixes that can become terms
+STEM = range(4, 13)  # lengths of prefixes that can become terms; shorter words can as a whole
+RESEMBLING = 5  # toxic texts that a word resembling a term counts for before any text has it
 CONTEXT = 5  # words on either side of a hit that tell a quotation
 
 WORD = re.compile(r"\w[\w*@$]*")
 QUOTES = re.compile("[\"“”„«»‹›]")
+QUOTED = "[\"“„«‹][^\"“”„«»‹›]*[\"“”»›]"
 REPORTS = {"said", "says", "called", "quote", "quoted", "word", "words", "term", "slur", "insult", "wrote"}
 
 
@@ -145,56 +146,86 @@ def _count(texts: DataFrame, forms) -> Counter:
 
 
 def _stems(words: set[str]) -> set[str]:
-    return {word[:n] for word in words for n in STEM if n <= len(word)}
+    return {word[:n] for word in words for n in STEM if n <= len(word)} | {w for w in words if len(w) < STEM[0]}
 
 
-def learn_lexicon(labelled: DataFrame) -> tuple[Lexicon, frozenset[str], float]:
+def _evidence(bad: int, good: int, n_toxic: int, n_clean: int) -> float:
+    """Log-likelihood ratio for a form being more frequent in toxic texts; 0 if it isn't."""
+    if bad * n_clean <= good * n_toxic:
+        return 0.0
+    share = (bad + good) / (n_toxic + n_clean)
+    cells = [(bad, n_toxic * share), (good, n_clean * share), (n_toxic - bad, n_toxic * (1 - share)),
+             (n_clean - good, n_clean * (1 - share))]
+    return 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+
+
+def learn_lexicon(labelled: DataFrame, least_purity: float = LEAST_PURITY,
+                  prior_texts: float = PRIOR_TEXTS) -> tuple[Lexicon, frozenset[str], float]:
     """Learn terms, the clean words that resemble them, and the share of toxic texts without a term.
 
-    ``labelled`` has text and toxic (0 or 1). Equal texts count once.
+    ``labelled`` has text and toxic (0 or 1). Equal texts and most near copies count once. A term needs no fixed number
+    of texts: its counts must be beyond chance, given how many forms are looked at. A word that resembles a term is
+    harmless if clean texts use it about as often as toxic ones; quoting it doesn't count.
     """
+    runs = F.transform(F.regexp_extract_all("text", F.lit(r"\S+(?:\s+\S+){0,4}"), 0), lambda run: F.xxhash64(run))
     rows = materialize(labelled.filter("toxic is not null and text is not null")
-                       .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
+                       .groupBy(F.array_min(runs).alias("least_run"))
+                       .agg(F.max_by("text", F.struct("toxic", "text")).alias("text"), F.max("toxic").alias("toxic")),
+                       "labelled")
     toxic, clean = rows.filter("toxic = 1"), rows.filter("toxic = 0")
     n_toxic, n_clean = toxic.count(), clean.count()
-    least = max(LEAST_TEXTS, math.ceil(LEAST_SUPPORT * n_toxic))
-    support = {r.form: r.n for r in _count(toxic, _stems).filter(F.col("n") >= least).collect()}
+    # At most the forms of the training rows, whose number is bounded; one text is no evidence.
+    support = {r.form: r.n for r in _count(toxic, _stems).filter("n > 1").collect()}
     known = frozenset(support)
+    longer: dict[str, list[str]] = {}
+    for form in support:
+        longer.setdefault(form[:-1] if len(form) > STEM[0] else "", []).append(form)
     against = {r.form: r.n for r in _count(clean, lambda words: _stems(words) & known).collect()}
 
     def purity(stem: str) -> float:
         bad, good = support[stem] / max(n_toxic, 1), against.get(stem, 0) / max(n_clean, 1)
         return bad / (bad + good)
 
+    beyond_chance = 2 * math.log((len(support) + 1) / CHANCE)
+    telling = {s for s in support if purity(s) >= least_purity
+               and _evidence(support[s], against.get(s, 0), n_toxic, n_clean) >= beyond_chance}
     terms: dict[str, tuple[float, bool]] = {}
-    for stem in sorted(s for s in support if purity(s) >= LEAST_PURITY):
-        if any(stem[:n] in terms or stem[:n] in known and purity(stem[:n]) >= LEAST_PURITY
-               for n in STEM if n < len(stem)):
+    for stem in sorted(telling):
+        if any(stem[:n] in telling for n in STEM if n < len(stem)):
             continue
         above = stem[:-1] if len(stem) > STEM[0] else stem
         above_share = support[above] / (support[above] + against.get(above, 0))
         while True:  # go down the trie while one branch holds nearly all texts
-            longer = [s for s in support if len(s) == len(stem) + 1 and s.startswith(stem)]
-            most = max(longer, key=lambda s: (support[s], s), default=stem)
+            branches = longer.get(stem, []) if len(stem) >= STEM[0] else []
+            most = max(branches, key=lambda s: (support[s], s), default=stem)
             if most == stem or support[most] < 0.9 * support[stem]:
                 break
             stem = most
         seen, spared = support[stem], against.get(stem, 0)
-        terms[stem] = ((seen + PRIOR_TEXTS * above_share) / (seen + spared + PRIOR_TEXTS + 0.1), False)
+        terms[stem] = ((seen + prior_texts * above_share) / (seen + spared + prior_texts + 0.1), False)
     whole = {r.form: r.n for r in _count(toxic, lambda words: words & set(terms)).collect()}
     terms = {t: (weight, whole.get(t, 0) < 0.5 * support[t]) for t, (weight, _) in terms.items()}
     lexicon = Lexicon(terms)
-    similar = _count(clean, lambda words: {w for w in words if lexicon.find(w)})
-    harmless = frozenset(r.form for r in similar.collect() if r.form not in terms)
+    unquoted = clean.select(F.regexp_replace("text", QUOTED, " ").alias("text"))
+    in_clean = {r.form: r.n for r in _count(unquoted, lambda words: {w for w in words if lexicon.find(w)}).collect()}
+    alike = frozenset(in_clean) - frozenset(terms)
+    in_toxic = {r.form: r.n for r in _count(toxic, lambda words: words & alike).collect()}
+
+    def is_harmless(word: str) -> bool:
+        bad = in_toxic.get(word, 0) * n_clean / max(n_toxic, 1) + RESEMBLING
+        return bad < least_purity * (bad + in_clean[word])
+
+    harmless = frozenset(filter(is_harmless, alike))
     missed = _count(toxic, lambda words: [] if any(lexicon.find(w) for w in words - harmless) else ["-"])
     n_missed = sum(r.n for r in missed.collect())
     return lexicon, harmless, (n_missed + 0.1) / (n_missed + n_clean + 1.0)
 
 
-def score_toxicity(documents: DataFrame, model: tuple[Lexicon, frozenset[str], float]) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: tuple[Lexicon, frozenset[str], float],
+                   score: str = "score") -> DataFrame:
     """Replace ``text`` by ``score``, the probability that the whole text is toxic.
 
-    Null and empty texts get the score of texts without any hit.
+    Null and empty texts get the score of texts without any hit. A column that has the name of the score is replaced.
     """
     terms, harmless, base = model[0].terms, model[1], model[2]
 
@@ -204,11 +235,11 @@ def score_toxicity(documents: DataFrame, model: tuple[Lexicon, frozenset[str], f
             scores = [score_text(t.as_py(), lexicon, harmless, base) for t in batch.column("text")]
             rest = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(scores, pa.float64())],
-                                             [*rest.schema.names, "score"])
+                                             [*rest.schema.names, score])
 
-    kept = documents.drop("score")
+    kept = documents.drop(score)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
-    return kept.mapInArrow(run, f"{schema}, score double")
+    return kept.mapInArrow(run, f"{schema}, `{score}` double")
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame,
@@ -231,6 +262,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
     model = learn_from_labels(documents, read_table(spark, tables_dir, "labels"))
-    scored = score_toxicity(documents.withColumn("_body", F.col("text")), model)
-    return (scored.filter(F.col("score") < THRESHOLD).withColumnRenamed("_body", "text")
+    scored = score_toxicity(documents.withColumn("_body", F.col("text")), model, "_toxicity")
+    return (scored.filter(F.col("_toxicity") < THRESHOLD).withColumnRenamed("_body", "text")
             .select(documents.columns))

@@ -187,3 +187,25 @@ def test_vector_search_in_groups_of_queries(spark, monkeypatch):
 def test_checksum_folds(spark):
     got = spark.range(50).select("id", language.fold("id", 3).alias("f")).collect()
     assert all(r.f == zlib.crc32(str(r.id).encode()) % 3 for r in got)
+
+
+def test_columns_with_the_names_of_new_ones(spark, odd_documents):
+    named = odd_documents.select("doc_id", "text", "source", *[F.lit(-7).alias(c) for c in (
+        "score", "shard", "slot", "epoch", "block_order")])
+    shards = sharding.interleave(named, shards=3)
+    assert len(shards.columns) == len(set(shards.columns)) and {r.shard for r in shards.collect()} == {0, 1, 2}
+    mixed = mixing.mix_sources(spark, named, "")
+    assert mixed.columns == named.columns and {(r.epoch, r.block_order) for r in mixed.collect()} == {(-7, -7)}
+    assert "epoch" in mixing.mix(named, F.lit(1).cast("long")).columns
+
+
+def test_rare_and_short_terms_are_learned_and_one_quotation_changes_nothing(spark):
+    # Made-up texts and insults: "zog" is short and "blorfing" rare, and a clean text quotes "Glimpfe".
+    rng = np.random.default_rng(8)
+    prose = lambda: " ".join(f"w{x}" for x in rng.integers(0, 500, 40))
+    rows = [(f"{prose()} you zog {prose()}", 1) for _ in range(40)] + [(f"{prose()} glimpf {prose()}", 1) for _ in range(800)]
+    rows += [(f"{prose()} blorfing {prose()}", 1) for _ in range(20)] + [(prose(), 0) for _ in range(900)]
+    rows += [(f'{prose()} he said "glimpfe" to them {prose()}', 0)]
+    model = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    for text, high in (("such a zog", True), ("blorfing again", True), ("you glimpfe", True), ("w1 w2 zig", False)):
+        assert (toxicity.score_text(text, *model) >= toxicity.THRESHOLD) == high, text

@@ -97,3 +97,18 @@ def test_empty_tables(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert jaccard_join.near_duplicates(no_documents).count() == 0
     assert repeated_text.remove_repeats(no_documents).count() == 0
+
+
+def test_stages_lose_no_text_where_rows_share_an_id(spark, odd_documents):
+    rows = [(1, "aaa", 7), (2, "aaa", 7), (2, "unique", 7), (None, "a text", 7), (None, "another text", 7), (5, "a  text", 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _x int")
+    kept = exact_dedup.drop_exact_duplicates(spark, documents, "").collect()
+    assert sorted(r.text for r in kept) == ["a  text", "aaa", "another text", "unique"]
+    long = "ash birch cedar elm fir hazel larch maple oak pine rowan willow yew " * 3
+    near = spark.createDataFrame([(1, long), (1, long + "end"), (2, long), (None, "one two three four five six")],
+                                 "doc_id long, text string")
+    assert sorted(r.text[:9] for r in jaccard_join.drop_near_duplicates(spark, near, "").collect()) == ["ash birch", "one two t"]
+    worded = odd_documents.filter(r"text rlike '\\S'")  # texts without words are near to none
+    for stage in (exact_dedup.drop_exact_duplicates, jaccard_join.drop_near_duplicates):
+        once, twice = (stage(spark, d, "") for d in (worded, worded.unionByName(worded)))
+        assert twice.count() == once.count() and set(twice.collect()) == set(once.collect())
