@@ -5,6 +5,9 @@ that the first coordinates hold most of their length (the right singular
 vectors of a sample); the sum over these coordinates plus the product of the
 remaining lengths bounds the whole inner product (Cauchy-Schwarz). Only pairs
 whose bound reaches a query's k-th best score so far are computed in full.
+
+Queries lie in groups and vectors in cells of similar length, both of bounded size. A task
+compares one group with one cell. Neither goes where lengths alone rule out a result.
 """
 
 from __future__ import annotations
@@ -16,23 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm.ranks import rank_in_group, shuffle_key
 from starfold.operators.topk import top_k_per_group
 from starfold.session import materialize
 from starfold.sources.tables import read_table
 
-QUERIES_AT_ONCE = 16_384  # queries sent to the workers together
+GROUP_VALUES = 1 << 21  # components of all queries in a group, about
+CELL_VALUES = 1 << 22  # components of all vectors in a cell, at most
 FIRST_VECTORS = 1_024  # longest vectors, which give every query a first k-th best score
 SAMPLE = 10_000  # vectors whose singular vectors give the rotation
 _BLOCK = 1_024  # vectors compared at a time
 _PAIRS = 65_536  # pairs computed in full at a time
 
 
-def _matrix(rows: list, width: int) -> np.ndarray:
+def _matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Integer vectors as a matrix; shorter ones are filled up with zeros."""
+    if isinstance(rows, pa.ChunkedArray):
+        rows = rows.combine_chunks()
+    sizes = rows.value_lengths().to_numpy(zero_copy_only=False)
     out = np.zeros((len(rows), width), np.int64)
-    for i, row in enumerate(rows):
-        out[i, :len(row)] = row
+    out[np.arange(width) < sizes[:, None]] = rows.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
@@ -81,48 +86,67 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     Both tables have (vec_id, v), ``v`` an array of integers without nulls;
     shorter vectors count as filled up with zeros. A query is not its own
     partner. Returns query_id, rank, vec_id, score; fewer than ``k`` rows per query if there
-    are fewer vectors.
+    are fewer vectors. Rows without a vec_id take no part.
 
-    Queries go to the workers in groups of fixed size, so neither table is
-    ever held in one place.
+    Only the longest vectors and a sample, both of fixed number, pass through the driver.
     """
-    spark = vectors.sparkSession
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = materialize(vectors.select("vec_id", "v", length.alias("length"))
-                          .repartitionByRange(parts, F.desc("length"), "vec_id")
-                          .sortWithinPartitions(F.desc("length")), "vectors")
-    width = max(ordered.agg(F.max(F.size("v"))).first()[0] or 1, 1)
-    sample = ordered.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("v").collect()
-    seen = _matrix([r.v for r in sample], width).astype(float)
+    vectors, queries = (t.filter("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("v").cast("array<long>"),
+                                                              length.alias("length")) for t in (vectors, queries))
+    size = vectors.agg(F.max(F.size("v")).alias("width"), F.count(F.lit(1)).alias("n")).first()
+    width = max(size.width or 1, 1)
+    cell_bits = max(CELL_VALUES // width, 1).bit_length() - 1
+    order = [F.desc("length"), F.col("vec_id")]
+    # Row numbers start anew in each partition, so their upper bits name a run of at most 2^cell_bits vectors.
+    ordered = materialize(vectors.repartitionByRange((size.n >> cell_bits) + 1, *order).sortWithinPartitions(*order)
+                          .withColumn("cell", F.shiftright(F.monotonically_increasing_id(), cell_bits)), "vectors")
+    sample = ordered.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("v").toArrow()
+    seen = _matrix(sample["v"], width).astype(float)
     rotation = np.linalg.svd(seen.T @ seen)[0]  # the sample's right singular vectors
-    longest = ordered.orderBy(F.desc("length"), "vec_id").limit(FIRST_VECTORS).collect()
-
-    ranked = materialize(rank_in_group(
-        queries.select("vec_id", "v", F.lit(0).alias("_all"), shuffle_key(0, "vec_id").alias("_key")),
-        ["_all"], "_key", ["vec_id"], "_rank", "_n").select("vec_id", "v", "_rank"), "queries")
-    schema = "query_id long, vec_id long, score long"
-    found = spark.createDataFrame([], schema)
-    for first in range(0, ranked.count(), QUERIES_AT_ONCE):
-        some = ranked.filter(F.col("_rank").between(first, first + QUERIES_AT_ONCE - 1)).collect()
-        ids, matrix = np.array([r.vec_id for r in some]), _matrix([r.v for r in some], width)
-        start = _Queries(ids, matrix, rotation, k)
-        start.see(np.array([r.vec_id for r in longest]), _matrix([r.v for r in longest], width))
-        shared = spark.sparkContext.broadcast((ids, matrix, rotation, start.least))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, matrix, rotation, least = shared.value
-            state = _Queries(ids, matrix, rotation, k)
-            state.least = least.copy()
-            for batch in batches:
-                for at in range(0, batch.num_rows, _BLOCK):
-                    block = batch.slice(at, _BLOCK)
-                    state.see(block.column(0).to_numpy(), _matrix(block.column(1).to_pylist(), width))
-            q, score, vec = state.best.T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(vec), pa.array(-score)],
-                                             ["query_id", "vec_id", "score"])
-
-        found = found.unionByName(ordered.select("vec_id", "v").mapInArrow(run, schema))
+    longest = ordered.orderBy(*order).limit(FIRST_VECTORS).select("vec_id", "v").toArrow()
+    first_ids, first_vectors = longest["vec_id"].to_numpy(), _matrix(longest["v"], width)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _BLOCK):
+                part = batch.slice(at, _BLOCK)
+                state = _Queries(part.column(0).to_numpy(), _matrix(part.column(1), width), rotation, k)
+                state.see(first_ids, first_vectors)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(state.least)], [*part.schema.names, "least"])
+
+    groups = queries.count() * width // GROUP_VALUES + 1
+    started = materialize(
+        queries.mapInArrow(start, "vec_id long, v array<long>, length double, least double")
+        # The length from which on a vector can reach the k-th best score, a little lowered for rounding.
+        .withColumn("reach", F.when(F.col("length") > 0, (F.col("least") - 1) / F.col("length") * (1 - F.signum("least") * 1e-8))
+                    .otherwise(F.lit(float("-inf"))))
+        .withColumn("group", F.pmod(F.xxhash64("vec_id", "v"), F.lit(groups))), "queries")
+
+    # One entry for each group or cell.
+    reaches = started.groupBy("group").agg(F.min("reach").alias("reach")).select(
+        F.collect_list(F.struct("group", "reach"))).scalar()
+    lengths = ordered.groupBy("cell").agg(F.max("length").alias("length")).select(
+        F.collect_list(F.struct("cell", "length"))).scalar()
+    asked = started.withColumn("_all", lengths).withColumn(
+        "_cells", F.filter("_all", lambda c: c["length"] >= F.col("reach"))).select(
+        "group", F.explode("_cells.cell").alias("cell"), "vec_id", "v", "least")
+    met = ordered.withColumn("_all", reaches).withColumn(
+        "_groups", F.filter("_all", lambda g: g["reach"] <= F.col("length"))).select(
+        F.explode("_groups.group").alias("group"), "cell", "vec_id", "v", "length")
+
+    def compare(some: pa.Table, cell: pa.Table) -> pa.Table:
+        state = _Queries(some["vec_id"].to_numpy(), _matrix(some["v"], width), rotation, k)
+        state.least = some["least"].to_numpy().copy()
+        cell = cell.sort_by([("length", "descending"), ("vec_id", "ascending")]) if len(some) else cell.slice(0, 0)
+        for at in range(0, len(cell), _BLOCK):
+            block = cell.slice(at, _BLOCK)
+            state.see(block["vec_id"].to_numpy(), _matrix(block["v"], width))
+        q, score, vec = state.best.T
+        return pa.table({"query_id": pa.array(state.ids[q], pa.int64()), "vec_id": pa.array(vec, pa.int64()),
+                         "score": pa.array(-score, pa.int64())})
+
+    found = asked.groupBy("group", "cell").cogroup(met.groupBy("group", "cell")).applyInArrow(
+        compare, "query_id long, vec_id long, score long")
     return top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "vec_id",
                            position_col="rank").select("query_id", "rank", "vec_id", "score")
 

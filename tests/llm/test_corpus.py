@@ -172,8 +172,11 @@ def test_vector_search_agrees_with_sql(spark, name):
     assert_same(found, duck(folder(name)), topk_search.NEAREST_VECTORS_SQL)
 
 
-def test_vector_search_in_groups_of_queries(spark, monkeypatch):
-    monkeypatch.setattr(topk_search, "QUERIES_AT_ONCE", 3)
+@pytest.mark.parametrize("first", [1, 1024])
+def test_vector_search_in_groups_and_cells(spark, monkeypatch, first):
+    monkeypatch.setattr(topk_search, "GROUP_VALUES", 9)
+    monkeypatch.setattr(topk_search, "CELL_VALUES", 12)
+    monkeypatch.setattr(topk_search, "FIRST_VECTORS", first)
     rows = [(i, [i % 4, -i, 7]) for i in range(20)] + [(20, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk_search.top_inner_products(
