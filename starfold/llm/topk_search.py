@@ -3,8 +3,9 @@
 Vectors are processed from the longest to the shortest. They are rotated so
 that the first coordinates hold most of their length (the right singular
 vectors of a sample); the sum over these coordinates plus the product of the
-remaining lengths bounds the whole inner product (Cauchy-Schwarz). Only pairs
-whose bound reaches a query's k-th best score so far are computed in full.
+remaining lengths bounds the whole inner product (Cauchy-Schwarz). The sums grow
+piece by piece, and only pairs whose bound reaches a query's k-th best score so far
+are computed in full.
 
 Queries lie in groups and vectors in cells of similar length, both of bounded size. A task
 compares one group with one cell. Neither goes where lengths alone rule out a result.
@@ -27,6 +28,7 @@ GROUP_VALUES = 1 << 21  # components of all queries in a group, about
 CELL_VALUES = 1 << 22  # components of all vectors in a cell, at most
 FIRST_VECTORS = 1_024  # longest vectors, which give every query a first k-th best score
 SAMPLE = 10_000  # vectors whose singular vectors give the rotation
+PIECES = 4  # of the rotated vectors, after each of which pairs are given up
 _BLOCK = 1_024  # vectors compared at a time
 _PAIRS = 65_536  # pairs computed in full at a time
 
@@ -46,26 +48,42 @@ class _Queries:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int):
         self.ids, self.vectors, self.rotation, self.k = ids, vectors, rotation, k
-        self.head = max(1, rotation.shape[1] // 4)
-        self.rotated, self.length, self.tail = self._rotate(vectors)
+        self.ends = [rotation.shape[1] * i // PIECES for i in range(1, PIECES + 1)]
+        self.rotated, self.length, self.tails = self._rotate(vectors)
         self.least = np.full(len(ids), -np.inf)
         self.best = np.empty((0, 3), np.int64)  # query place, -score, vector id
 
     def _rotate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rotated vectors, their lengths, and what is left of the lengths after each piece."""
         turned = vectors @ self.rotation
-        return (turned[:, :self.head], np.sqrt((turned ** 2).sum(axis=1)),
-                np.sqrt((turned[:, self.head:] ** 2).sum(axis=1)))
+        tails = [np.sqrt((turned[:, end:] ** 2).sum(axis=1)) for end in self.ends]
+        return turned, np.sqrt((turned ** 2).sum(axis=1)), np.stack(tails, axis=1)
+
+    def _open_pairs(self, rows: np.ndarray, rotated: np.ndarray, tails: np.ndarray,
+                    slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of queries and vectors whose inner product may count, by partial sums that grow piece by piece."""
+        columns, start = np.arange(len(rotated)), 0
+        sums = np.zeros((len(rows), len(columns)))
+        for piece, end in enumerate(self.ends):
+            sums += self.rotated[rows, start:end] @ rotated[columns, start:end].T
+            left = (self.least[rows] - slack[rows])[:, None] - np.outer(self.tails[rows, piece], tails[columns, piece])
+            counts = sums >= left
+            some, others = counts.any(axis=1), counts.any(axis=0)
+            if not (some.all() and others.all()):  # go on without those that have no pair left
+                rows, columns = rows[some], columns[others]
+                sums, counts = sums[some][:, others], counts[some][:, others]
+            start = end
+        q, v = np.nonzero(counts)
+        return rows[q], columns[v]
 
     def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Compare vectors of about equal length with the queries that they can still matter to."""
-        rotated, length, tail = self._rotate(vectors)
+        rotated, length, tails = self._rotate(vectors)
         slack = 1.0 + 1e-9 * length.max(initial=0.0) * self.length
         live = np.flatnonzero(self.length * length.max(initial=0.0) + slack >= self.least)
         found = [self.best]
         for part in np.array_split(live, len(live) // _BLOCK + 1):
-            bound = self.rotated[part] @ rotated.T + np.outer(self.tail[part], tail)
-            q, v = np.nonzero(bound + slack[part, None] >= self.least[part, None])
-            q = part[q]
+            q, v = self._open_pairs(part, rotated, tails, slack)
             for at in range(0, len(q), _PAIRS):
                 qs, vs = q[at:at + _PAIRS], v[at:at + _PAIRS]
                 score = np.einsum("ij,ij->i", self.vectors[qs], vectors[vs])
