@@ -1,6 +1,7 @@
 """Sharding, mixing, packing, language, toxicity, chat formatting and vector search."""
 
 import glob
+import hashlib
 import math
 import os
 import tempfile
@@ -166,6 +167,22 @@ def test_conversations_read_back(spark):
     assert digests.count() == expected.count() and wrong.isEmpty()
 
 
+def test_conversation_digests_equal_plain_python(spark):
+    stored = spark.read.parquet(os.path.join(folder("sf0.001"), "conversations.parquet"))
+    # Made-up turns that hold control strings themselves.
+    hostile = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]"),
+               (-1, 2, "user", None), (-1, 3, "assistant", "\\ <s> \n")]
+    stored = stored.select("conv_id", "turn", "role", "text").union(
+        spark.createDataFrame(hostile, "conv_id long, turn int, role string, text string"))
+    turns, answers = {}, {}
+    for r in sorted(stored.collect(), key=lambda r: (r.conv_id, r.turn)):
+        turns[r.conv_id] = turns.get(r.conv_id, "") + f"{r.role}\n{r.text or ''}\n"
+        answers[r.conv_id] = answers.get(r.conv_id, "") + (r.text or "" if r.role == "assistant" else "")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {r.conv_id: (r.turns_sha256, r.loss_sha256, r.loss_chars) for r in chat.conversation_digests(stored).collect()}
+    assert got == {c: (digest(turns[c]), digest(answers[c]), len(answers[c])) for c in turns}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_vector_search_agrees_with_sql(spark, name):
     found = topk_search.nearest_vectors(spark, folder(name))
