@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import sys
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,33 +180,37 @@ def thumbnails(images: DataFrame, sizes=THUMBNAIL_SIZES) -> DataFrame:
     return pixels.mapInPandas(run, T.StructType(THUMB_FIELDS))
 
 
-RATIO_FIELDS = [
-    T.StructField("path", T.StringType()), T.StructField("lossless_bytes", T.LongType()),
-    T.StructField("lossy_bytes", T.LongType()), T.StructField("ratio", T.DoubleType()),
-]
-
-
 def compression_ratio(images: DataFrame, keep_bits: int = 4) -> DataFrame:
     """Lossy over lossless compressed size per image.
 
-    Lossless is DEFLATE of the raw pixels (as PNG stores them); lossy first
-    keeps only the top ``keep_bits`` bits of every channel. Busy pictures
-    keep much of their size after quantizing; flat ones shrink to little.
+    Both are the bytes an entropy coder needs for the differences between neighbouring pixels; lossy first
+    keeps only the top ``keep_bits`` bits of every channel. Busy pictures keep much of their size after
+    quantizing; flat ones shrink to little. The ratio of an image without any difference is null.
     """
     mask = (0xFF << (8 - keep_bits)) & 0xFF
 
+    def counts(pixels: np.ndarray, channels: int) -> np.ndarray:
+        steps = pixels.copy()
+        steps[channels:] -= pixels[:-channels]
+        return np.bincount(steps, minlength=256)
+
     def run(batches):
         for pdf in batches:
-            rows = []
-            for path, data in zip(pdf["path"], pdf["data"]):
-                raw = bytes(data)
-                lossless = len(zlib.compress(raw, 6))
-                quantized = (np.frombuffer(raw, dtype=np.uint8) & mask).tobytes()
-                lossy = len(zlib.compress(quantized, 6))
-                rows.append([path, lossless, lossy, lossy / lossless if lossless else None])
-            yield pd.DataFrame(rows, columns=[f.name for f in RATIO_FIELDS])
-
-    return images.select("path", "image.data").mapInPandas(run, T.StructType(RATIO_FIELDS))
+            pixels = [np.frombuffer(data, dtype=np.uint8) for data in pdf["data"]]
+            yield pd.DataFrame({"path": pdf["path"],
+                                "lossless": [counts(p, c) for p, c in zip(pixels, pdf["nChannels"])],
+                                "lossy": [counts(p & mask, c) for p, c in zip(pixels, pdf["nChannels"])]})
+
+    def coded_bytes(counted: str) -> Column:
+        total = F.aggregate(counted, F.lit(0).cast("long"), lambda s, n: s + n)
+        bits = F.aggregate(counted, F.lit(0.0), lambda s, n: s + F.when(n > 0, n * F.log2(total / n)).otherwise(0.0))
+        return F.ceil(bits / 8).cast("long")
+
+    counted = images.select("path", "image.nChannels", "image.data").mapInPandas(
+        run, "path string, lossless array<long>, lossy array<long>")
+    sizes = counted.select("path", coded_bytes("lossless").alias("lossless_bytes"),
+                           coded_bytes("lossy").alias("lossy_bytes"))
+    return sizes.withColumn("ratio", F.try_divide(F.col("lossy_bytes").cast("double"), "lossless_bytes"))
 
 
 def list_files(images: DataFrame, contains: str = ".hp.") -> DataFrame:

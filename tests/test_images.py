@@ -3,7 +3,7 @@
 import hashlib
 import math
 import os
-import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,11 +87,18 @@ def test_filters_and_grid_match_plain_python(spark, sf001, brute):
 
 def test_compression_ratio_matches_plain_python(spark, sf001, images):
     got = {r.path: r for r in media.image_compression_ratio(spark, sf001).collect()}
+
+    def coded_bytes(pixels: bytes, channels: int) -> int:
+        steps = Counter((p - (pixels[i - channels] if i >= channels else 0)) % 256 for i, p in enumerate(pixels))
+        return math.ceil(sum(n * math.log2(len(pixels) / n) for n in steps.values()) / 8)
+
+    assert len(got) == len(images)
     for row in images:
-        raw = bytes(row["image"]["data"])
-        lossless = len(zlib.compress(raw, 6))
-        lossy = len(zlib.compress(bytes(b & 0xF0 for b in raw), 6))
-        assert (got[row["path"]].lossless_bytes, got[row["path"]].lossy_bytes) == (lossless, lossy)
+        raw, channels, r = bytes(row["image"]["data"]), row["image"]["nChannels"], got[row["path"]]
+        # Logarithms may differ in their last digit.
+        assert abs(r.lossless_bytes - coded_bytes(raw, channels)) <= 1
+        assert abs(r.lossy_bytes - coded_bytes(bytes(b & 0xF0 for b in raw), channels)) <= 1
+        assert r.ratio == (r.lossy_bytes / r.lossless_bytes if r.lossless_bytes else None)
 
 
 def test_thumbnails_keep_channels_and_sizes(spark, sf001, images):
