@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starfold.operators import cooccurrence as co
 from starfold.operators import sampling
+from starfold.plans import recommend
 from starfold.sources.tables import read_table
 
 
@@ -141,6 +142,15 @@ def test_added_pairs_complete_the_stored_counts(spark, block):
     assert got == {(a, b): n for (a, b), n in brute_pairs(rows, 1).items() if a < b}
 
 
+def test_stored_counts_list_both_orders_of_a_pair(spark, scratch):
+    rows = edge_rows(seed=13)
+    stored, fresh = (spark.createDataFrame(r, "login_id long, repo_id long") for r in (rows[::2], rows[1::2]))
+    recommend.run_add_pair_counts(spark, None, stored, f"{scratch}/pairs", "first")
+    recommend.run_add_pair_counts(spark, stored, fresh, f"{scratch}/pairs", "second")
+    got = recommend.stored_cooccurrence(spark, f"{scratch}/pairs", stored.unionByName(fresh), 2).collect()
+    assert {(r.repo_a, r.repo_b): r.n_ab for r in got} == brute_pairs(rows, 2)
+
+
 def llr(n_ab, n_a, n_b, n):
     cells = (n_ab, n_a - n_ab, n_b - n_ab, n - n_a - n_b + n_ab)
     xlogx = lambda x: x * math.log(x) if x else 0.0
