@@ -10,6 +10,16 @@ from starfold.operators.topk import top_k_per_group
 from starfold.session import materialize
 
 
+# Joined rows that one task adds up; its hash table and sort then take a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def joined_rows(left: DataFrame, right: DataFrame, key: str) -> int:
+    """How many rows the join of two tables on ``key`` gives, from the tables' counts per key."""
+    counts = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return counts(left, "n").join(counts(right, "m"), key).agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0
+
+
 def hit_rates(ratings: DataFrame, recommendations: DataFrame, split) -> DataFrame:
     """Per model, the share of ratings since ``split`` that users' earlier ratings lead to.
 
@@ -42,9 +52,14 @@ def for_users(ratings: DataFrame, recommendations: DataFrame, limit: int = 20) -
     lists it is in; projects that the user has rated are left out.
     """
     rated = ratings.select("login_id", "repo_id").distinct()
-    scored = (rated.join(recommendations.select("repo_id", "recommended_repo_id", "score"), "repo_id")
-              .groupBy("login_id", F.col("recommended_repo_id").alias("repo_id"))
-              .agg(F.sum("score").alias("score"))
+    lists = recommendations.select("repo_id", "recommended_repo_id", "score")
+    # The neighbours are many times the ratings they come from, so tasks are dealt by their number. Spark would set
+    # the tasks by the size of the ratings. With fewer partitions than usual, it would deal them again.
+    usual = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    tasks = max(usual, joined_rows(rated, lists, "repo_id") // ROWS_PER_TASK + 1)
+    scored = (rated.join(lists, "repo_id").select("login_id", F.col("recommended_repo_id").alias("repo_id"), "score")
+              .repartition(tasks, "login_id", "repo_id")
+              .groupBy("login_id", "repo_id").agg(F.sum("score").alias("score"))
               .join(rated, ["login_id", "repo_id"], "left_anti"))
     best = top_k_per_group(scored, ["login_id"], [F.round("score", 6).desc(), F.asc("repo_id")],
                            limit, spread_col="repo_id", position_col="position")
