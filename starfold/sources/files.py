@@ -21,6 +21,19 @@ def stream_location(source: str) -> tuple[str, dict[str, str]]:
     return source, {}
 
 
+# What a micro-batch reads at most, unless a single file is larger.
+MICRO_BATCH_BYTES = 256 << 20
+
+
+def micro_batches(max_files: int | None = None) -> dict[str, str]:
+    """Reader options that cut a stream of files into micro-batches: by size, or else by number of files.
+
+    A micro-batch has fixed costs, such as storing the state of every partition. By size, an input of many small files
+    doesn't pay them for each file.
+    """
+    return {"maxBytesPerTrigger": str(MICRO_BATCH_BYTES)} if max_files is None else {"maxFilesPerTrigger": str(max_files)}
+
+
 def list_files(spark: SparkSession, path: str, contains: str | None = None,
                glob: str | None = None) -> DataFrame:
     """Non-empty files under a folder with their sizes, optionally filtered by name.

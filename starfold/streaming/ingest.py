@@ -30,7 +30,7 @@ from starfold.functions.time import utc_day
 from starfold.operators import events as ev
 from starfold.operators import ingest, merges
 from starfold.session import temporary_tables
-from starfold.sources.files import stream_location
+from starfold.sources.files import micro_batches, stream_location
 from starfold.sources.tables import read_if_present, read_table
 
 APPLIED_SCHEMA = T.StructType([
@@ -131,7 +131,7 @@ def flush(spark: SparkSession, state_root: str, initial_dir: str) -> bool:
     return close_days(spark, state_root, initial_dir)
 
 
-def stream_ingest(spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet",
+def stream_ingest(spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None, fmt: str = "parquet",
                   schema=schemas.ARCHIVE_EVENTS, available_now: bool = True):
     """Start the stream: new archive files become micro-batches and are staged.
 
@@ -141,7 +141,7 @@ def stream_ingest(spark: SparkSession, source: str, state_root: str, checkpoint:
     """
     folder, options = stream_location(source)
     stream = (spark.readStream.schema(schema).format(fmt)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .options(**micro_batches(max_files_per_trigger))
               .options(**options).load(folder))
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: stage_micro_batch(spark, df, batch_id, state_root))

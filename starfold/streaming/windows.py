@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from starfold import schemas
 from starfold.functions.time import utc_day
-from starfold.sources.files import stream_location
+from starfold.sources.files import micro_batches, stream_location
 from starfold.streaming.pairs import state_on_disk
 from starfold.operators import events as ev
 
@@ -38,7 +38,7 @@ def daily_counts(stream: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream; each micro-batch appends its updated daily counts with its id.
 
     Appends are idempotent per batch id: a replayed micro-batch writes rows
@@ -46,7 +46,7 @@ def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint:
     and a replay carries the same values.
     """
     stream = (spark.readStream.schema(schemas.ARCHIVE_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .options(**micro_batches(max_files_per_trigger))
               .options(**stream_location(source)[1]).parquet(stream_location(source)[0]))
 
     def write(df, batch_id):

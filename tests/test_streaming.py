@@ -1,11 +1,13 @@
 """Streams equal their batch definitions, also across a stop and restart."""
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from starfold import schemas
 from starfold.operators import events as ev
 from starfold.operators import ingest
 from starfold.sources.tables import read_table
@@ -141,3 +143,13 @@ def test_window_counts_across_restart(spark, sf0001, scratch):
     batch = windows.window_counts(
         windows.daily_counts(read_table(spark, sf0001, "archive_events")), 7)
     assert sorted(rows_of_spark(streamed), key=repr) == sorted(rows_of_spark(batch), key=repr)
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    event = (1, "WatchEvent", (1, "someone"), (1, "a/b"), None, dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc))
+    for _ in range(4):
+        spark.createDataFrame([event], schemas.ARCHIVE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+    for name, start in (("days", windows.stream_daily_counts),):
+        query = start(spark, f"{scratch}/events", f"{scratch}/{name}", f"{scratch}/{name}-checkpoint")
+        query.awaitTermination()
+        assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [4]
