@@ -149,7 +149,7 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     event = (1, "WatchEvent", (1, "someone"), (1, "a/b"), None, dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc))
     for _ in range(4):
         spark.createDataFrame([event], schemas.ARCHIVE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
-    for name, start in (("days", windows.stream_daily_counts),):
+    for name, start in (("pairs", pairs.stream_new_pairs), ("days", windows.stream_daily_counts)):
         query = start(spark, f"{scratch}/events", f"{scratch}/{name}", f"{scratch}/{name}-checkpoint")
         query.awaitTermination()
         assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [4]
