@@ -33,10 +33,15 @@ def hit_rates(ratings: DataFrame, recommendations: DataFrame, split) -> DataFram
         .groupBy("login_id", F.col("repo_id").alias("recommended_repo_id"))
         .agg(F.count(F.lit(1)).alias("n")), "later-ratings")
     # Users without later ratings are dropped before their neighbours are listed.
-    led_to = (before.join(later, "login_id", "left_semi")
-              .join(recommendations.select("model_id", "repo_id", "recommended_repo_id"), "repo_id")
-              .join(later, ["login_id", "recommended_repo_id"])
-              .select("model_id", "login_id", "recommended_repo_id", "n").distinct())
+    before = before.join(later, "login_id", "left_semi")
+    lists = recommendations.select("model_id", "repo_id", "recommended_repo_id")
+    # Both orders of the joins find the same hits. Most listed neighbours are no hits, so the order that lists fewer
+    # of them moves less data.
+    if joined_rows(before, lists, "repo_id") <= joined_rows(later, lists, "recommended_repo_id"):
+        led_to = before.join(lists, "repo_id").join(later, ["login_id", "recommended_repo_id"])
+    else:
+        led_to = later.join(lists, "recommended_repo_id").join(before, ["login_id", "repo_id"], "left_semi")
+    led_to = led_to.select("model_id", "login_id", "recommended_repo_id", "n").distinct()
     hits = led_to.groupBy("model_id").agg(F.sum("n").alias("hits"))
     total = later.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     return (recommendations.select("model_id").distinct().join(hits, "model_id", "left")
