@@ -2,7 +2,7 @@
 
 import pytest
 
-from starfold.plans import ingest
+from starfold.plans import ingest, recommend
 from tests.oracle import assert_same, duck
 
 PLANS = {
@@ -11,6 +11,7 @@ PLANS = {
     "ingest_legacy_batch": (ingest.ingest_legacy_batch, ingest.INGEST_LEGACY_BATCH_SQL),
     "ingest_new_projects": (ingest.ingest_new_projects, ingest.INGEST_NEW_PROJECTS_SQL),
     "daily_refresh_rankings": (ingest.daily_refresh_rankings, ingest.DAILY_REFRESH_RANKINGS_SQL),
+    "refresh_recommendations": (recommend.refresh_recommendations, recommend.REFRESH_RECOMMENDATIONS_SQL),
 }
 
 
