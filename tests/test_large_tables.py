@@ -2,7 +2,7 @@
 
 import pytest
 
-from starfold.plans import ingest, recommend
+from starfold.plans import ingest, recommend, site
 from tests.oracle import assert_same, duck
 
 PLANS = {
@@ -12,6 +12,7 @@ PLANS = {
     "ingest_new_projects": (ingest.ingest_new_projects, ingest.INGEST_NEW_PROJECTS_SQL),
     "daily_refresh_rankings": (ingest.daily_refresh_rankings, ingest.DAILY_REFRESH_RANKINGS_SQL),
     "refresh_recommendations": (recommend.refresh_recommendations, recommend.REFRESH_RECOMMENDATIONS_SQL),
+    "nightly_site_build": (site.nightly_site_build, site.NIGHTLY_SITE_BUILD_SQL),
 }
 
 
