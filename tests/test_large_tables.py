@@ -2,7 +2,7 @@
 
 import pytest
 
-from starfold.plans import ingest, recommend, site
+from starfold.plans import ingest, pages, recommend, site
 from tests.oracle import assert_same, duck
 
 PLANS = {
@@ -13,6 +13,7 @@ PLANS = {
     "daily_refresh_rankings": (ingest.daily_refresh_rankings, ingest.DAILY_REFRESH_RANKINGS_SQL),
     "refresh_recommendations": (recommend.refresh_recommendations, recommend.REFRESH_RECOMMENDATIONS_SQL),
     "nightly_site_build": (site.nightly_site_build, site.NIGHTLY_SITE_BUILD_SQL),
+    "developer_pages": (pages.developer_pages, pages.DEVELOPER_PAGES_SQL),
 }
 
 
