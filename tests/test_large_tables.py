@@ -2,8 +2,8 @@
 
 import pytest
 
-from starfold.plans import ingest, pages, recommend, site
-from tests.oracle import assert_same, duck
+from starfold.plans import ingest, pages, recommend, site, streams
+from tests.oracle import assert_same, duck, rows_of_spark
 
 PLANS = {
     "batch_ratings_after_renames": (ingest.batch_ratings_after_renames, ingest.BATCH_RATINGS_AFTER_RENAMES_SQL),
@@ -30,3 +30,9 @@ def no_broadcasts(spark):
 def test_sorted_joins_match_sql(spark, sf0001, no_broadcasts, name):
     plan, sql = PLANS[name]
     assert assert_same(plan(spark, sf0001), duck(sf0001), sql) > 0
+
+
+def test_stream_ingestion_is_the_same_under_sorted_joins(spark, sf0001, no_broadcasts):
+    got = sorted(rows_of_spark(streams.stream_ingest_archive(spark, sf0001)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert got == sorted(rows_of_spark(streams.stream_ingest_archive(spark, sf0001)))
