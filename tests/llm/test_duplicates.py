@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -93,6 +94,20 @@ def test_planted_passages_of_400_bytes_go_and_shorter_ones_stay(spark, scratch):
     assert got[5].kept_sha256 == hashlib.sha256(b"67").hexdigest()
 
 
+def test_sorting_takes_little_memory_for_each_byte():
+    rng = np.random.default_rng(5)
+    passages = [rng.integers(97, 123, 700).astype(np.uint8) for _ in range(60)]  # made up
+    texts = [passages[i % 60][i % 7:].tobytes() for i in range(840)]
+    tracemalloc.start()
+    try:
+        starts = repeated_text.repeated_starts(texts, [1] * len(texts), 400)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(s) for s in starts] == [len(t) - 399 for t in texts]
+    assert peak < 64 * sum(map(len, texts))
+
+
 def test_empty_tables(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert jaccard_join.near_duplicates(no_documents).count() == 0
